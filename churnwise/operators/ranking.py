@@ -101,3 +101,39 @@ def row_numbers(
     work = work.join(offsets, on=[*by, "__bucket"], how="inner")
     w_in = Window.partitionBy(*by, "__bucket").orderBy(F.col(order), F.col(tiebreak))
     return work.select(*cols, (F.col("__off") + F.row_number().over(w_in)).cast("long").alias(name))
+
+
+def exact_quantiles(
+    df: DataFrame, by: list[str], value: str, probs: list[float], buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Exact quantiles by linear interpolation at position (n - 1) q, per group.
+
+    Rows are numbered with :func:`row_numbers` (no single-task sort), only
+    the few rows at the needed ranks are kept, and each quantile is
+    interpolated from them.  Output: ``by`` columns, ``n`` and ``q0, q1, ...``
+    in the order of ``probs``.  Null and NaN values are ignored.
+    """
+    vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(*by, F.col(value).cast("double").alias("__v"))
+    cols = list(by)
+    work, gby = _grouping(vals, cols)
+    ranked = row_numbers(work, gby, "__v", "__v", buckets=buckets, name="__rn")
+    counts = work.groupBy(*gby).agg(F.count(F.lit(1)).alias("n"))
+    ranked = ranked.join(counts, on=gby, how="inner")
+    lo = [F.floor((F.col("n") - 1) * F.lit(p)) + 1 for p in probs]
+    hi = [F.ceil((F.col("n") - 1) * F.lit(p)) + 1 for p in probs]
+    needed = F.lit(False)
+    for a, b in zip(lo, hi):
+        needed = needed | (F.col("__rn") == a) | (F.col("__rn") == b)
+    picked = ranked.where(needed)
+    aggs = []
+    for i, (p, a, b) in enumerate(zip(probs, lo, hi)):
+        aggs.append(F.max(F.when(F.col("__rn") == a, F.col("__v"))).alias(f"__lo{i}"))
+        aggs.append(F.max(F.when(F.col("__rn") == b, F.col("__v"))).alias(f"__hi{i}"))
+        aggs.append(F.first((F.col("n") - 1) * F.lit(p) - F.floor((F.col("n") - 1) * F.lit(p))).alias(f"__fr{i}"))
+    got = picked.groupBy(*gby).agg(F.first("n").alias("n"), *aggs)
+    out = got.select(
+        *gby, "n",
+        *[(F.col(f"__lo{i}") + (F.col(f"__hi{i}") - F.col(f"__lo{i}")) * F.col(f"__fr{i}")).alias(f"q{i}")
+          for i in range(len(probs))],
+    )
+    return out.drop(_ONE) if not by else out
