@@ -60,7 +60,7 @@ def field_ok(field: str, text_charges: bool = True) -> str:
 def errors_array(fields: list[str] | None = None) -> str:
     fields = fields or spec.FIELDS
     parts = ", ".join(f"CASE WHEN NOT {field_ok(f)} THEN '{f}' END" for f in fields)
-    return f"list_filter([{parts}], x -> x IS NOT NULL)"
+    return f"list_filter([{parts}], lambda x: x IS NOT NULL)"
 
 
 # Cleaned labelled rows: repeats once, conflicting keys dropped, invalid rows out.

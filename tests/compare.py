@@ -10,7 +10,7 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
@@ -47,22 +47,30 @@ def _close(a, b, rel, abs_):
     return a == b
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) if not (isinstance(v, float) and math.isnan(v)) else "NaN" for v in rec))
-    return out
+def rows_of(frame, columns: list[str]) -> list[tuple]:
+    """Rows of a Spark DataFrame, an embedded-engine relation or a pandas frame, normalised."""
+    if isinstance(frame, pd.DataFrame):
+        recs = frame[columns].itertuples(index=False, name=None)
+    elif hasattr(frame, "fetchall"):
+        names = list(frame.columns)
+        recs = [tuple(r[names.index(c)] for c in columns) for r in frame.fetchall()]
+    else:
+        recs = [tuple(r[c] for c in columns) for r in frame.collect()]
+    return [tuple(_norm(v) for v in rec) for rec in recs]
+
+
+def _columns(frame) -> list[str]:
+    return list(frame.columns)
 
 
 def _sort_key(row):
     return tuple((0, "") if v is None else (1, str(v)) for v in row)
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str] | None = None,
+def assert_same_rows(actual, expected, key: list[str] | None = None,
                      rel: float = 1e-9, abs_: float = 1e-9, columns: list[str] | None = None):
-    columns = columns or list(expected.columns)
-    assert list(actual.columns)[: len(columns)] == columns or set(columns) <= set(actual.columns), (
-        f"columns differ: {list(actual.columns)} vs {columns}")
+    columns = columns or _columns(expected)
+    assert _columns(actual) == columns, f"columns differ: {_columns(actual)} vs {columns}"
     a = rows_of(actual, columns)
     e = rows_of(expected, columns)
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"

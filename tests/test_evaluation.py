@@ -25,8 +25,8 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, duck, job, sql, key):
-    actual = job(spark, sf001).toPandas()
-    expected = duck.sql(sql).df()
+    actual = job(spark, sf001)
+    expected = duck.sql(sql)
     assert_same_rows(actual, expected, key)
 
 

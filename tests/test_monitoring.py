@@ -26,12 +26,12 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, duck, job, sql, key):
-    assert_same_rows(job(spark, sf001).toPandas(), duck.sql(sql).df(), key, rel=1e-7, abs_=1e-9)
+    assert_same_rows(job(spark, sf001), duck.sql(sql), key, rel=1e-7, abs_=1e-9)
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql, key):
-    assert_same_rows(job(spark, odd_dir).toPandas(), duck_odd.sql(sql).df(), key, rel=1e-7, abs_=1e-9)
+    assert_same_rows(job(spark, odd_dir), duck_odd.sql(sql), key, rel=1e-7, abs_=1e-9)
 
 
 def test_chi2_upper_tail_known_values():
