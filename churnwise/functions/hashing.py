@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def seeded_hash(key: Column, seed: int | str) -> Column:
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
+def seeded_hash(key: Column, seed: int | str | Column) -> Column:
+    prefix = F.concat(seed, F.lit(":")) if isinstance(seed, Column) else F.lit(f"{seed}:")
+    digest = F.md5(F.concat(prefix, key.cast("string")))
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")

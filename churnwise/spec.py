@@ -60,6 +60,9 @@ DOMAINS: dict[str, list[str]] = {
 BINARY_TRUE_WORDS = ["male", "yes"]
 BINARY_FALSE_WORDS = ["female", "no"]
 
+# Values the serving pipeline maps to 1 for two-valued fields (exact case).
+BINARY_TRUE_WORDS_CASED = ["Male", "Yes"]
+
 # Error texts of request validation, as the prediction service reports them.
 MSG_BODY_REQUIRED = "Request body is required"
 MSG_MALFORMED = "Malformed JSON:"
