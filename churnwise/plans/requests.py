@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators.requests import score_requests
+from churnwise.session import materialise
 from churnwise.sources.requests import parse_request_bodies
 from churnwise.sources.tables import read_table
 
@@ -21,4 +22,5 @@ def request_body_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_batch_scoring(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Answer every request as the prediction service would: labels in order, or the first error."""
     requests = _requests(spark, data_dir)
-    return score_requests(requests, parse_request_bodies(requests), threshold)
+    parsed = materialise(parse_request_bodies(requests))
+    return score_requests(requests, parsed, threshold)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC wall clock, AQE for runtime re-planning and
 # skew splitting, Arrow for the few Python stages.
@@ -17,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -60,3 +61,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialise(df: DataFrame, job: str = "intermediate") -> DataFrame:
+    """Write ``df`` once as a table in the shared folder and read it back.
+
+    Used where a plan reads the same intermediate result several times
+    (and where recomputing it would rerun Python code): later reads scan
+    the written files, lineage is cut, and a lost executor does not force
+    recomputation.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -22,8 +22,12 @@ ANSWER_COLUMNS = ["request_id", "accepted", "error_field", "error", "predictions
 
 def answer_batch(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        answers = score_requests(batch, parse_request_bodies(batch))
+        batch = batch.persist()
+        parsed = parse_request_bodies(batch).persist()
+        answers = score_requests(batch, parsed)
         answers.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        parsed.unpersist()
+        batch.unpersist()
     return write
 
 
