@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.mathx import chi2_pvalue, ks_pvalue
 from churnwise.operators.ranking import exact_quantiles, running_totals
+from churnwise.session import materialise
 
 REQUEST_EVENTS = ["request_finished", "request_failed"]
 PREDICT_PATH = "/predict"
@@ -32,44 +33,55 @@ def batch_predictions(log: DataFrame) -> DataFrame:
 
 def long_values(df: DataFrame, period: str, features: list[str], cast: str) -> DataFrame:
     recs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast(cast).alias("value")) for f in features])
-    return df.select(F.col(period).alias("period"), F.inline(recs)).where(F.col("value").isNotNull())
+    return df.select(F.col(period).alias("period"), F.inline(recs))
 
 
-def ks_against_baseline(df: DataFrame, period: str, features: list[str], base_period) -> DataFrame:
+def value_counts(df: DataFrame, period: str, features: list[str], cast: str) -> DataFrame:
+    """(period, feature, value, n) with nulls (and NaN) kept as a null value, written once.
+
+    The only scan of the input; everything else in a drift test reads this
+    small table.  Null-value rows keep periods whose feature is all null.
+    """
+    long = long_values(df, period, features, cast)
+    if cast == "double":
+        long = long.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
+    return materialise(long.groupBy("period", "feature", "value").agg(F.count(F.lit(1)).alias("n")), "drift_counts")
+
+
+def baseline_period(counts: DataFrame):
+    return counts.agg(F.min("period")).first()[0]
+
+
+def _later_grid(counts: DataFrame, features: list[str], base_period) -> DataFrame:
+    periods = counts.select("period").distinct().where(F.col("period") != F.lit(base_period))
+    return periods.select("period", F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
+
+
+def ks_report(counts: DataFrame, features: list[str], base_period) -> DataFrame:
     """Two-sample KS statistic and p-value of each later period against ``base_period``.
 
     For every distinct value v of a period, with CB / CC the baseline and
     current cumulative counts, D is the largest of |CB(v)/n - CC(v)/m| and
     |CB(v-)/n - CC(v-)/m|; both cumulative counts come from bucketed running
-    totals, so no group is sorted in one task and the baseline is not
-    replicated per period.
+    totals, so no group is sorted in one task and the baseline is never
+    replicated per period.  A side without values gives null d and p-value.
     """
-    long = long_values(df, period, features, "double").where(~F.isnan("value"))
-    counts = long.groupBy("period", "feature", "value").agg(F.count(F.lit(1)).alias("cc"))
-    base = counts.where(F.col("period") == F.lit(base_period)).select("feature", "value", F.col("cc").alias("bc"))
-    universe = counts.select("feature", "value").distinct().join(base, ["feature", "value"], "left").fillna(0, ["bc"])
+    vals = counts.where(F.col("value").isNotNull()).select("period", "feature", "value", F.col("n").alias("cc"))
+    base = vals.where(F.col("period") == F.lit(base_period)).select("feature", "value", F.col("cc").alias("bc"))
+    universe = vals.select("feature", "value").distinct().join(base, ["feature", "value"], "left").fillna(0, ["bc"])
     cb = running_totals(universe, ["feature"], "value", ["bc"])
-    n_base = base.groupBy("feature").agg(F.sum("bc").alias("n_base"))
-    cur = counts.where(F.col("period") != F.lit(base_period)).join(cb, ["feature", "value"], "inner")
-    cur = running_totals(cur, ["period", "feature"], "value", ["cc"])
-    m = cur.groupBy("period", "feature").agg(F.sum("cc").alias("n_current"))
-    cur = cur.join(m, ["period", "feature"]).join(n_base, "feature")
+    cur = vals.where(F.col("period") != F.lit(base_period)).join(cb, ["feature", "value"], "inner")
+    # Many (period, feature) groups of similar size: a plain window spreads well.
+    cur = running_totals(cur, ["period", "feature"], "value", ["cc"], buckets=None)
+    sizes = vals.groupBy("period", "feature").agg(F.sum("cc").alias("n"))
+    base_n = sizes.where(F.col("period") == F.lit(base_period)).select("feature", F.col("n").alias("n_base"))
+    cur = cur.join(sizes.withColumnRenamed("n", "n_current"), ["period", "feature"]).join(base_n, "feature")
     n, mm = F.col("n_base").cast("double"), F.col("n_current").cast("double")
     gap_at = F.abs(F.col("cum_bc") / n - F.col("cum_cc") / mm)
     gap_below = F.abs((F.col("cum_bc") - F.col("bc")) / n - (F.col("cum_cc") - F.col("cc")) / mm)
-    return cur.groupBy("period", "feature").agg(F.max(F.greatest(gap_at, gap_below)).alias("d"))
-
-
-def ks_report(df: DataFrame, period: str, features: list[str], base_period) -> DataFrame:
-    """One row per later period and feature: n_base, n_current, d, p_value (nulls when a side is empty)."""
-    periods = df.select(F.col(period).alias("period")).distinct().where(F.col("period") != F.lit(base_period))
-    grid = periods.select("period", F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
-    long = long_values(df, period, features, "double").where(~F.isnan("value"))
-    sizes = long.groupBy("period", "feature").agg(F.count(F.lit(1)).alias("n"))
-    base_n = sizes.where(F.col("period") == F.lit(base_period)).select("feature", F.col("n").alias("n_base"))
-    cur_n = sizes.select("period", "feature", F.col("n").alias("n_current"))
-    d = ks_against_baseline(df, period, features, base_period)
-    out = (grid.join(base_n, "feature", "left").join(cur_n, ["period", "feature"], "left")
+    d = cur.groupBy("period", "feature").agg(F.max(F.greatest(gap_at, gap_below)).alias("d"))
+    out = (_later_grid(counts, features, base_period).join(base_n, "feature", "left")
+           .join(sizes.withColumnRenamed("n", "n_current"), ["period", "feature"], "left")
            .join(d, ["period", "feature"], "left").fillna(0, ["n_base", "n_current"]))
     both = (F.col("n_base") > 0) & (F.col("n_current") > 0)
     dd = F.when(both, F.col("d"))
@@ -80,19 +92,16 @@ def ks_report(df: DataFrame, period: str, features: list[str], base_period) -> D
     )
 
 
-def chi2_against_baseline(df: DataFrame, period: str, features: list[str], base_period) -> DataFrame:
+def chi2_report(counts: DataFrame, features: list[str], base_period) -> DataFrame:
     """2 x k chi-square homogeneity test of each later period against ``base_period``.
 
     Cells of categories seen only in the baseline contribute m b_j / n in
     closed form, so only the current period's categories are joined.
     """
-    long = long_values(df, period, features, "string")
-    counts = long.groupBy("period", "feature", "value").agg(F.count(F.lit(1)).alias("a"))
-    base = counts.where(F.col("period") == F.lit(base_period)).select("feature", "value", F.col("a").alias("b"))
+    vals = counts.where(F.col("value").isNotNull()).select("period", "feature", "value", F.col("n").alias("a"))
+    base = vals.where(F.col("period") == F.lit(base_period)).select("feature", "value", F.col("a").alias("b"))
     base_tot = base.groupBy("feature").agg(F.sum("b").alias("n"), F.count(F.lit(1)).alias("k_base"))
-    periods = df.select(F.col(period).alias("period")).distinct().where(F.col("period") != F.lit(base_period))
-    grid = periods.select("period", F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
-    cur = counts.where(F.col("period") != F.lit(base_period)).join(base, ["feature", "value"], "left").fillna(0, ["b"])
+    cur = vals.where(F.col("period") != F.lit(base_period)).join(base, ["feature", "value"], "left").fillna(0, ["b"])
     m_tot = cur.groupBy("period", "feature").agg(F.sum("a").alias("m"))
     cur = cur.join(m_tot, ["period", "feature"]).join(base_tot, "feature", "left").fillna(0, ["n", "k_base"])
     n, m, a, b = (F.col(c).cast("double") for c in ("n", "m", "a", "b"))
@@ -111,7 +120,7 @@ def chi2_against_baseline(df: DataFrame, period: str, features: list[str], base_
     res = agg.select("period", "feature", k.cast("int").alias("categories"),
                      F.when((F.col("n") > 0) & (F.col("m") > 0), chi2).alias("chi2"),
                      (F.col("n") + F.col("m")).alias("__N"))
-    out = grid.join(res, ["period", "feature"], "left").join(
+    out = _later_grid(counts, features, base_period).join(res, ["period", "feature"], "left").join(
         base_tot.select("feature", "k_base"), "feature", "left")
     categories = F.coalesce(F.col("categories"), F.col("k_base"), F.lit(0)).cast("int")
     dof = F.greatest(categories - 1, F.lit(0)).cast("int")

@@ -52,16 +52,22 @@ def running_totals(
     order: str,
     sums: list[str],
     descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows of the same ``by`` group whose
     ``order`` value is <= this row's (>= when ``descending``), ties included.
 
-    ``order`` must be numeric and non-null.
+    ``order`` must be numeric and non-null.  With ``buckets=None`` a plain
+    window over ``by`` is used: right when ``by`` has many groups of similar
+    size (weeks x features), one shuffle instead of several.
     """
     key = "__order"
     cols = df.columns
+    if buckets is None:
+        ordered = (-F.col(order) if descending else F.col(order)).cast("double")
+        w = Window.partitionBy(*by).orderBy(ordered).rangeBetween(Window.unboundedPreceding, 0)
+        return df.select(*cols, *[F.sum(c).over(w).alias(f"{prefix}{c}") for c in sums])
     work, by = _grouping(df, by)
     work = work.withColumn(key, (-F.col(order) if descending else F.col(order)).cast("double"))
     work = _with_buckets(work, by, key, buckets)

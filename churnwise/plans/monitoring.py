@@ -35,17 +35,15 @@ def weekly_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ks_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _batch(spark, data_dir)
-    base = _first(rows, "week_start")
-    rep = Mo.ks_report(rows, "week_start", KS_FEATURES, base)
+    counts = Mo.value_counts(_batch(spark, data_dir), "week_start", KS_FEATURES, "double")
+    rep = Mo.ks_report(counts, KS_FEATURES, Mo.baseline_period(counts))
     return rep.select(F.col("period").alias("week_start"), "feature", "n_base", "n_current", "d", "p_value",
                       F.coalesce(F.col("p_value") < 0.05, F.lit(False)).alias("drift"))
 
 
 def chi2_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _batch(spark, data_dir)
-    base = _first(rows, "week_start")
-    rep = Mo.chi2_against_baseline(rows, "week_start", CHI2_FEATURES, base)
+    counts = Mo.value_counts(_batch(spark, data_dir), "week_start", CHI2_FEATURES, "string")
+    rep = Mo.chi2_report(counts, CHI2_FEATURES, Mo.baseline_period(counts))
     return rep.withColumnRenamed("period", "week_start")
 
 
@@ -73,8 +71,8 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _batch(spark, data_dir).where(F.col("score").isNotNull()).withColumn(
         "month", F.date_format("scored_at", "yyyy-MM"))
-    base = _first(rows, "month")
-    rep = Mo.ks_report(rows, "month", ["score"], base)
+    counts = Mo.value_counts(rows, "month", ["score"], "double")
+    rep = Mo.ks_report(counts, ["score"], Mo.baseline_period(counts))
     return rep.select(F.col("period").alias("month"), "n_base", "n_current", "d", "p_value",
                       F.when(F.col("p_value") < 0.01, F.lit("critical")).when(F.col("p_value") < 0.05, F.lit("warning")).alias("level"))
 
