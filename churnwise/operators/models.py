@@ -1,34 +1,120 @@
-"""Baseline classifiers on Spark MLlib: majority class, L2 logistic regression and trees."""
+"""Baseline classifiers: majority class, L2 logistic regression (Newton on Spark aggregates)
+and MLlib trees."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier,
-)
+import io
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.operators import metrics as M
+from churnwise.session import materialise
 
 
 def as_vectors(df: DataFrame, features: str = "features") -> DataFrame:
     return df.withColumn("__vec", array_to_vector(F.col(features).cast("array<double>")))
 
 
-def fit_logistic(train: DataFrame, c: float = 1.0, tol: float = 1e-10, max_iter: int = 1000):
+@dataclass
+class LogisticModel:
+    """Weights and intercept of a fitted logistic model; scores are JVM-side expressions."""
+
+    coefficients: np.ndarray
+    intercept: float
+    iterations: int
+
+    def logit(self, features: str = "features") -> Column:
+        w = F.array(*[F.lit(float(x)) for x in self.coefficients])
+        dot = F.aggregate(F.zip_with(F.col(features).cast("array<double>"), w, lambda a, b: a * b),
+                          F.lit(0.0), lambda acc, x: acc + x)
+        return dot + F.lit(float(self.intercept))
+
+    def score(self, features: str = "features") -> Column:
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.logit(features)))
+
+
+def _newton_sums(rows: DataFrame, w: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Gradient, Hessian and log loss sums of the data part, one partial per partition."""
+    spark = rows.sparkSession
+    blob = spark.sparkContext.broadcast(w)
+
+    def run(it):
+        wv = blob.value
+        g = np.zeros(width + 1)
+        h = np.zeros((width + 1, width + 1))
+        loss = 0.0
+        for pdf in it:
+            if len(pdf) == 0:
+                continue
+            x = np.vstack([np.asarray(f, dtype=np.float64) for f in pdf["features"]])
+            x = np.hstack([x, np.ones((len(x), 1))])
+            y = pdf["label"].to_numpy(dtype=np.float64)
+            z = x @ wv
+            p = 1.0 / (1.0 + np.exp(-z))
+            g += x.T @ (p - y)
+            h += x.T @ (x * (p * (1 - p))[:, None])
+            loss += float(np.sum(np.maximum(z, 0) - z * y + np.log1p(np.exp(-np.abs(z)))))
+        buf = io.BytesIO()
+        np.savez(buf, g=g, h=h)
+        yield pd.DataFrame({"sums": [buf.getvalue()], "loss": [loss]})
+
+    parts = rows.select("features", "label").mapInPandas(run, "sums binary, loss double").collect()
+    blob.unpersist()
+    g = np.zeros(width + 1)
+    h = np.zeros((width + 1, width + 1))
+    loss = 0.0
+    for r in parts:
+        z = np.load(io.BytesIO(bytes(r.sums)))
+        g += z["g"]
+        h += z["h"]
+        loss += r.loss
+    return g, h, loss
+
+
+def fit_logistic(train: DataFrame, c: float = 1.0, tol: float = 1e-10, max_iter: int = 50) -> LogisticModel:
     """L2 logistic regression minimising 0.5 |w|^2 + C sum(log loss), intercept unpenalised.
 
-    MLlib minimises mean(log loss) + regParam/2 |w|^2, so regParam = 1 / (C n);
-    features are used as given (no internal standardisation of the penalty).
+    Newton's method with step halving: each iteration is one Spark job that
+    sums the gradient and the (d+1) x (d+1) Hessian per partition, so only
+    those sums reach the driver.  It reaches the unique optimum to machine
+    precision in a few iterations, where first-order solvers stall on the
+    nearly collinear one-hot blocks.
     """
-    n = train.count()
-    lr = LogisticRegression(featuresCol="__vec", labelCol="label", regParam=1.0 / (c * n), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, tol=tol, maxIter=max_iter)
-    return lr.fit(as_vectors(train).withColumn("label", F.col("label").cast("double")))
+    # Every iteration re-reads the rows: read them from a written table, not their lineage.
+    train = materialise(train.select(F.col("features").cast("array<double>").alias("features"),
+                                     F.col("label").cast("double").alias("label")), "logistic_rows")
+    width = len(train.select("features").first()[0])
+    reg = np.eye(width + 1) / c
+    reg[-1, -1] = 0.0
+    w = np.zeros(width + 1)
+    g, h, loss = _newton_sums(train, w, width)
+    it = 0
+    for it in range(1, max_iter + 1):
+        grad = c * g + reg @ w
+        step = np.linalg.solve(c * h + reg, grad)
+        objective = c * loss + 0.5 * float(w[:-1] @ w[:-1])
+        t = 1.0
+        while True:
+            w_new = w - t * step
+            g2, h2, loss2 = _newton_sums(train, w_new, width)
+            if c * loss2 + 0.5 * float(w_new[:-1] @ w_new[:-1]) <= objective + 1e-12 * abs(objective) or t < 1e-6:
+                break
+            t /= 2
+        w, g, h, loss = w_new, g2, h2, loss2
+        if np.max(np.abs(t * step)) < tol * max(1.0, np.max(np.abs(w))):
+            break
+    return LogisticModel(w[:-1].copy(), float(w[-1]), it)
 
 
 def logistic_scores(model, df: DataFrame, keep: list[str]) -> DataFrame:
+    if isinstance(model, LogisticModel):
+        return df.select(*keep, model.score().alias("score"))
     out = model.transform(as_vectors(df))
     return out.select(*keep, vector_to_array("probability")[1].alias("score"))
 

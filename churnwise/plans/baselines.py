@@ -28,7 +28,7 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = E.BASELINE.fit(rows)
     model = Md.fit_logistic(fitted.transform(rows, ["label"]))
     names = [c[0] for c in fitted.columns]
-    coef = [float(x) for x in model.coefficients.toArray()]
+    coef = [float(x) for x in model.coefficients]
     out = list(zip(names, coef)) + [("intercept", float(model.intercept))]
     return spark.createDataFrame(out, "feature string, coefficient double")
 
@@ -42,7 +42,7 @@ def compare_on_split(spark: SparkSession, rows: DataFrame) -> DataFrame:
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     fitted = E.BASELINE.fit(train)
-    model = Md.fit_logistic(fitted.transform(train, ["label"]), tol=1e-8)
+    model = Md.fit_logistic(fitted.transform(train, ["label"]))
     scored = Md.logistic_scores(model, fitted.transform(test, [spec.KEY, "label"]), [spec.KEY, "label"])
     logistic = Md.scored_metrics(scored).select(F.lit("logistic").alias("model"), *METRICS)
     majority = Md.majority_label(train)
@@ -71,7 +71,7 @@ def cross_validation_report(spark: SparkSession, data_dir: str, k: int = 5, out_
         train = rows.where(F.col("fold") != fold)
         held = rows.where(F.col("fold") == fold)
         fitted = E.BASELINE.fit(train)
-        model = Md.fit_logistic(fitted.transform(train, ["label"]), tol=1e-6)
+        model = Md.fit_logistic(fitted.transform(train, ["label"]))
         scored = Md.logistic_scores(model, fitted.transform(held, [spec.KEY, "label"]), [spec.KEY, "label"])
         m = Md.scored_metrics(scored).select(F.lit(fold).alias("fold"), *METRICS)
         per_fold = m if per_fold is None else per_fold.unionByName(m)
