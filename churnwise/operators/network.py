@@ -268,27 +268,45 @@ def shard_rows(df: DataFrame, key: str, spec: NetworkSpec, n_rows: int) -> DataF
     return df.withColumn("__shard", F.pmod(seeded_hash(F.col(key), f"{spec.seed}:shard"), F.lit(shards)).cast("int"))
 
 
-def train_epoch(train: DataFrame, key: str, state: NetworkState, epoch: int) -> tuple[NetworkState, float, int]:
-    """One data-parallel epoch; returns the averaged state, the row-weighted train loss sum and rows."""
-    spark = train.sparkSession
+def train_epoch(rows: DataFrame, key: str, state: NetworkState, epoch: int,
+                train: bool = True) -> tuple[NetworkState, float, int, float, int]:
+    """One data-parallel epoch over ``rows`` (training rows and, flagged by
+    ``__is_val``, validation rows, both sharded by ``__shard``).
+
+    Each shard first measures the incoming weights' loss on its validation
+    rows (evaluation mode), then trains one epoch on its training rows.
+    Returns (averaged state, train loss sum, train rows, validation loss sum
+    of the incoming weights, validation rows): one Spark job per epoch.
+    """
+    spark = rows.sparkSession
     blob = spark.sparkContext.broadcast(state.to_bytes())
     seed = state.spec.seed
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         local = NetworkState.from_bytes(blob.value)
-        pdf = pdf.sort_values(["__order", key])
-        shard = int(pdf["__shard"].iloc[0])
-        rng = np.random.default_rng([seed, epoch, shard])
-        loss_sum, rows = local_epoch(local, _matrix(pdf["features"]), pdf["label"].to_numpy(dtype=np.float64), rng)
-        return pd.DataFrame({"rows": [rows], "loss_sum": [loss_sum], "state": [local.to_bytes()]})
-
-    ordered = train.withColumn("__order", seeded_hash(F.col(key), f"{seed}:{epoch}"))
-    parts = (ordered.select(key, "features", "label", "__shard", "__order").groupBy("__shard")
-             .applyInPandas(run, "rows long, loss_sum double, state binary").collect())
+        is_val = pdf["__is_val"].to_numpy(dtype=bool)
+        val = pdf[is_val]
+        val_sum = 0.0
+        if len(val):
+            out, _ = forward(local, _matrix(val["features"]))
+            val_sum = float(loss_terms(local.spec, out, val["label"].to_numpy(dtype=np.float64), local.pos_weight).sum())
+        tr = pdf[~is_val].sort_values(["__order", key])
+        loss_sum, n = 0.0, len(tr)
+        if train and n:
+            shard = int(pdf["__shard"].iloc[0])
+            rng = np.random.default_rng([seed, epoch, shard])
+            loss_sum, n = local_epoch(local, _matrix(tr["features"]), tr["label"].to_numpy(dtype=np.float64), rng)
+        return pd.DataFrame({"rows": [n], "loss_sum": [loss_sum], "val_rows": [len(val)], "val_sum": [val_sum],
+                             "state": [local.to_bytes() if (train and n) else b""]})
+
+    ordered = rows.withColumn("__order", seeded_hash(F.col(key), f"{seed}:{epoch}"))
+    parts = (ordered.select(key, "features", "label", "__shard", "__order", "__is_val").groupBy("__shard")
+             .applyInPandas(run, "rows long, loss_sum double, val_rows long, val_sum double, state binary").collect())
     blob.unpersist()
-    states = [(NetworkState.from_bytes(bytes(r.state)), int(r.rows)) for r in parts]
-    avg = average_states(state, states)
-    return avg, float(sum(r.loss_sum for r in parts)), int(sum(r.rows for r in parts))
+    states = [(NetworkState.from_bytes(bytes(r.state)), int(r.rows)) for r in parts if r.rows and len(r.state)]
+    avg = average_states(state, states) if states else state
+    return (avg, float(sum(r.loss_sum for r in parts)), int(sum(r.rows for r in parts)),
+            float(sum(r.val_sum for r in parts)), int(sum(r.val_rows for r in parts)))
 
 
 def evaluate_loss(rows: DataFrame, state: NetworkState) -> tuple[float, int]:
@@ -409,26 +427,35 @@ def fit_network(train: DataFrame, val: DataFrame, key: str, spec: NetworkSpec, w
 
     ``train`` and ``val`` hold ``key``, ``features`` (array of ``width``
     doubles) and ``label``; they should be materialised (a written table)
-    because every epoch reads them again.
+    because every epoch reads them again.  Epoch e's job trains epoch e and
+    measures epoch e - 1's weights on the validation rows, so training
+    costs one Spark job per epoch plus one.
     """
     counts = {int(r[0]): int(r[1]) for r in train.groupBy("label").count().collect()}
     n_train = sum(counts.values())
     pos_weight = counts.get(0, 0) / counts[1] if counts.get(1) else 1.0
     state = init_state(spec, width, pos_weight)
-    sharded = shard_rows(train, key, spec, n_train)
-    best, best_loss, stale, history = state.copy(), math.inf, 0, []
-    best_epoch = 0
-    for epoch in range(1, spec.max_epochs + 1):
-        state, loss_sum, rows = train_epoch(sharded, key, state, epoch)
-        val_loss, _ = evaluate_loss(val, state)
-        improved = val_loss < best_loss
-        history.append({"epoch": epoch, "train_loss": loss_sum / rows, "val_loss": val_loss})
-        if improved:
-            best, best_loss, best_epoch, stale = state.copy(), val_loss, epoch, 0
-        else:
-            stale += 1
-            if stale >= spec.patience:
-                break
+    rows = train.select(key, "features", "label", F.lit(False).alias("__is_val")).unionByName(
+        val.select(key, "features", "label", F.lit(True).alias("__is_val")))
+    rows = shard_rows(rows, key, spec, n_train)
+    best, best_loss, best_epoch, stale, history = state.copy(), math.inf, 0, 0, []
+    pending = None  # (epoch, train loss) of the weights held in `state`, awaiting validation
+    for epoch in range(1, spec.max_epochs + 2):
+        train_now = epoch <= spec.max_epochs
+        new_state, loss_sum, n, val_sum, n_val = train_epoch(rows, key, state, epoch, train=train_now)
+        if pending is not None:
+            done_epoch, train_loss = pending
+            val_loss = val_sum / n_val if n_val else float("nan")
+            history.append({"epoch": done_epoch, "train_loss": train_loss, "val_loss": val_loss})
+            if val_loss < best_loss:
+                best, best_loss, best_epoch, stale = state.copy(), val_loss, done_epoch, 0
+            else:
+                stale += 1
+                if stale >= spec.patience:
+                    break
+        if not train_now:
+            break
+        state, pending = new_state, (epoch, loss_sum / n if n else float("nan"))
     return TrainingResult(best, history, best_epoch)
 
 

@@ -149,11 +149,11 @@ def small_mlp_training(spark: SparkSession, data_dir: str, out_dir: str | None =
     parts = {k: v.withColumn("features", F.col("features").cast("array<double>")) for k, v in parts.items()}
     result = N.fit_full_batch(parts["train"], parts["validation"], N.SMALL, fitted.width)
     state = result.state
-    sharded = N.shard_rows(parts["train"], spec.KEY, state.spec, parts["train"].count())
+    train = parts["train"].select(spec.KEY, "features", "label", F.lit(False).alias("__is_val"))
+    sharded = N.shard_rows(train, spec.KEY, state.spec, parts["train"].count())
+    state.spec = N.NetworkSpec(**{**json.loads(state.spec.to_json()), "batch_size": 64})
     for epoch in range(1, 11):
-        mini = N.NetworkSpec(**{**json.loads(state.spec.to_json()), "batch_size": 64})
-        state.spec = mini
-        state, _, _ = N.train_epoch(sharded, spec.KEY, state, 1000 + epoch)
+        state, _, _, _, _ = N.train_epoch(sharded, spec.KEY, state, 1000 + epoch)
     out = None
     for name, df in parts.items():
         s = df.select(F.lit(name).alias("split"), "label", N.score_column(spark, state).alias("score"))
