@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise import spec
+from churnwise.session import materialise
 
 
 def binary_words(col: Column) -> Column:
@@ -167,6 +168,8 @@ class FeatureSpec:
         self.numeric_first, self.truncate = numeric_first, truncate
 
     def fit(self, rows: DataFrame) -> FittedFeatures:
+        """Categories and moments from ``rows`` (read twice, so written once first)."""
+        rows = materialise(rows.select(*dict.fromkeys(self.binary + self.one_hot + self.numeric)), "fit_rows")
         cats = fit_categories(rows, self.one_hot) if self.one_hot else {}
         cols: list[tuple[str, str, str, object]] = []
         text_cols = [(f, "binary", f, None) for f in self.binary]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from churnwise import spec
 from churnwise.functions.mathx import softplus
 from churnwise.operators.ranking import running_totals
+from churnwise.session import materialise
 
 
 def _safe_div(num: Column, den: Column) -> Column:
@@ -93,7 +94,8 @@ def classification_report(df: DataFrame, label: str = "label", pred: str = "pred
 
 
 def _score_table(df: DataFrame, label: str, score: str, by: list[str]) -> DataFrame:
-    """Positives and negatives per group and distinct score."""
+    """Positives and negatives per group and distinct score (written once: the ranking reads it
+    several times)."""
     y = F.col(label)
     return (
         df.where(F.col(score).isNotNull() & ~F.isnan(score))
@@ -105,7 +107,7 @@ def _score_table(df: DataFrame, label: str, score: str, by: list[str]) -> DataFr
 def roc_auc(df: DataFrame, label: str = "label", score: str = "score", by: list[str] | None = None) -> DataFrame:
     """Exact ROC AUC per group; tied scores count one half; null without both classes."""
     by = by or []
-    t = running_totals(_score_table(df, label, score, by), by, "__s", ["neg"])
+    t = running_totals(materialise(_score_table(df, label, score, by), "score_table"), by, "__s", ["neg"])
     contrib = F.col("pos") * ((F.col("cum_neg") - F.col("neg")) + F.col("neg") * 0.5)
     agg = t.groupBy(*by).agg(
         F.sum("pos").cast("long").alias("positives"),
@@ -120,7 +122,8 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score", by: list[
 def average_precision(df: DataFrame, label: str = "label", score: str = "score", by: list[str] | None = None) -> DataFrame:
     """Step-wise area under the precision-recall curve per group; null without positives."""
     by = by or []
-    t = running_totals(_score_table(df, label, score, by), by, "__s", ["pos", "neg"], descending=True)
+    t = running_totals(materialise(_score_table(df, label, score, by), "score_table"), by, "__s", ["pos", "neg"],
+                       descending=True)
     contrib = F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
     agg = t.groupBy(*by).agg(F.sum("pos").cast("long").alias("positives"), F.sum(contrib).alias("__s"))
     return agg.select(*by, "positives",

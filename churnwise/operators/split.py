@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.hashing import seeded_hash
 from churnwise.operators.ranking import row_numbers
+from churnwise.session import materialise
 
 DEFAULT_SEED = 42
 
@@ -67,6 +68,7 @@ def stratified_split(df: DataFrame, key: str, fractions: list[float], names: lis
                      label: str = "label", seed: int | str = DEFAULT_SEED) -> DataFrame:
     """Add ``split``: the first name takes ceil(f1 n) rows, the next ceil(f2 m) of the rest,
     ..., and the last name the remainder; every split keeps the label shares."""
+    df = materialise(df, "split_rows")
     counts = label_counts(df, label)
     quotas = split_quotas(counts, fractions)
     ranked = ranked_within_label(df, key, label, seed)
@@ -85,6 +87,7 @@ def stratified_split(df: DataFrame, key: str, fractions: list[float], names: lis
 def stratified_folds(df: DataFrame, key: str, k: int = 5, label: str = "label",
                      seed: int | str = DEFAULT_SEED) -> DataFrame:
     """Add ``fold`` in 0..k-1, dealt round-robin through label 0 then label 1."""
+    df = materialise(df, "fold_rows")
     counts = label_counts(df, label)
     offset = F.when(F.col(label) == 1, F.lit(counts[0] % k)).otherwise(F.lit(0))
     ranked = ranked_within_label(df, key, label, seed)
