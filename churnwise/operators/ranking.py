@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.session import materialise
+
 DEFAULT_BUCKETS = 64
 
 
@@ -93,13 +95,15 @@ def row_numbers(
     tiebreak: str,
     buckets: int = DEFAULT_BUCKETS,
     name: str = "row_number",
+    written: bool = False,
 ) -> DataFrame:
     """Add a 1-based row number within ``by`` ordered by (``order``, ``tiebreak``).
 
     ``order`` must be numeric and non-null; ``tiebreak`` makes the order total.
     """
     cols = df.columns
-    work, by = _grouping(df, by)
+    # The input is read three times (sketch, bucket counts, numbering): write it once.
+    work, by = _grouping(df if written else materialise(df, "ranked_rows"), by)
     work = _with_buckets(work.withColumn("__order", F.col(order).cast("double")), by, "__order", buckets)
     counts = work.groupBy(*by, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     w_off = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -119,10 +123,11 @@ def exact_quantiles(
     interpolated from them.  Output: ``by`` columns, ``n`` and ``q0, q1, ...``
     in the order of ``probs``.  Null and NaN values are ignored.
     """
-    vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(*by, F.col(value).cast("double").alias("__v"))
+    vals = materialise(df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(
+        *by, F.col(value).cast("double").alias("__v")), "quantile_values")
     cols = list(by)
     work, gby = _grouping(vals, cols)
-    ranked = row_numbers(work, gby, "__v", "__v", buckets=buckets, name="__rn")
+    ranked = row_numbers(work, gby, "__v", "__v", buckets=buckets, name="__rn", written=True)
     counts = work.groupBy(*gby).agg(F.count(F.lit(1)).alias("n"))
     ranked = ranked.join(counts, on=gby, how="inner")
     lo = [F.floor((F.col("n") - 1) * F.lit(p)) + 1 for p in probs]

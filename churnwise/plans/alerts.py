@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnwise.operators.history import append_new_records
 from churnwise.plans import monitoring as Mon
 from churnwise.plans import weekly as W
-from churnwise.session import shared_dir
+from churnwise.session import source_dir
 from churnwise.sources.tables import read_table
 
 
@@ -125,7 +125,7 @@ def monitoring_record(spark: SparkSession, data_dir: str, history_path: str | No
     out = routed.select(
         F.lit(cycle).alias("cycle"), F.lit(RECORD_VERSION).alias("record_version"), "metric", "period", "value",
         "baseline", "warning_limit", "critical_limit", "level", "action", F.col("notify").alias("owner"))
-    path = history_path or f"{shared_dir(spark).rstrip('/')}/churnwise/monitoring_history"
+    path = history_path or source_dir(spark, data_dir, "monitoring_history")
     append_new_records(out, path, ["cycle", "record_version", "metric", "period"])
     return out
 

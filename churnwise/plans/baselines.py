@@ -12,7 +12,7 @@ from churnwise.operators import models as Md
 from churnwise.operators import split as S
 from churnwise.operators.clean import clean_labelled
 from churnwise.operators.metrics import binary_metrics
-from churnwise.session import shared_dir
+from churnwise.session import source_dir
 from churnwise.sources.tables import read_table
 
 METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc", "average_precision"]
@@ -63,7 +63,7 @@ def cross_validation_report(spark: SparkSession, data_dir: str, k: int = 5, out_
     Per-fold metrics are stored beside the summary.
     """
     rows = S.stratified_folds(_clean(spark, data_dir), spec.KEY, k)
-    path = out_dir or f"{shared_dir(spark).rstrip('/')}/churnwise/cross_validation"
+    path = out_dir or source_dir(spark, data_dir, "cross_validation")
     rows.write.mode("overwrite").parquet(f"{path}/rows")
     rows = spark.read.parquet(f"{path}/rows")
     per_fold = None

@@ -14,7 +14,7 @@ from churnwise.operators import encode as E
 from churnwise.operators import split as S
 from churnwise.operators.clean import clean_labelled, drop_conflicting_keys, drop_exact_repeats, valid_report_rows
 from churnwise.plans.reference_sql import CLEAN_LABELLED_CTE, errors_array, strict_number
-from churnwise.session import shared_dir
+from churnwise.session import source_dir
 from churnwise.sources.tables import read_table
 
 SCRIPT_FRACTIONS = [0.2, 0.15]
@@ -138,7 +138,7 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_feature_matrix(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Fit the 30 serving columns on the labelled rows, persist the state, apply it to the report."""
     fitted = E.SERVING.fit(fit_rows(spark, data_dir))
-    path = state_path or f"{shared_dir(spark).rstrip('/')}/churnwise/features/serving"
+    path = state_path or source_dir(spark, data_dir, "features", "serving")
     fitted.save(spark, path)
     reloaded = E.FittedFeatures.load(spark, path)
     return reloaded.transform(apply_rows(spark, data_dir), ["snapshot_id"])

@@ -3,7 +3,6 @@ save / reload round trip of a trained model with its fitted features."""
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 
@@ -20,7 +19,7 @@ from churnwise.operators.clean import (
 )
 from churnwise.operators.history import append_new_records
 from churnwise.plans import baselines as B
-from churnwise.session import shared_dir
+from churnwise.session import source_dir
 from churnwise.sources.fallback import read_first_available
 from churnwise.sources.tables import read_table
 
@@ -29,12 +28,8 @@ SPLITS = ["train", "validation", "test"]
 B_FRACTIONS = [0.2, 0.15]
 
 
-def _home(spark: SparkSession, *parts: str) -> str:
-    return "/".join([shared_dir(spark).rstrip("/"), "churnwise", *parts])
-
-
-def _data_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def _home(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    return source_dir(spark, data_dir, *parts)
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
@@ -46,7 +41,7 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
 def prepare_training_data(spark: SparkSession, data_dir: str, work: str, fractions: list[float],
                           preset: E.FeatureSpec) -> tuple[E.FittedFeatures, dict[str, DataFrame]]:
     """Clean, quarantine, split and encode the labelled extract; features fitted on train rows only."""
-    source, _ = read_first_available(spark, [_home(spark, "cache", _data_key(data_dir), "customer_base"),
+    source, _ = read_first_available(spark, [_home(spark, data_dir, "cache", "customer_base"),
                                              f"{data_dir.rstrip('/')}/customer_base.parquet"])
     deduped = drop_conflicting_keys(drop_exact_repeats(source))
     checked = deduped.withColumn("errors", field_errors(deduped, [f for f in spec.FIELDS if f != "TotalCharges"]))
@@ -71,7 +66,7 @@ def split_quality(spark: SparkSession, parts: dict[str, DataFrame], state: N.Net
 
 def train_deployed_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> dict:
     """Train the deep network on the labelled extract and store everything under ``model_dir``."""
-    model_dir = model_dir or _home(spark, "models", "deep", _data_key(data_dir))
+    model_dir = model_dir or _home(spark, data_dir, "models", "deep")
     work = f"{model_dir}/work"
     fitted, parts = prepare_training_data(spark, data_dir, work, B_FRACTIONS, E.SERVING)
     result = N.fit_network(parts["train"], parts["validation"], spec.KEY, N.DEEP, fitted.width)
@@ -88,9 +83,9 @@ def train_deployed_model(spark: SparkSession, data_dir: str, model_dir: str | No
     records += [(run_id, "val_loss", h["epoch"], h["val_loss"]) for h in result.history]
     records += [(run_id, "best_epoch", None, float(result.best_epoch))]
     append_new_records(spark.createDataFrame(records, "run_id string, key string, step int, value double"),
-                       _home(spark, "run_metrics"), ["run_id", "key", "step"])
+                       _home(spark, data_dir, "run_metrics"), ["run_id", "key", "step"])
     spark.createDataFrame([(run_id, json.dumps(params))], "run_id string, params string").write.mode(
-        "append").parquet(_home(spark, "run_params"))
+        "append").parquet(_home(spark, data_dir, "run_params"))
     return {"fitted": fitted, "state": result.state, "parts": parts, "model_dir": model_dir, "result": result}
 
 
@@ -112,7 +107,7 @@ def load_model(spark: SparkSession, model_dir: str) -> tuple[E.FittedFeatures, N
 
 def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score the valid weekly report with the model in memory and with its reloaded copy."""
-    model_dir = model_dir or _home(spark, "models", "roundtrip", _data_key(data_dir))
+    model_dir = model_dir or _home(spark, data_dir, "models", "roundtrip")
     trained = train_deployed_model(spark, data_dir, model_dir)
     report = valid_report_rows(read_table(spark, data_dir, "weekly_snapshots"))
     before = trained["fitted"].transform(report, ["snapshot_id"]).select(
@@ -129,7 +124,7 @@ def mlp_notebook_training(spark: SparkSession, data_dir: str, out_dir: str | Non
     The restored model's test metrics are stored beside the majority and
     logistic baselines measured on the same test rows.
     """
-    work = out_dir or _home(spark, "notebook_mlp", _data_key(data_dir))
+    work = out_dir or _home(spark, data_dir, "notebook_mlp")
     fitted, parts = prepare_training_data(spark, data_dir, f"{work}/data", [0.2, 0.2], E.BASELINE)
     result = N.fit_network(parts["train"], parts["validation"], spec.KEY, N.PLAIN, fitted.width)
     test = parts["test"].select(spec.KEY, "label", N.score_column(spark, result.state).alias("score"))
@@ -144,7 +139,7 @@ def mlp_notebook_training(spark: SparkSession, data_dir: str, out_dir: str | Non
 def small_mlp_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The draft network on integer features: full-batch Adam with early stopping, then
     ten mini-batch epochs; mean squared error per split."""
-    work = out_dir or _home(spark, "small_mlp", _data_key(data_dir))
+    work = out_dir or _home(spark, data_dir, "small_mlp")
     fitted, parts = prepare_training_data(spark, data_dir, f"{work}/data", [0.2, 0.2], E.INTEGER)
     parts = {k: v.withColumn("features", F.col("features").cast("array<double>")) for k, v in parts.items()}
     result = N.fit_full_batch(parts["train"], parts["validation"], N.SMALL, fitted.width)

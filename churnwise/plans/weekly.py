@@ -21,7 +21,7 @@ from churnwise.operators.scoring import reference_network_score, threshold_label
 from churnwise.plans.reference_sql import NETWORK_SCORE, errors_array
 from churnwise.plans.reference_sql import strict_number as sql_strict
 from churnwise.plans.reference_sql import trimmed as sql_trimmed
-from churnwise.session import shared_dir
+from churnwise.session import source_dir
 from churnwise.sources.sinks import write_export, write_partitions, write_table
 from churnwise.sources.tables import read_table
 
@@ -32,9 +32,8 @@ INFERENCE_LOG_COLUMNS = [
 ]
 
 
-def _out(spark: SparkSession, *parts: str) -> str:
-    base = shared_dir(spark).rstrip("/")
-    return "/".join([base, "churnwise", *parts])
+def _out(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    return source_dir(spark, data_dir, *parts)
 
 
 def validated_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +49,7 @@ def validate_customer_records(spark: SparkSession, data_dir: str, out_dir: str |
     folder); the returned frame is the per-snapshot verdict.
     """
     checked = validated_report(spark, data_dir)
-    out_dir = out_dir or _out(spark, "validation")
+    out_dir = out_dir or _out(spark, data_dir, "validation")
     write_table(checked.where("valid").drop("errors", "valid"), f"{out_dir}/valid")
     write_table(checked.where(~F.col("valid")), f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/valid").select("snapshot_id", F.lit(True).alias("valid"),
@@ -101,7 +100,7 @@ def weekly_churn_scoring(spark: SparkSession, data_dir: str, week=None, run_time
     run_time = run_time or dt.datetime.combine(week, dt.time(6, 0))
     if isinstance(run_time, str):
         run_time = dt.datetime.fromisoformat(run_time)
-    out_dir = out_dir or _out(spark, "weekly", week.isoformat())
+    out_dir = out_dir or _out(spark, data_dir, "weekly", week.isoformat())
     scored, quarantine = score_week(snapshots, week, run_time)
     write_table(quarantine, f"{out_dir}/quarantine")
     write_table(scored, f"{out_dir}/scored")
@@ -158,7 +157,7 @@ def risk_flag_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Merge the newest prediction of each customer into the risk flags; idempotent."""
     merged = R.merge_risk_flags(read_table(spark, data_dir, "risk_flags"),
                                 _newest_predictions(read_table(spark, data_dir, "inference_log")))
-    path = out_dir or _out(spark, "risk_flags")
+    path = out_dir or _out(spark, data_dir, "risk_flags")
     write_table(merged, path)
     return spark.read.parquet(path)
 
@@ -172,7 +171,7 @@ def prediction_export(spark: SparkSession, data_dir: str, run_id: str | None = N
     rows = log.where((F.col("run_id") == run_id) & F.col("churn").isNotNull()).dropDuplicates(["prediction_id"])
     newest = R.newest_per(rows.select(spec.KEY, "churn", "scored_at", "prediction_id"), [spec.KEY])
     export = newest.select(spec.KEY, F.col("churn").cast("int").alias("churn"), F.col("scored_at").alias("timestamp"))
-    path = out_dir or _out(spark, "exports", run_id)
+    path = out_dir or _out(spark, data_dir, "exports", run_id)
     write_export(export, path, fmt)
     return export
 
@@ -181,7 +180,7 @@ def inference_log_append(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write every prediction once into a run_date-partitioned audit table and read it back."""
     rows = read_table(spark, data_dir, "inference_log").dropDuplicates(["prediction_id"])
     rows = rows.withColumn("run_date", F.to_date("scored_at"))
-    path = out_dir or _out(spark, "audit", "inference_log")
+    path = out_dir or _out(spark, data_dir, "audit", "inference_log")
     write_partitions(rows, path, "run_date")
     back = spark.read.option("basePath", path).parquet(path)
     return back.select(*[F.col(c).cast("date") if c == "run_date" else F.col(c) for c in INFERENCE_LOG_COLUMNS])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -74,3 +75,16 @@ def materialise(df: DataFrame, job: str = "intermediate") -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def source_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Default location of a job's output for one source folder, under the shared folder.
+
+    Outputs of different sources never share a table, so a rerun over one
+    source replaces or extends only its own results.
+    """
+    base = shared_dir(spark).rstrip("/")
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return "/".join([base, "churnwise", key, *parts])
