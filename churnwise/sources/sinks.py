@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_export(df: DataFrame, path: str, fmt: str = "csv") -> str:
@@ -38,3 +39,18 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> str:
 def write_table(df: DataFrame, path: str) -> str:
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def write_processed(df: DataFrame, names: list[str], path: str, fmt: str = "parquet",
+                    features: str = "features", keep: list[str] | None = None) -> str:
+    """Write an encoded table for the next stage: one named column per feature, no row index."""
+    keep = keep or []
+    wide = df.select(*keep, *[F.col(features)[i].alias(n) for i, n in enumerate(names)])
+    writer = wide.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unknown format {fmt!r}; use 'csv' or 'parquet'")
+    return path
