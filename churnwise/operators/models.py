@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.operators import metrics as M
+from churnwise.operators.partials import tree_sum
 from churnwise.session import materialise
 
 
@@ -64,17 +65,13 @@ def _newton_sums(rows: DataFrame, w: np.ndarray, width: int) -> tuple[np.ndarray
         np.savez(buf, g=g, h=h)
         yield pd.DataFrame({"sums": [buf.getvalue()], "loss": [loss]})
 
-    parts = rows.select("features", "label").mapInPandas(run, "sums binary, loss double").collect()
+    def decode(row) -> dict:
+        z = np.load(io.BytesIO(bytes(row["sums"])))
+        return {"g": z["g"], "h": z["h"], "loss": float(row["loss"])}
+
+    total = tree_sum(rows.select("features", "label").mapInPandas(run, "sums binary, loss double"), decode)
     blob.unpersist()
-    g = np.zeros(width + 1)
-    h = np.zeros((width + 1, width + 1))
-    loss = 0.0
-    for r in parts:
-        z = np.load(io.BytesIO(bytes(r.sums)))
-        g += z["g"]
-        h += z["h"]
-        loss += r.loss
-    return g, h, loss
+    return total["g"], total["h"], total["loss"]
 
 
 def fit_logistic(train: DataFrame, c: float = 1.0, tol: float = 1e-10, max_iter: int = 50) -> LogisticModel:

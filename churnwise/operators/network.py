@@ -25,6 +25,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from churnwise.functions.hashing import seeded_hash
+from churnwise.operators.partials import tree_sum
 
 BN_EPS = 1e-5
 BN_MOMENTUM = 0.1
@@ -258,6 +259,21 @@ def average_states(base: NetworkState, parts: list[tuple[NetworkState, int]]) ->
     return out
 
 
+def _weighted_state(row) -> dict:
+    """A shard's state scaled by its row count, plus the counters of its epoch."""
+    out = {"__rows": float(row["rows"]), "__loss": float(row["loss_sum"]),
+           "__val": float(row["val_sum"]), "__val_rows": float(row["val_rows"])}
+    if row["rows"] and len(row["state"]):
+        st = NetworkState.from_bytes(bytes(row["state"]))
+        w = float(row["rows"])
+        out.update({f"p.{k}": v * w for k, v in st.params.items()})
+        out.update({f"m.{k}": v * w for k, v in st.adam_m.items()})
+        out.update({f"v.{k}": v * w for k, v in st.adam_v.items()})
+        out["__step"] = float(st.step) * w
+        out["__trained"] = w
+    return out
+
+
 def _matrix(features: pd.Series) -> np.ndarray:
     return np.vstack([np.asarray(f, dtype=np.float64) for f in features]) if len(features) else np.zeros((0, 0))
 
@@ -301,12 +317,20 @@ def train_epoch(rows: DataFrame, key: str, state: NetworkState, epoch: int,
 
     ordered = rows.withColumn("__order", seeded_hash(F.col(key), f"{seed}:{epoch}"))
     parts = (ordered.select(key, "features", "label", "__shard", "__order", "__is_val").groupBy("__shard")
-             .applyInPandas(run, "rows long, loss_sum double, val_rows long, val_sum double, state binary").collect())
+             .applyInPandas(run, "rows long, loss_sum double, val_rows long, val_sum double, state binary"))
+    total = tree_sum(parts, _weighted_state)
     blob.unpersist()
-    states = [(NetworkState.from_bytes(bytes(r.state)), int(r.rows)) for r in parts if r.rows and len(r.state)]
-    avg = average_states(state, states) if states else state
-    return (avg, float(sum(r.loss_sum for r in parts)), int(sum(r.rows for r in parts)),
-            float(sum(r.val_sum for r in parts)), int(sum(r.val_rows for r in parts)))
+    avg = state.copy()
+    trained = total.get("__trained", 0.0)
+    if trained:
+        for k in avg.params:
+            avg.params[k] = total[f"p.{k}"] / trained
+        for k in avg.adam_m:
+            avg.adam_m[k] = total[f"m.{k}"] / trained
+            avg.adam_v[k] = total[f"v.{k}"] / trained
+        avg.step = int(round(total["__step"] / trained))
+    return (avg, float(total.get("__loss", 0.0)), int(total.get("__rows", 0)),
+            float(total.get("__val", 0.0)), int(total.get("__val_rows", 0)))
 
 
 def evaluate_loss(rows: DataFrame, state: NetworkState) -> tuple[float, int]:
@@ -378,19 +402,21 @@ def full_batch_gradient(rows: DataFrame, state: NetworkState) -> tuple[dict[str,
                 out["val_sum"] = float(loss_terms(local.spec, o, y[val], local.pos_weight).sum())
             yield pd.DataFrame({k: [v] for k, v in out.items()})
 
+    def decode(row) -> dict:
+        out = {"__n_train": float(row["n_train"]), "__n_val": float(row["n_val"]),
+               "__train": float(row["train_sum"]), "__val": float(row["val_sum"])}
+        if row["n_train"]:
+            z = np.load(io.BytesIO(bytes(row["grad"])))
+            out.update({k: z[k] for k in z.files})
+        return out
+
     parts = rows.select("features", "label", "__is_val").mapInPandas(
-        run, "n_train long, n_val long, train_sum double, val_sum double, grad binary").collect()
+        run, "n_train long, n_val long, train_sum double, val_sum double, grad binary")
+    total = tree_sum(parts, decode)
     blob.unpersist()
-    n_train = sum(r.n_train for r in parts)
-    n_val = sum(r.n_val for r in parts)
-    total: dict[str, np.ndarray] = {}
-    for r in parts:
-        if r.n_train:
-            z = np.load(io.BytesIO(bytes(r.grad)))
-            for k in z.files:
-                total[k] = total.get(k, 0) + z[k]
-    grads = {k: v / n_train for k, v in total.items()}
-    return grads, sum(r.train_sum for r in parts), n_train, sum(r.val_sum for r in parts), n_val
+    n_train = int(total.get("__n_train", 0))
+    grads = {k: v / n_train for k, v in total.items() if not k.startswith("__")}
+    return grads, total.get("__train", 0.0), n_train, total.get("__val", 0.0), int(total.get("__n_val", 0))
 
 
 def fit_full_batch(train: DataFrame, val: DataFrame, spec: NetworkSpec, width: int) -> TrainingResult:
