@@ -90,8 +90,9 @@ def weekly_churn_scoring(spark: SparkSession, data_dir: str, week=None, run_time
     Validates the week's report (quarantining invalid rows with their
     failing fields), scores each customer's newest valid record, exports
     customerID / churn / timestamp, writes the run date's partition of
-    the inference log (replacing it on rerun) and upserts the CRM risk
-    flags.  The same week and run time always give the same outputs.
+    the source's audit log of weekly predictions (replacing it on rerun)
+    and upserts the CRM risk flags.  The same week and run time always give
+    the same outputs.
     """
     snapshots = read_table(spark, data_dir, "weekly_snapshots")
     week = week or _latest_week(snapshots)
@@ -100,6 +101,7 @@ def weekly_churn_scoring(spark: SparkSession, data_dir: str, week=None, run_time
     run_time = run_time or dt.datetime.combine(week, dt.time(6, 0))
     if isinstance(run_time, str):
         run_time = dt.datetime.fromisoformat(run_time)
+    log_path = f"{out_dir}/inference_log" if out_dir else _out(spark, data_dir, "weekly_inference_log")
     out_dir = out_dir or _out(spark, data_dir, "weekly", week.isoformat())
     scored, quarantine = score_week(snapshots, week, run_time)
     write_table(quarantine, f"{out_dir}/quarantine")
@@ -113,7 +115,7 @@ def weekly_churn_scoring(spark: SparkSession, data_dir: str, week=None, run_time
         F.lit("batch").alias("source"), F.lit(run_id).alias("run_id"), F.lit(None).cast("long").alias("request_id"),
         F.lit("reference-test-network").alias("model_version"), spec.KEY, "score", "churn", "tenure",
         "MonthlyCharges", "TotalCharges", "Contract", "InternetService", "PaymentMethod")
-    write_partitions(log_rows, f"{out_dir}/inference_log", "run_date")
+    write_partitions(log_rows, log_path, "run_date")
     flags = R.merge_risk_flags(read_table(spark, data_dir, "risk_flags"), scored)
     write_table(flags, f"{out_dir}/risk_flags")
     return scored.select(spec.KEY, "snapshot_id", "score", "churn", "prediction", "scored_at")
