@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnwise import spec
 from churnwise.functions.numbers import DECIMAL_PATTERN, trim_space
-from churnwise.operators.scoring import reference_network_score, threshold_labels
+from churnwise.operators.scoring import fixed_network_score, threshold_labels
 
 INTEGER_TEXT = "^[+-]?[0-9]+(\\.0*)?$"
 MSG_DICT = "Input should be a valid dictionary or instance of PredictRequestItem"
@@ -117,7 +117,7 @@ def score_requests(requests: DataFrame, parsed: DataFrame, threshold: float = 0.
     recs = first_record_error(parsed.where(F.col("body_error").isNull()))
     cols = {f: (integer_value(_value(f)).cast("int") if f in spec.INTEGER_FIELDS else
                 charge_value(_value(f)) if f in spec.FLOAT_FIELDS else _value(f)) for f in spec.FIELDS}
-    score = reference_network_score(contract=cols["Contract"], payment=cols["PaymentMethod"],
+    score = fixed_network_score(contract=cols["Contract"], payment=cols["PaymentMethod"],
                                     senior=cols["SeniorCitizen"], tenure=cols["tenure"],
                                     monthly=cols["MonthlyCharges"], security=cols["OnlineSecurity"])
     _, label = threshold_labels(score, threshold)

@@ -16,7 +16,7 @@ def _indicator(cond: Column) -> Column:
     return F.when(cond, F.lit(1.0)).otherwise(F.lit(0.0))
 
 
-def reference_network_strength(
+def fixed_network_strength(
     contract: Column | None = None, payment: Column | None = None, senior: Column | None = None,
     tenure: Column | None = None, monthly: Column | None = None, security: Column | None = None,
 ) -> Column:
@@ -41,17 +41,17 @@ def reference_network_strength(
     )
 
 
-def reference_network_logit(**cols: Column) -> Column:
-    return reference_network_strength(**cols) * F.lit(BATCHNORM_FACTOR) - F.lit(2.0)
+def fixed_network_logit(**cols: Column) -> Column:
+    return fixed_network_strength(**cols) * F.lit(BATCHNORM_FACTOR) - F.lit(2.0)
 
 
-def reference_network_score(**cols: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(2.0) - reference_network_strength(**cols) * F.lit(BATCHNORM_FACTOR)))
+def fixed_network_score(**cols: Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(2.0) - fixed_network_strength(**cols) * F.lit(BATCHNORM_FACTOR)))
 
 
-def score_with_reference_network(df: DataFrame) -> DataFrame:
+def score_with_fixed_network(df: DataFrame) -> DataFrame:
     """Add ``logit`` and ``score`` from the fixed test network."""
-    return df.withColumn("logit", reference_network_logit()).withColumn("score", reference_network_score())
+    return df.withColumn("logit", fixed_network_logit()).withColumn("score", fixed_network_score())
 
 
 def threshold_labels(score: Column, threshold: float = 0.5) -> tuple[Column, Column]:
@@ -61,6 +61,6 @@ def threshold_labels(score: Column, threshold: float = 0.5) -> tuple[Column, Col
 
 
 __all__ = [
-    "BATCHNORM_FACTOR", "reference_network_logit", "reference_network_score",
-    "score_with_reference_network", "threshold_labels", "sigmoid",
+    "BATCHNORM_FACTOR", "fixed_network_logit", "fixed_network_score",
+    "score_with_fixed_network", "threshold_labels", "sigmoid",
 ]

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import metrics as M
 from churnwise.operators.clean import clean_labelled
-from churnwise.operators.scoring import score_with_reference_network, threshold_labels
-from churnwise.plans.reference_sql import STANDIN_SCORES_CTE
+from churnwise.operators.scoring import score_with_fixed_network, threshold_labels
+from churnwise.plans.sql_forms import STANDIN_SCORES_CTE
 from churnwise.sources.tables import read_table
 
 
 def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned labelled customers with logit, score and the 0.5-threshold prediction."""
     rows = clean_labelled(read_table(spark, data_dir, "customer_base"))
-    scored = score_with_reference_network(rows)
+    scored = score_with_fixed_network(rows)
     return scored.select("customerID", "Contract", "label", "logit", "score",
                          threshold_labels(F.col("score"))[0].alias("pred"))
 

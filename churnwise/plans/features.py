@@ -13,7 +13,7 @@ from churnwise import spec
 from churnwise.operators import encode as E
 from churnwise.operators import split as S
 from churnwise.operators.clean import clean_labelled, drop_conflicting_keys, drop_exact_repeats, valid_report_rows
-from churnwise.plans.reference_sql import CLEAN_LABELLED_CTE, errors_array, strict_number
+from churnwise.plans.sql_forms import CLEAN_LABELLED_CTE, errors_array, strict_number
 from churnwise.session import source_dir
 from churnwise.sources.tables import read_table
 

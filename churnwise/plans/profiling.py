@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from churnwise import spec
 from churnwise.functions.numbers import lenient_number, lenient_parse_fails
 from churnwise.operators import profile as P
-from churnwise.plans.reference_sql import lenient_number as sql_lenient, trimmed
+from churnwise.plans.sql_forms import lenient_number as sql_lenient, trimmed
 from churnwise.sources.tables import read_table
 
 

@@ -17,10 +17,10 @@ from churnwise.operators import metrics as M
 from churnwise.operators import retention as R
 from churnwise.operators.clean import drop_exact_repeats, field_errors
 from churnwise.operators.monitor import level
-from churnwise.operators.scoring import reference_network_score, threshold_labels
-from churnwise.plans.reference_sql import NETWORK_SCORE, errors_array
-from churnwise.plans.reference_sql import strict_number as sql_strict
-from churnwise.plans.reference_sql import trimmed as sql_trimmed
+from churnwise.operators.scoring import fixed_network_score, threshold_labels
+from churnwise.plans.sql_forms import NETWORK_SCORE, errors_array
+from churnwise.plans.sql_forms import strict_number as sql_strict
+from churnwise.plans.sql_forms import trimmed as sql_trimmed
 from churnwise.session import source_dir
 from churnwise.sources.sinks import write_export, write_partitions, write_table
 from churnwise.sources.tables import read_table
@@ -74,7 +74,7 @@ def score_week(snapshots: DataFrame, week, run_time) -> tuple[DataFrame, DataFra
     valid = checked.where(F.size("errors") == 0).drop("errors")
     quarantine = checked.where(F.size("errors") > 0)
     one = R.newest_per(valid, [spec.KEY], when="extracted_at", tiebreak="snapshot_id")
-    score = reference_network_score()
+    score = fixed_network_score()
     churn, prediction = threshold_labels(score)
     scored = one.select(spec.KEY, "snapshot_id", score.alias("score"), churn.alias("churn"),
                         prediction.alias("prediction"), F.lit(run_time).cast("timestamp_ntz").alias("scored_at"),
@@ -113,7 +113,7 @@ def weekly_churn_scoring(spark: SparkSession, data_dir: str, week=None, run_time
         F.xxhash64(F.lit(run_id), F.col(spec.KEY)).alias("prediction_id"),
         F.to_date("scored_at").alias("run_date"), "scored_at", F.col("scored_at").alias("logged_at"),
         F.lit("batch").alias("source"), F.lit(run_id).alias("run_id"), F.lit(None).cast("long").alias("request_id"),
-        F.lit("reference-test-network").alias("model_version"), spec.KEY, "score", "churn", "tenure",
+        F.lit("fixed-test-network").alias("model_version"), spec.KEY, "score", "churn", "tenure",
         "MonthlyCharges", "TotalCharges", "Contract", "InternetService", "PaymentMethod")
     write_partitions(log_rows, log_path, "run_date")
     flags = R.merge_risk_flags(read_table(spark, data_dir, "risk_flags"), scored)
