@@ -16,13 +16,14 @@ from churnwise.functions.numbers import strict_number
 from churnwise.operators import metrics as M
 from churnwise.operators import retention as R
 from churnwise.operators.clean import drop_exact_repeats, field_errors
+from churnwise.operators.history import append_new_records
 from churnwise.operators.monitor import level
 from churnwise.operators.scoring import fixed_network_score, threshold_labels
 from churnwise.plans.sql_forms import NETWORK_SCORE, errors_array
 from churnwise.plans.sql_forms import strict_number as sql_strict
 from churnwise.plans.sql_forms import trimmed as sql_trimmed
-from churnwise.session import source_dir
-from churnwise.sources.sinks import write_export, write_partitions, write_table
+from churnwise.session import materialise, source_dir
+from churnwise.sources.sinks import read_current_version, write_export, write_partitions, write_table, write_version
 from churnwise.sources.tables import read_table
 
 INFERENCE_LOG_COLUMNS = [
@@ -101,6 +102,7 @@ def weekly_churn_scoring(spark: SparkSession, data_dir: str, week=None, run_time
     run_time = run_time or dt.datetime.combine(week, dt.time(6, 0))
     if isinstance(run_time, str):
         run_time = dt.datetime.fromisoformat(run_time)
+    out_given = out_dir is not None
     log_path = f"{out_dir}/inference_log" if out_dir else _out(spark, data_dir, "weekly_inference_log")
     out_dir = out_dir or _out(spark, data_dir, "weekly", week.isoformat())
     scored, quarantine = score_week(snapshots, week, run_time)
@@ -116,8 +118,10 @@ def weekly_churn_scoring(spark: SparkSession, data_dir: str, week=None, run_time
         F.lit("fixed-test-network").alias("model_version"), spec.KEY, "score", "churn", "tenure",
         "MonthlyCharges", "TotalCharges", "Contract", "InternetService", "PaymentMethod")
     write_partitions(log_rows, log_path, "run_date")
-    flags = R.merge_risk_flags(read_table(spark, data_dir, "risk_flags"), scored)
-    write_table(flags, f"{out_dir}/risk_flags")
+    flags_root = f"{out_dir}/risk_flags" if out_given else _out(spark, data_dir, "crm_risk_flags")
+    version = run_time.isoformat()
+    current = read_current_version(spark, flags_root, version, read_table(spark, data_dir, "risk_flags"))
+    write_version(R.merge_risk_flags(current, scored), flags_root, version)
     return scored.select(spec.KEY, "snapshot_id", "score", "churn", "prediction", "scored_at")
 
 
@@ -155,13 +159,18 @@ def _newest_predictions(log: DataFrame) -> DataFrame:
     return R.newest_per(rows, [spec.KEY])
 
 
-def risk_flag_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the newest prediction of each customer into the risk flags; idempotent."""
-    merged = R.merge_risk_flags(read_table(spark, data_dir, "risk_flags"),
-                                _newest_predictions(read_table(spark, data_dir, "inference_log")))
-    path = out_dir or _out(spark, data_dir, "risk_flags")
-    write_table(merged, path)
-    return spark.read.parquet(path)
+def risk_flag_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     version: str = "inference-log") -> DataFrame:
+    """Merge the newest logged prediction of each customer into the CRM's risk flags.
+
+    The merged flags are written as a version of the source's flag table,
+    built on the newest earlier version (or the CRM's table); merging the
+    same predictions again changes nothing.
+    """
+    root = out_dir or _out(spark, data_dir, "risk_flags_from_log")
+    current = read_current_version(spark, root, version, read_table(spark, data_dir, "risk_flags"))
+    merged = R.merge_risk_flags(current, _newest_predictions(read_table(spark, data_dir, "inference_log")))
+    return write_version(materialise(merged, "risk_flag_merge"), root, version)
 
 
 def prediction_export(spark: SparkSession, data_dir: str, run_id: str | None = None, fmt: str = "csv",
@@ -203,7 +212,18 @@ def judged_predictions(log: DataFrame, cancellations: DataFrame, horizon_days: i
         F.coalesce(F.col("__hit"), F.lit(0)).alias("label"))
 
 
-def monthly_performance_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_performance_review(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
+    """Monthly quality of judged batch predictions, with alert levels and error cost.
+
+    The months are appended to the source's performance history (a month
+    already recorded is not added again).
+    """
+    review = _monthly_review(spark, data_dir)
+    append_new_records(review, history_path or _out(spark, data_dir, "performance_history"), ["month"])
+    return review
+
+
+def _monthly_review(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judged_predictions(read_table(spark, data_dir, "inference_log"),
                                 read_table(spark, data_dir, "cancellations"))
     judged = judged.withColumn("month", F.date_format("scored_at", "yyyy-MM"))

@@ -54,3 +54,28 @@ def write_processed(df: DataFrame, names: list[str], path: str, fmt: str = "parq
     else:
         raise ValueError(f"unknown format {fmt!r}; use 'csv' or 'parquet'")
     return path
+
+
+def read_current_version(spark, root: str, version: str, fallback: DataFrame, column: str = "version") -> DataFrame:
+    """The newest version of a versioned table older than ``version``, or ``fallback``.
+
+    A versioned table is one Parquet table partitioned by ``column``; writing
+    a version replaces that partition only.  Reading the version just
+    before the one being written makes a rerun of the same version give
+    the same result, and a later version build on the earlier ones.
+    """
+    try:
+        table = spark.read.parquet(root)
+    except Exception:
+        return fallback
+    older = table.where(F.col(column) < F.lit(version))
+    latest = older.agg(F.max(column)).first()[0]
+    if latest is None:
+        return fallback
+    return older.where(F.col(column) == F.lit(latest)).drop(column)
+
+
+def write_version(df: DataFrame, root: str, version: str, column: str = "version") -> DataFrame:
+    """Write ``df`` as partition ``version`` of the versioned table at ``root`` and read it back."""
+    write_partitions(df.withColumn(column, F.lit(version)), root, column)
+    return df.sparkSession.read.parquet(root).where(F.col(column) == F.lit(version)).drop(column)

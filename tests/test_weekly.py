@@ -50,6 +50,7 @@ def test_weekly_rerun_is_stable(spark, sf001):
     export = spark.read.option("header", True).csv(f"{out}/export")
     assert export.columns == ["customerID", "churn", "timestamp"] and export.count() == len(a)
     assert spark.read.parquet(f"{out}/inference_log").count() == len(a)
+    assert spark.read.parquet(f"{out}/risk_flags").select("version").distinct().count() == 1
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert quarantined.where(F.size("errors") == 0).count() == 0
 
@@ -62,3 +63,18 @@ def test_risk_flag_merge_is_idempotent(spark, sf001):
     once = merge_risk_flags(flags, _newest_predictions(log))
     twice = merge_risk_flags(once, _newest_predictions(log))
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_flag_versions_build_on_each_other(spark, sf001, tmp_path):
+    root = str(tmp_path / "flags")
+    first = sorted(J.risk_flag_upsert(spark, sf001, out_dir=root, version="a").collect())
+    again = sorted(J.risk_flag_upsert(spark, sf001, out_dir=root, version="a").collect())
+    later = sorted(J.risk_flag_upsert(spark, sf001, out_dir=root, version="b").collect())
+    assert first == again == later
+
+
+def test_performance_history_appends_once(spark, sf001, tmp_path):
+    path = str(tmp_path / "perf")
+    n = J.monthly_performance_review(spark, sf001, history_path=path).count()
+    J.monthly_performance_review(spark, sf001, history_path=path)
+    assert spark.read.parquet(path).count() == n
