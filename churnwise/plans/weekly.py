@@ -58,6 +58,21 @@ def validate_customer_records(spark: SparkSession, data_dir: str, out_dir: str |
         spark.read.parquet(f"{out_dir}/quarantine").select("snapshot_id", "valid", "errors"))
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report week and field: the report rows failing that field's rule, and their share.
+
+    Shows which source fields break the weekly job's input, week by week.
+    One row per week and failing field (fields without failures are absent).
+    """
+    checked = validated_report(spark, data_dir)
+    per_week = checked.groupBy("report_week").agg(F.count(F.lit(1)).alias("__rows"))
+    fails = checked.select("report_week", F.explode("errors").alias("field")).groupBy("report_week", "field").agg(
+        F.count(F.lit(1)).alias("failing"))
+    return fails.join(per_week, "report_week").select(
+        "report_week", "field", "failing", F.col("__rows").alias("rows"),
+        (F.col("failing") / F.col("__rows")).alias("share"))
+
+
 def strict_charge_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = drop_exact_repeats(read_table(spark, data_dir, "weekly_snapshots"), ["snapshot_id"])
     v = strict_number(F.col("TotalCharges"))
@@ -243,6 +258,12 @@ def _monthly_review(spark: SparkSession, data_dir: str) -> DataFrame:
 VALIDATE_CUSTOMER_RECORDS_SQL = f"""SELECT snapshot_id, len(errs) = 0 AS valid, errs AS errors
 FROM (SELECT DISTINCT ON (snapshot_id) snapshot_id, {errors_array()} AS errs FROM weekly_snapshots)"""
 
+QUARANTINE_REPORT_SQL = f"""WITH s AS (SELECT DISTINCT ON (snapshot_id) report_week, {errors_array()} AS errs FROM weekly_snapshots),
+w AS (SELECT report_week, count(*) AS rows FROM s GROUP BY report_week),
+f AS (SELECT report_week, unnest(errs) AS field FROM s)
+SELECT f.report_week, field, count(*) AS failing, any_value(rows) AS rows, count(*) / any_value(rows) AS share
+FROM f JOIN w USING (report_week) GROUP BY f.report_week, field"""
+
 STRICT_CHARGE_PARSE_SQL = f"""SELECT DISTINCT ON (snapshot_id) snapshot_id, {sql_strict('TotalCharges')} AS total_charges,
   {sql_strict('TotalCharges')} IS NOT NULL AS parse_ok FROM weekly_snapshots"""
 

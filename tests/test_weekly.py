@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows
 CASES = [
     (J.validate_customer_records, J.VALIDATE_CUSTOMER_RECORDS_SQL, ["snapshot_id"]),
     (J.strict_charge_parse, J.STRICT_CHARGE_PARSE_SQL, ["snapshot_id"]),
+    (J.quarantine_report, J.QUARANTINE_REPORT_SQL, ["report_week", "field"]),
     (J.weekly_churn_scoring, J.WEEKLY_CHURN_SCORING_SQL, ["customerID"]),
     (J.label_window_join, J.LABEL_WINDOW_JOIN_SQL, ["snapshot_id"]),
     (J.eligible_population, J.ELIGIBLE_POPULATION_SQL, ["customerID"]),
