@@ -25,6 +25,21 @@ def drifting_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ks.unionByName(chi).groupBy("week_start").agg(F.count_if("drift").cast("int").alias("drifting"))
 
 
+DRIFT_FEATURES = Mon.KS_FEATURES + Mon.CHI2_FEATURES
+
+
+def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per later week: how many monitored inputs drift, and which (in monitoring order)."""
+    ks = Mon.ks_feature_drift(spark, data_dir).select("week_start", "feature", "drift")
+    chi = Mon.chi2_feature_drift(spark, data_dir).select("week_start", "feature", "drift")
+    order = F.array_position(F.array(*[F.lit(f) for f in DRIFT_FEATURES]), F.col("feature"))
+    rows = ks.unionByName(chi).withColumn("__pos", order)
+    return rows.groupBy("week_start").agg(
+        F.count_if("drift").cast("int").alias("drifting_features"),
+        F.transform(F.array_sort(F.filter(F.collect_list(F.struct("__pos", "feature", "drift")), lambda x: x["drift"])),
+                    lambda x: x["feature"]).alias("features"))
+
+
 def retrain_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift fires when a week and the week 7 days earlier each have >= 2 drifting inputs;
     performance fires when a month's recall or accuracy level is critical."""
@@ -140,6 +155,14 @@ dc AS (SELECT week_start, CAST(count(*) FILTER (WHERE drift) AS INTEGER) AS drif
        FROM (SELECT week_start, drift FROM ks UNION ALL SELECT week_start, drift FROM chi) GROUP BY week_start),
 perf AS ({W.MONTHLY_PERFORMANCE_REVIEW_SQL})"""
 
+DRIFT_SUMMARY_SQL = f"""WITH ks AS ({Mon.KS_FEATURE_DRIFT_SQL}),
+chi AS ({Mon.CHI2_FEATURE_DRIFT_SQL}),
+u AS (SELECT week_start, feature, drift FROM ks UNION ALL SELECT week_start, feature, drift FROM chi),
+o(feature, pos) AS (VALUES {", ".join(f"('{f}', {i})" for i, f in enumerate(DRIFT_FEATURES))})
+SELECT week_start, CAST(count(*) FILTER (WHERE drift) AS INTEGER) AS drifting_features,
+       coalesce(list(feature ORDER BY pos) FILTER (WHERE drift), []) AS features
+FROM u JOIN o USING (feature) GROUP BY week_start"""
+
 RETRAIN_TRIGGERS_SQL = f"""WITH {_DRIFT_COUNTS}
 SELECT 'drift' AS trigger, strftime(d.week_start, '%Y-%m-%d') AS period, d.drifting AS value,
        d.drifting >= 2 AND coalesce(p.drifting >= 2, false) AS fired

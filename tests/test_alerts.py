@@ -53,6 +53,7 @@ def test_monitoring_record_appends_once(spark, sf001, tmp_path):
 @pytest.mark.parametrize("job,sql,key", [
     (A.retrain_triggers, A.RETRAIN_TRIGGERS_SQL, ["trigger", "period"]),
     (A.incident_routing, A.INCIDENT_ROUTING_SQL, ["alert_kind", "level", "start"]),
-], ids=["retrain_triggers", "incident_routing"])
+    (A.drift_summary, A.DRIFT_SUMMARY_SQL, ["week_start"]),
+], ids=["retrain_triggers", "incident_routing", "drift_summary"])
 def test_matches_sql(spark, sf001, duck, job, sql, key):
     assert_same_rows(job(spark, sf001), duck.sql(sql), key, rel=1e-7)
