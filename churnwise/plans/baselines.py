@@ -54,6 +54,7 @@ def compare_on_split(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 
 def baseline_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Majority and L2 logistic baselines on a stratified 80/20 split: six test metrics each."""
     return compare_on_split(spark, _split(_clean(spark, data_dir)))
 
 

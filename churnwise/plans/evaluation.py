@@ -40,26 +40,32 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the 0.5-threshold predictions against the labels."""
     return M.confusion_counts(scored_customers(spark, data_dir))
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 for the positive class."""
     return M.binary_metrics(scored_customers(spark, data_dir)).select("accuracy", "precision", "recall", "f1")
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, with accuracy and averages."""
     return M.classification_report(scored_customers(spark, data_dir))
 
 
 def business_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money cost of errors against flagging nobody, at the model card's unit costs."""
     return M.business_cost(M.confusion_counts(scored_customers(spark, data_dir)))
 
 
 def weighted_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cross-entropy of the logits, positives weighted by negatives per positive."""
     return M.weighted_log_loss(scored_customers(spark, data_dir))
 
 
 def squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean squared error of the score against the 0/1 label."""
     return M.mean_squared_error(scored_customers(spark, data_dir))
 
 
@@ -67,10 +73,12 @@ SWEEP_THRESHOLDS = [k / 20 for k in range(1, 20)]
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, rates and cost at thresholds 0.05 to 0.95."""
     return M.threshold_sweep(scored_customers(spark, data_dir), SWEEP_THRESHOLDS)
 
 
 def acceptance_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass or fail of each metric against the technical targets and the service objective."""
     scored = scored_customers(spark, data_dir)
     rates = M.binary_metrics(scored).withColumn("__k", F.lit(0))
     auc = M.roc_auc(scored).select(F.col("auc").alias("roc_auc")).withColumn("__k", F.lit(0))

@@ -29,26 +29,31 @@ def one_row_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """Reproducible stratified 80/20 train / test split of the customers."""
     rows = one_row_per_customer(spark, data_dir)
     return S.stratified_split(rows, spec.KEY, [0.2], ["test", "train"], seed=seed).select(spec.KEY, "label", "split")
 
 
 def train_val_test_split(spark: SparkSession, data_dir: str, preset: str = "script", seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """Reproducible stratified train / validation / test split (script or notebook proportions)."""
     fractions = {"script": SCRIPT_FRACTIONS, "notebook": NOTEBOOK_FRACTIONS}[preset]
     rows = one_row_per_customer(spark, data_dir)
     return S.stratified_split(rows, spec.KEY, fractions, SPLIT_NAMES, seed=seed).select(spec.KEY, "label", "split")
 
 
 def stratified_kfold(spark: SparkSession, data_dir: str, k: int = 5, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """Five stratified cross-validation folds."""
     return S.stratified_folds(one_row_per_customer(spark, data_dir), spec.KEY, k, seed=seed).select(spec.KEY, "label", "fold")
 
 
 def minibatch_assign(spark: SparkSession, data_dir: str, epochs: int = 2, batch_size: int = 64, shards: int = 1,
                      seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """Shard and mini-batch of every customer in each epoch."""
     return S.minibatches(one_row_per_customer(spark, data_dir), spec.KEY, epochs, batch_size, shards, seed)
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and positive share of each split of the notebook preset."""
     split = train_val_test_split(spark, data_dir, "notebook")
     return split.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("label").cast("long").alias("positives")
@@ -63,6 +68,7 @@ def training_rows(spark: SparkSession, data_dir: str, fractions: list[float] | N
 
 
 def positive_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training negatives per training positive after the script's split."""
     train = training_rows(spark, data_dir).where(F.col("split") == "train")
     agg = train.agg(F.count(F.lit(1)).alias("train_rows"), F.count_if(F.col("label") == 0).alias("negatives"),
                     F.count_if(F.col("label") == 1).alias("positives"))
@@ -70,6 +76,7 @@ def positive_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binary_encode(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The five two-valued fields as 0/1 by fixed word lists, with unrecognised fields listed."""
     return E.binary_encode(read_table(spark, data_dir, "customer_base"), strict=strict, keep=[spec.KEY])
 
 
@@ -78,11 +85,13 @@ def _report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_drop_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly report one-hot encoded with categories of the extract, first dropped (long form)."""
     cats = E.fit_categories(read_table(spark, data_dir, "customer_base"), spec.CATEGORICAL, null_as_category=True)
     return E.one_hot_long(_report(spark, data_dir), "snapshot_id", cats, drop_first=True)
 
 
 def one_hot_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly report one-hot encoded with every category of the extract (long form)."""
     cats = E.fit_categories(read_table(spark, data_dir, "customer_base"), spec.STRING_FIELDS, null_as_category=True)
     return E.one_hot_long(_report(spark, data_dir), "snapshot_id", cats, drop_first=False)
 
@@ -105,6 +114,7 @@ def strict_one_hot(spark: SparkSession, data_dir: str, fieldname: str = "Contrac
 
 
 def dummy_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of each extract row's true dummies, first category of each field dropped."""
     df = read_table(spark, data_dir, "customer_base")
     cats = E.fit_categories(df, spec.STRING_FIELDS)
     names = [F.when(F.col(f).isin(*cats[f][1:]), F.concat(F.lit(f + "_"), F.col(f))) if len(cats[f]) > 1
@@ -128,10 +138,12 @@ def _scaled_numerics(spark: SparkSession, data_dir: str, scale: str) -> DataFram
 
 
 def scale_unit_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly numerics divided by the extract's population standard deviations."""
     return _scaled_numerics(spark, data_dir, "unit_variance")
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly numerics as z-scores with the extract's means and standard deviations."""
     return _scaled_numerics(spark, data_dir, "standard")
 
 
@@ -145,11 +157,13 @@ def serving_feature_matrix(spark: SparkSession, data_dir: str, state_path: str |
 
 
 def baseline_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 45-column baseline features fitted on the extract, applied to the weekly report."""
     fitted = E.BASELINE.fit(fit_rows(spark, data_dir))
     return fitted.transform(apply_rows(spark, data_dir), ["snapshot_id"])
 
 
 def integer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Truncated z-scores and dummies of the extract as integer features."""
     rows = fit_rows(spark, data_dir)
     return E.INTEGER.fit(rows).transform(rows, [spec.KEY])
 

@@ -22,6 +22,7 @@ def _first(df: DataFrame, col: str):
 
 
 def weekly_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean score and positive rate of batch predictions and their week-over-week change."""
     rows = _batch(spark, data_dir).where(F.col("score").isNotNull())
     weekly = rows.groupBy("week_start").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("score").alias("mean_score"),
@@ -35,6 +36,7 @@ def weekly_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ks_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly two-sample KS test of each numeric input against the first week."""
     counts = Mo.value_counts(_batch(spark, data_dir), "week_start", KS_FEATURES, "double")
     rep = Mo.ks_report(counts, KS_FEATURES, Mo.baseline_period(counts))
     return rep.select(F.col("period").alias("week_start"), "feature", "n_base", "n_current", "d", "p_value",
@@ -42,12 +44,14 @@ def ks_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chi2_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly chi-square test of each categorical input against the first week, with Cramer's V."""
     counts = Mo.value_counts(_batch(spark, data_dir), "week_start", CHI2_FEATURES, "string")
     rep = Mo.chi2_report(counts, CHI2_FEATURES, Mo.baseline_period(counts))
     return rep.withColumnRenamed("period", "week_start")
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean, confident and uncertain score shares against the first week, with alert levels."""
     rows = _batch(spark, data_dir).where(F.col("score").isNotNull())
     s = F.col("score")
     weekly = rows.groupBy("week_start").agg(
@@ -69,6 +73,7 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly KS test of scores against the first month, with alert level."""
     rows = _batch(spark, data_dir).where(F.col("score").isNotNull()).withColumn(
         "month", F.date_format("scored_at", "yyyy-MM"))
     counts = Mo.value_counts(rows, "month", ["score"], "double")
@@ -78,6 +83,7 @@ def score_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positive_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly predicted-positive rate against the first week, with alert level."""
     rows = _batch(spark, data_dir).where(F.col("churn").isNotNull())
     weekly = rows.groupBy("week_start").agg(F.avg("churn").alias("positive_rate"))
     base_week = _first(weekly, "week_start")
@@ -92,21 +98,25 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact daily p95 latency of the prediction endpoint, with alert level."""
     d = Mo.daily_latency_p95(_requests(spark, data_dir))
     return d.withColumn("level", Mo.level(F.col("p95"), 2000, 800))
 
 
 def approx_latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched daily p95 latency of the prediction endpoint, with alert level."""
     d = Mo.daily_approx_latency_p95(_requests(spark, data_dir))
     return d.withColumn("level", Mo.level(F.col("p95"), 2000, 800))
 
 
 def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of failed and 4xx/5xx requests, with alert level."""
     d = Mo.daily_error_rate(_requests(spark, data_dir))
     return d.withColumn("level", Mo.level(F.col("error_rate"), 0.05, 0.01))
 
 
 def volume_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily prediction requests against the previous seven days' mean, with alert level."""
     d = Mo.daily_volume(_requests(spark, data_dir))
     return d.withColumn("level", Mo.level(F.col("ratio"), 0.2, 0.5, above=False))
 

@@ -18,6 +18,7 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and each column's type and non-null count."""
     return P.table_profile(_customers(spark, data_dir))
 
 
@@ -25,6 +26,7 @@ DESCRIBED_NUMERIC = ["SeniorCitizen", "tenure", "MonthlyCharges"]
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """count, mean, sample std, min, exact quartiles and max of the numeric columns."""
     return P.describe_numeric(_customers(spark, data_dir), DESCRIBED_NUMERIC)
 
 
@@ -32,26 +34,31 @@ LOGGED_NUMERIC = ["score", "tenure", "MonthlyCharges", "TotalCharges"]
 
 
 def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact count, mean, min, max and sketched quartiles of the inference log's numbers."""
     return P.approx_describe_numeric(read_table(spark, data_dir, "inference_log"), LOGGED_NUMERIC)
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null count, distinct count, most frequent value and its count per text column."""
     df = _customers(spark, data_dir)
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     return P.describe_categorical(df, text_cols)
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct rows and repeats of the extract and the weekly report."""
     a = P.duplicate_row_counts(_customers(spark, data_dir), "customer_base")
     b = P.duplicate_row_counts(read_table(spark, data_dir, "weekly_snapshots"), "weekly_snapshots")
     return a.unionByName(b)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated and conflicting customer ids of the extract."""
     return P.duplicate_key_counts(_customers(spark, data_dir), spec.KEY)
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, share and percentage of each label value."""
     return P.class_distribution(_customers(spark, data_dir), spec.LABEL).withColumnRenamed("value", "churn")
 
 
@@ -59,6 +66,7 @@ CROSSTAB_FEATURES = ["Contract", "TechSupport"]
 
 
 def label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts per contract / tech-support value and label."""
     return P.label_crosstab(_customers(spark, data_dir), CROSSTAB_FEATURES, spec.LABEL)
 
 
@@ -66,17 +74,20 @@ BOX_FEATURES = ["tenure", "MonthlyCharges"]
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, 1.5-IQR whiskers and outliers of tenure and monthly charges by label."""
     df = _customers(spark, data_dir).where(F.col(spec.LABEL).isin("Yes", "No"))
     return P.box_stats(df, BOX_FEATURES, spec.LABEL)
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text charges as numbers by the lenient rule (blank and junk are 0)."""
     df = _customers(spark, data_dir)
     return df.select("customerID", F.col("TotalCharges").alias("TotalCharges_text"),
                      lenient_number(F.col("TotalCharges")).alias("TotalCharges"))
 
 
 def coercion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose charges the lenient rule would set to 0."""
     df = _customers(spark, data_dir)
     return df.where(lenient_parse_fails(F.col("TotalCharges"))).select("customerID", "TotalCharges", "tenure")
 

@@ -15,6 +15,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_body_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request bodies as ordered records, or a body-level error."""
     parsed = parse_request_bodies(_requests(spark, data_dir))
     return parsed.select("request_id", "pos", "fields", "body_error")
 

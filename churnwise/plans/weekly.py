@@ -74,6 +74,7 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_charge_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly report's text charges by the strict rule: blank is 0, junk is a violation."""
     rows = drop_exact_repeats(read_table(spark, data_dir, "weekly_snapshots"), ["snapshot_id"])
     v = strict_number(F.col("TotalCharges"))
     return rows.select("snapshot_id", v.alias("total_charges"), v.isNotNull().alias("parse_ok"))
@@ -148,12 +149,14 @@ def label_window_join(spark: SparkSession, data_dir: str, horizon=None) -> DataF
 
 
 def eligible_population(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Customers reported in the 12 months before a date and not known to have cancelled by then."""
     snapshots = read_table(spark, data_dir, "weekly_snapshots")
     as_of = as_of or _latest_week(snapshots)
     return R.eligible_customers(snapshots, read_table(spark, data_dir, "cancellations"), as_of)
 
 
 def cancellation_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly, quarterly and total cancellations and lifetimes; quarters against a year earlier."""
     return R.cancellation_kpis(read_table(spark, data_dir, "cancellations"))
 
 
@@ -165,6 +168,7 @@ def _newest_batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_risk_list(spark: SparkSession, data_dir: str, fraction: float = 0.10) -> DataFrame:
+    """Per weekly run, the riskiest tenth of customers, ranked."""
     return R.top_fraction(_newest_batch_scores(spark, data_dir), "run_id", fraction)
 
 

@@ -55,6 +55,7 @@ def read_metrics(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_ops_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None, delay: str = "1 day") -> DataFrame:
+    """Run the request-log stream and return hourly counts, error rate and sketched p95 latency."""
     work = work_dir or run_dir(spark, "ops_stream")
     source = f"{data_dir.rstrip('/')}/request_log.parquet"
     run_ops_stream(spark, source, f"{work}/checkpoint", f"{work}/metrics", delay)
