@@ -246,19 +246,6 @@ def local_epoch(state: NetworkState, x: np.ndarray, y: np.ndarray, rng: np.rando
     return total, len(y)
 
 
-def average_states(base: NetworkState, parts: list[tuple[NetworkState, int]]) -> NetworkState:
-    """Row-weighted mean of weights, Adam moments and batch-norm statistics of the shards."""
-    total = sum(n for _, n in parts)
-    out = base.copy()
-    for name in out.params:
-        out.params[name] = sum(s.params[name] * n for s, n in parts) / total
-    for name in out.adam_m:
-        out.adam_m[name] = sum(s.adam_m[name] * n for s, n in parts) / total
-        out.adam_v[name] = sum(s.adam_v[name] * n for s, n in parts) / total
-    out.step = int(round(sum(s.step * n for s, n in parts) / total))
-    return out
-
-
 def _weighted_state(row) -> dict:
     """A shard's state scaled by its row count, plus the counters of its epoch."""
     out = {"__rows": float(row["rows"]), "__loss": float(row["loss_sum"]),
@@ -333,27 +320,6 @@ def train_epoch(rows: DataFrame, key: str, state: NetworkState, epoch: int,
             float(total.get("__val", 0.0)), int(total.get("__val_rows", 0)))
 
 
-def evaluate_loss(rows: DataFrame, state: NetworkState) -> tuple[float, int]:
-    """(mean loss, rows) in evaluation mode, as a Spark aggregate."""
-    spark = rows.sparkSession
-    blob = spark.sparkContext.broadcast(state.to_bytes())
-
-    def run(it):
-        local = NetworkState.from_bytes(blob.value)
-        for pdf in it:
-            if len(pdf) == 0:
-                continue
-            out, _ = forward(local, _matrix(pdf["features"]))
-            terms = loss_terms(local.spec, out, pdf["label"].to_numpy(dtype=np.float64), local.pos_weight)
-            yield pd.DataFrame({"loss_sum": [float(terms.sum())], "rows": [len(pdf)]})
-
-    r = rows.select("features", "label").mapInPandas(run, "loss_sum double, rows long").agg(
-        F.sum("loss_sum").alias("s"), F.sum("rows").alias("n")).first()
-    blob.unpersist()
-    n = int(r.n or 0)
-    return (float(r.s) / n if n else float("nan")), n
-
-
 def score_column(spark, state: NetworkState, features: str = "features"):
     """A column scoring each row's feature array with weights broadcast once:
     the sigmoid of the logit, or the raw output for squared-error networks."""

@@ -89,20 +89,6 @@ def first_record_error(records: DataFrame) -> DataFrame:
                     F.col("__e").isNotNull().alias("__bad")).drop("__e", "__num"))
 
 
-def typed_record(records: DataFrame) -> DataFrame:
-    """The 19 fields typed as the model expects them."""
-    cols = []
-    for f in spec.FIELDS:
-        v = _value(f)
-        if f in spec.INTEGER_FIELDS:
-            cols.append(integer_value(v).cast("int").alias(f))
-        elif f in spec.FLOAT_FIELDS:
-            cols.append(charge_value(v).alias(f))
-        else:
-            cols.append(v.alias(f))
-    return records.select("request_id", "pos", *cols)
-
-
 def score_requests(requests: DataFrame, parsed: DataFrame, threshold: float = 0.5) -> DataFrame:
     """One row per request of ``requests`` (already one row per request id): accepted,
     error_field, error and predictions in record order, from its ``parsed`` records.
