@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.units import UnitEncoder
+from churnwise.llm.words import small_batches
 from churnwise.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -152,6 +153,7 @@ class BytePairColumns:
     """Column functions of one vocabulary; the rank file is read once and sent to the workers."""
 
     def __init__(self, spark: SparkSession, rank_path: str):
+        small_batches(spark)
         with open(rank_path, "rb") as file:
             shared = spark.sparkContext.broadcast(file.read())
 
@@ -162,7 +164,8 @@ class BytePairColumns:
         @F.arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
             codec = _codec(shared.value)
-            return pa.array([None if i is None else codec.decode(i) for i in ids.to_pylist()], pa.binary())
+            return pa.array([codec.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in ids],
+                            pa.binary())
 
         self._encode, self._decode = encode, decode
 
@@ -179,7 +182,9 @@ def bpe_roundtrip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Encode every document's whole text, decode the ids, and give digests of both."""
     bpe = BytePairColumns(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
     docs = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode("text").alias("ids"))
+    # Column functions that feed each other directly are run as one, which would encode a second time.
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
     return docs.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"))
+        F.sha2(bpe.decode(ids), 256).alias("decoded_sha256"))

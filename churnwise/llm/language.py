@@ -10,14 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.words import ALPHANUMERIC, hash_spans, slices, text_bytes, word_spans
+from churnwise.llm.words import ALPHANUMERIC, hash_spans, slices, small_batches, text_bytes, word_spans
 from churnwise.sources.tables import read_table
 
 # Labelled documents per language, chosen by hash, and characters taken of each: bounds the models.
-SAMPLE_DOCS, SAMPLE_CHARS = 256, 240
+SAMPLE_DOCS, SAMPLE_CHARS = 256, 160
 UNKNOWN = "und"
 # Parsed words a worker remembers, about 150 bytes each.
-CACHE_WORDS = 1 << 20
+CACHE_WORDS = 1 << 18
 
 
 def letters(word: str) -> str:
@@ -121,11 +121,13 @@ def sample_languages(labelled: DataFrame, docs: int = SAMPLE_DOCS, chars: int =
     """
     rows = labelled.where("lang is not null and text is not null").withColumn("hash", F.xxhash64("doc_id"))
     slot = F.pmod(F.col("hash"), F.lit(docs))
-    chosen = rows.groupBy("lang", slot.alias("slot")).agg(F.min("hash").alias("hash")).drop("slot")
-    texts = rows.join(chosen, ["lang", "hash"], "left_semi").select(
-        "lang", F.substring("text", 1, chars).alias("text")).orderBy("lang", "hash", "text").collect()
+    chosen = {tuple(r) for r in rows.groupBy("lang", slot.alias("slot")).agg(F.min("hash")).drop("slot").collect()}
+    texts = rows.where(F.col("hash").isin([h for _, h in chosen])).select(
+        "lang", "hash", F.substring("text", 1, chars).alias("text")).orderBy("lang", "hash", "text").collect()
     joined: dict[str, str] = {}
     for row in texts:
+        if (row.lang, row.hash) not in chosen:
+            continue
         joined[row.lang] = joined.get(row.lang, " ") + "".join(w + " " for w in map(letters, row.text.split()) if w)
     return tuple(sorted((language, text) for language, text in joined.items() if text.strip()))
 
@@ -139,6 +141,7 @@ def predicted_language(spark: SparkSession, languages: tuple, text: Column | str
     lengths imply, from 0 to 1.  A null text, a text without a letter, and
     every text when no language was learnt, is 'und' with score 0.
     """
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(languages)
 
     @F.arrow_udf("lang_pred string, score double")
@@ -155,7 +158,8 @@ def predicted_language(spark: SparkSession, languages: tuple, text: Column | str
             score[known] = 1 / np.exp2(length.min(axis=1, keepdims=True) - length).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang_pred", "score"])
 
-    return predict(text)
+    # Else a filter on the result would have every text parsed twice.
+    return predict.asNondeterministic()(text)
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:

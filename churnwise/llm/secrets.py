@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.llm.words import small_batches
 from churnwise.sources.tables import read_table
 
 KINDS = ["assign", "access", "hex", "format"]
@@ -161,7 +162,12 @@ def learn_formats(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE)
 
     Each is learnt on up to ``sample`` credentials, chosen by hash.
     """
-    scan = F.arrow_udf(lambda texts: find_spans(texts, []), f"array<{_SPAN}>", F.ArrowUDFType.SCALAR)
+    small_batches(docs.sparkSession)
+
+    @F.arrow_udf(f"array<{_SPAN}>")
+    def scan(texts: pa.Array) -> pa.Array:
+        return find_spans(texts, [])
+
     found = docs.select(F.explode(scan(F.col(text_col).cast("string"))).alias("s")).select("s.kind", "s.value")
     rows = found.groupBy("kind", F.pmod(F.xxhash64("value"), F.lit(sample)).alias("slot")).agg(
         F.min("value").alias("value")).orderBy("kind", "slot").collect()
@@ -176,8 +182,14 @@ def secret_spans(spark: SparkSession, formats: list[FormatAutomaton], text: Colu
     accepts.  Places count code points, stop exclusive; spans are ordered by
     start, then kind.  Null and empty texts have none.
     """
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(formats)
-    return F.arrow_udf(lambda texts: find_spans(texts, shared.value), f"array<{_SPAN}>", F.ArrowUDFType.SCALAR)(text)
+
+    @F.arrow_udf(f"array<{_SPAN}>")
+    def spans(texts: pa.Array) -> pa.Array:
+        return find_spans(texts, shared.value)
+
+    return spans(text)
 
 
 def masked(text: Column, secrets: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnwise.llm.units import UnitEncoder
+from churnwise.llm.words import small_batches
 from churnwise.session import run_dir
 from churnwise.sources.tables import read_table
 
@@ -48,6 +49,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     come first.  Every document ends with ``end_id``, which is all that a null
     or empty text has.
     """
+    small_batches(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([end_id], "<i4").tobytes()
@@ -78,15 +80,15 @@ def token_starts(files: DataFrame) -> DataFrame:
         totals, "file").withColumn("start", F.col("start") + F.col("offset")).drop("file", "offset")
 
 
-def _crc32(ids: pa.Array) -> pa.Array:
-    values = memoryview(np.ascontiguousarray(ids.values.to_numpy(zero_copy_only=False), "<i4")).cast("B")
-    ends = ids.offsets.to_numpy() * 4
-    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.int64())
-
-
 def ids_crc32(ids: Column | str) -> Column:
     """CRC-32 of each list's ids as little-endian unsigned 32-bit integers."""
-    return F.arrow_udf(_crc32, "long", F.ArrowUDFType.SCALAR)(ids)
+    @F.arrow_udf("long")
+    def crc32(lists: pa.Array) -> pa.Array:
+        values = memoryview(np.ascontiguousarray(lists.values.to_numpy(zero_copy_only=False), "<i4")).cast("B")
+        ends = (lists.offsets.to_numpy() * 4).tolist()
+        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+
+    return crc32(ids)
 
 
 def token_file_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -7,12 +7,12 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 
-from churnwise.llm.words import hash_spans, text_bytes
+from churnwise.llm.words import hash_spans, slices, text_bytes
 
 # Encoded units that a worker remembers, about 150 bytes each.
-CACHE_UNITS = 1 << 20
+CACHE_UNITS = 1 << 19
 # Texts encoded at a time hold about this many bytes.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 # The split patterns of byte-level BPE always cut between a space that
 # non-space follows and what stands before it, and between an ASCII letter or
@@ -47,14 +47,11 @@ class UnitEncoder:
 
     def __call__(self, texts: pa.Array, end: bytes = b"") -> pa.ListArray:
         """Lists of int32 ids, each closed by the packed ids ``end``; a null or empty text has no others."""
-        data, bounds = text_bytes(texts)
-        parts, sizes, first = [], [], 0
-        while first < len(texts):
-            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, "right")) - 1)
-            ids, size = self._encode(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first], end)
+        parts, sizes = [], []
+        for part in slices([pa.record_batch([texts], names=["text"])], "text", SLICE_BYTES):
+            ids, size = self._encode(*text_bytes(part.column(0)), end)
             parts.append(ids)
             sizes.append(size)
-            first = last
         offsets = np.cumsum(np.concatenate([[0], *sizes])) if sizes else np.zeros(1)
         values = np.concatenate(parts) if parts else np.zeros(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))

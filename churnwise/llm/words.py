@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 # Bytes of text worked on at a time; bounds a task's memory whatever the batch size.
 SLICE_BYTES = 1 << 20
@@ -85,6 +86,15 @@ def hash_words(column: pa.Array, inside: bytes = NON_SPACE) -> Words:
     return Words(hash_spans(data.lower(), starts, ends), np.searchsorted(starts, bounds[1:], "left"))
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send whole texts to Python in batches of few rows from now on in this session.
+
+    Spark's default of 10,000 rows makes batches of long texts, and their
+    copies in the JVM and in Python, take hundreds of megabytes a task.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with about ``size`` bytes of text; a longer text comes alone."""
     for batch in batches:
