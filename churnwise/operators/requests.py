@@ -101,7 +101,7 @@ def score_requests(requests: DataFrame, parsed: DataFrame, threshold: float = 0.
         "request_id", F.lit(False).alias("accepted"), F.lit(None).cast("string").alias("error_field"),
         F.col("body_error").alias("error"), F.lit(None).cast("array<string>").alias("predictions"))
     recs = first_record_error(parsed.where(F.col("body_error").isNull()))
-    cols = {f: (integer_value(_value(f)).cast("int") if f in spec.INTEGER_FIELDS else
+    cols = {f: (integer_value(_value(f)).cast("double") if f in spec.INTEGER_FIELDS else
                 charge_value(_value(f)) if f in spec.FLOAT_FIELDS else _value(f)) for f in spec.FIELDS}
     score = fixed_network_score(contract=cols["Contract"], payment=cols["PaymentMethod"],
                                     senior=cols["SeniorCitizen"], tenure=cols["tenure"],

@@ -57,6 +57,8 @@ def decode_body(body: str | None) -> tuple[str | None, str | None]:
         return spec.MSG_BODY_REQUIRED, None
     try:
         payload = json.loads(body, parse_float=_Number, parse_int=_Number, parse_constant=_Number)
+    except RecursionError:
+        return f"{spec.MSG_MALFORMED} nested too deeply", None
     except json.JSONDecodeError as exc:
         return f"{spec.MSG_MALFORMED} {exc.msg} (line {exc.lineno}, column {exc.colno})", None
     if isinstance(payload, dict):
@@ -67,8 +69,12 @@ def decode_body(body: str | None) -> tuple[str | None, str | None]:
         kind = "array"
     else:
         return spec.MSG_NOT_OBJECT, None
-    out = [[[k, _render(v)] for k, v in item.items()] if isinstance(item, dict) else None for item in items]
-    return None, json.dumps({"kind": kind, "records": out}, ensure_ascii=False)
+    try:
+        out = [[[k, _render(v)] for k, v in item.items()] if isinstance(item, dict) else None for item in items]
+    except RecursionError:
+        return f"{spec.MSG_MALFORMED} nested too deeply", None
+    # Escaped, half a surrogate pair can pass through Arrow.
+    return None, json.dumps({"kind": kind, "records": out})
 
 
 @pandas_udf(StructType([StructField("body_error", StringType()), StructField("decoded", StringType())]))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.sources.tables import read_if_present
+
 
 def write_export(df: DataFrame, path: str, fmt: str = "csv") -> str:
     """Write a CRM ingestion file set: CSV with a header or JSON lines; a rerun overwrites."""
@@ -64,9 +66,8 @@ def read_current_version(spark, root: str, version: str, fallback: DataFrame, co
     before the one being written makes a rerun of the same version give
     the same result, and a later version build on the earlier ones.
     """
-    try:
-        table = spark.read.parquet(root)
-    except Exception:
+    table = read_if_present(spark, root)
+    if table is None:
         return fallback
     older = table.where(F.col(column) < F.lit(version))
     latest = older.agg(F.max(column)).first()[0]

@@ -1,8 +1,8 @@
 """Score prediction requests continuously as they arrive.
 
-The stream drops repeated deliveries of a request id (state kept within a
-watermark on the arrival time), answers each micro-batch with the same
-plan as the batch job, and writes the answers of micro-batch ``b`` to
+The stream answers every request, however late it arrives, with the same plan
+as the batch job.  Repeated deliveries of a request id are dropped within a
+micro-batch and, across micro-batches, when the answers are read.  It writes the answers of micro-batch ``b`` to
 ``sink/batch_id=b`` with overwrite: a batch replayed after a failure
 replaces its own output, and the checkpoint makes a restart resume where
 the last committed batch ended.
@@ -22,7 +22,7 @@ ANSWER_COLUMNS = ["request_id", "accepted", "error_field", "error", "predictions
 
 def answer_batch(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.dropDuplicates(["request_id"]).persist()
         parsed = parse_request_bodies(batch).persist()
         answers = score_requests(batch, parsed)
         answers.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
@@ -32,7 +32,7 @@ def answer_batch(sink: str):
 
 
 def run_request_stream(spark: SparkSession, source_path: str, checkpoint: str, sink: str,
-                       late_delay: str = "7 days", files_per_trigger: int | None = None) -> None:
+                       files_per_trigger: int | None = None) -> None:
     """Process every request available under ``source_path`` and stop (restartable)."""
     schema = spark.read.parquet(source_path).schema
     folder, _, name = source_path.rstrip("/").rpartition("/")
@@ -41,8 +41,7 @@ def run_request_stream(spark: SparkSession, source_path: str, checkpoint: str, s
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(folder).withColumn("received_at", F.col("received_at").cast("timestamp"))
-    deduped = stream.withWatermark("received_at", late_delay).dropDuplicatesWithinWatermark(["request_id"])
-    query = (deduped.writeStream.foreachBatch(answer_batch(sink))
+    query = (stream.writeStream.foreachBatch(answer_batch(sink))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 
 from pyspark.sql import functions as F
@@ -41,3 +42,24 @@ def test_ops_stream_counts_and_p95(spark, sf001, duck):
         assert sum(v < r.p95_ms for v in vals) / len(vals) <= 0.96
     again = ops.stream_ops_metrics(spark, sf001, work_dir=work)
     assert sorted(again.collect()) == sorted(got.collect())
+
+
+def test_late_and_repeated_requests_are_answered_once(spark, sf001, tmp_path):
+    """A request that arrives 30 days late, after newer ones, gets its answer too; so does one added before a restart."""
+    rows = spark.read.parquet(f"{sf001}/predict_requests.parquet").dropDuplicates(["request_id"]).limit(5).collect()
+    schema = spark.read.parquet(f"{sf001}/predict_requests.parquet").schema
+    source = tmp_path / "in"
+
+    def arrive(number, days):
+        row = rows[number].asDict() | {"received_at": datetime.datetime(2026, 3, 1) + datetime.timedelta(days=days)}
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(source / "requests"))
+
+    def run():
+        requests.run_request_stream(spark, str(source / "requests" / "*.parquet"), str(tmp_path / "c"),
+                                    str(tmp_path / "out"), files_per_trigger=1)
+        return sorted(r.request_id for r in requests.read_answers(spark, str(tmp_path / "out")).collect())
+
+    for number, days in ((0, 0), (1, 10), (2, -30), (0, 1)):
+        arrive(number, days)
+        run()
+    assert run() == sorted(r.request_id for r in rows[:3])
