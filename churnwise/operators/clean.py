@@ -1,8 +1,7 @@
 """Cleaning and record validation.
 
-* exact repeats are dropped with a map-side-combined distinct;
-* keys that still hold several distinct rows are dropped as conflicting,
-  using one aggregation per key (no self-join, no per-key window);
+* exact repeats are dropped, and with them keys that hold several distinct
+  rows, using one aggregation per key (no self-join, no per-key window);
 * each record is checked against the closed request schema, giving the
   failing field names in record order.
 """
@@ -25,19 +24,16 @@ def drop_exact_repeats(df: DataFrame, copy_key: list[str] | None = None) -> Data
     return df.dropDuplicates(copy_key) if copy_key else df.dropDuplicates()
 
 
-def drop_conflicting_keys(df: DataFrame, key: str = spec.KEY) -> DataFrame:
-    """Keep rows whose key occurs exactly once; drop every row of other keys.
+def one_row_per_key(df: DataFrame, key: str = spec.KEY) -> DataFrame:
+    """Exact repeats once; every row of a key that holds several distinct rows dropped.
 
-    One aggregation per key with partial (map-side) combining, so a hot key
-    costs one small partial row per map task instead of a skewed join.
+    A key's rows are all equal when its smallest equals its largest, so one
+    aggregation with partial (map-side) combining does both: a hot key costs
+    one small partial row per map task.
     """
-    cols = df.columns
-    grouped = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.any_value(F.struct(*[F.col(c) for c in cols if c != key])).alias("__row"),
-    )
-    kept = grouped.where(F.col("__n") == 1)
-    return kept.select(*[F.col(key) if c == key else F.col(f"__row.{c}").alias(c) for c in cols])
+    row = F.struct(*[F.col(c) for c in df.columns if c != key])
+    kept = df.groupBy(key).agg(F.min(row).alias("__row"), F.max(row).alias("__last")).where("__row <=> __last")
+    return kept.select(*[F.col(key) if c == key else F.col(f"__row.{c}").alias(c) for c in df.columns])
 
 
 def _text_field_ok(field: str) -> Column:
@@ -84,21 +80,28 @@ def validate_records(df: DataFrame) -> DataFrame:
     return df.withColumn("errors", field_errors(df)).withColumn("valid", F.size("errors") == 0)
 
 
+def training_errors(df: DataFrame) -> Column:
+    """Array of the fields that keep a labelled row out of training; empty when it may be learnt from.
+
+    These are the fields that fail the request schema, and infinite charges,
+    to which nothing can be fitted.  Other text in ``TotalCharges`` is parsed
+    leniently and never fails.
+    """
+    charges = {"MonthlyCharges": F.col("MonthlyCharges"), "TotalCharges": lenient_number(F.col("TotalCharges"))}
+    infinite = [F.when(F.abs(c) == float("inf"), F.lit(name)) for name, c in charges.items()]
+    return F.array_union(field_errors(df, [f for f in spec.FIELDS if f != "TotalCharges"]), F.array_compact(F.array(*infinite)))
+
+
 def clean_labelled(customers: DataFrame) -> DataFrame:
     """Rows of a labelled extract that a model may learn from.
 
-    Exact repeats once; keys with several distinct rows dropped; rows with a
-    null or out-of-domain feature dropped (charges text is parsed leniently,
-    so it is not checked); ``TotalCharges`` as a number; ``label`` 1 exactly
-    when ``Churn`` is 'Yes'.
+    Exact repeats once; keys with several distinct rows dropped; rows with
+    :func:`training_errors` dropped; ``TotalCharges`` as a number; ``label``
+    1 exactly when ``Churn`` is 'Yes'.
     """
-    deduped = drop_conflicting_keys(drop_exact_repeats(customers))
-    checked = [f for f in spec.FIELDS if f != "TotalCharges"]
-    ok = F.lit(True)
-    for c in field_checks(deduped, checked).values():
-        ok = ok & c
+    rows = one_row_per_key(customers)
     return (
-        deduped.where(ok)
+        rows.where(F.size(training_errors(rows)) == 0)
         .withColumn("TotalCharges", lenient_number(F.col("TotalCharges")))
         .withColumn("label", F.col(spec.LABEL).eqNullSafe(spec.POSITIVE).cast("int"))
     )

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import math
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from churnwise import spec
 from churnwise.session import materialise
+from churnwise.sources.tables import read_if_present
 
 
 def binary_words(col: Column) -> Column:
@@ -142,9 +142,10 @@ class FittedFeatures:
 
     @classmethod
     def load(cls, spark, path: str) -> FittedFeatures:
-        if "://" not in path and not os.path.exists(path):
+        stored = read_if_present(spark, path)
+        if stored is None:
             raise FileNotFoundError(f"fitted feature state is missing: {path}")
-        return cls.from_json(spark.read.parquet(path).first().state)
+        return cls.from_json(stored.first().state)
 
 
 class FeatureSpec:

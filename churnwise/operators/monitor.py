@@ -71,8 +71,7 @@ def ks_report(counts: DataFrame, features: list[str], base_period) -> DataFrame:
     universe = vals.select("feature", "value").distinct().join(base, ["feature", "value"], "left").fillna(0, ["bc"])
     cb = running_totals(universe, ["feature"], "value", ["bc"])
     cur = vals.where(F.col("period") != F.lit(base_period)).join(cb, ["feature", "value"], "inner")
-    # Many (period, feature) groups of similar size: a plain window spreads well.
-    cur = running_totals(cur, ["period", "feature"], "value", ["cc"], buckets=None)
+    cur = running_totals(materialise(cur, "drift_totals"), ["period", "feature"], "value", ["cc"])
     sizes = vals.groupBy("period", "feature").agg(F.sum("cc").alias("n"))
     base_n = sizes.where(F.col("period") == F.lit(base_period)).select("feature", F.col("n").alias("n_base"))
     cur = cur.join(sizes.withColumnRenamed("n", "n_current"), ["period", "feature"]).join(base_n, "feature")

@@ -3,10 +3,10 @@
 The network itself is a few NumPy arrays: linear layers, optional batch
 normalisation, ReLU, optional inverted dropout and one output unit.  Each
 epoch, every shard of the training rows runs one epoch of mini-batch Adam
-from the broadcast weights (``groupBy(shard).applyInPandas``); the driver
-averages weights, Adam moments and batch-norm statistics by row count
-(local updates with parameter averaging).  With one shard this is plain
-sequential training.  Validation losses and scores are Spark jobs over
+from the broadcast weights, streaming its rows in batches; weights, Adam
+moments and batch-norm statistics are then averaged by row count (local
+updates with parameter averaging).  The number of shards is a setting of
+the preset and doesn't depend on the number of rows.  Validation losses and scores are Spark jobs over
 the broadcast weights; training rows never reach the driver.
 """
 
@@ -15,10 +15,12 @@ from __future__ import annotations
 import io
 import json
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -26,6 +28,7 @@ from pyspark.sql.types import DoubleType
 
 from churnwise.functions.hashing import seeded_hash
 from churnwise.operators.partials import tree_sum
+from churnwise.sources.tables import read_if_present
 
 BN_EPS = 1e-5
 BN_MOMENTUM = 0.1
@@ -49,7 +52,7 @@ class NetworkSpec:
     max_epochs: int = 100
     patience: int = 10
     seed: int = 42
-    shard_rows: int = 50_000
+    shards: int = 4  # trained side by side, weights averaged each epoch; raise it with the cluster's cores
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -221,29 +224,33 @@ def adam_update(state: NetworkState, grads: dict[str, np.ndarray]) -> None:
         state.params[k] = state.params[k] - spec.lr * mhat / (np.sqrt(vhat) + ADAM_EPS)
 
 
-def batches(n: int, size: int) -> list[tuple[int, int]]:
-    """Consecutive batches; a one-row last batch joins the previous one (batch norm needs two)."""
-    bounds = [(i, min(i + size, n)) for i in range(0, n, size)]
-    if len(bounds) > 1 and bounds[-1][1] - bounds[-1][0] == 1:
-        bounds[-2] = (bounds[-2][0], bounds[-1][1])
-        bounds.pop()
-    return bounds
-
-
-def local_epoch(state: NetworkState, x: np.ndarray, y: np.ndarray, rng: np.random.Generator,
-                batch_size: int | None = None) -> tuple[float, int]:
-    """One epoch of mini-batch Adam over rows in the given order; returns (row-weighted loss sum, rows)."""
-    size = batch_size or state.spec.batch_size
-    total = 0.0
-    for lo, hi in batches(len(y), size):
-        loss, grads, stats = gradients(state, x[lo:hi], y[lo:hi], rng)
+def batches(frames: Iterable[pd.DataFrame], size: int, least: int = 1) -> Iterator[pd.DataFrame]:
+    """Consecutive batches of ``size`` rows of a stream of frames; a last one under ``least`` rows joins the one before."""
+    rest = None
+    for frame in frames:
+        rest = frame if rest is None else pd.concat([rest, frame])
+        while len(rest) >= size + least:
+            yield rest.iloc[:size]
+            rest = rest.iloc[size:]
+    if rest is not None and len(rest):
+        yield rest
+
+
+def local_epoch(state: NetworkState, frames: Iterable[pd.DataFrame], rng: np.random.Generator) -> tuple[float, int]:
+    """One epoch of mini-batch Adam over rows (features, label) in the given order; returns (row-weighted loss sum, rows)."""
+    total, rows = 0.0, 0
+    # Batch norm needs two rows.
+    for batch in batches(frames, state.spec.batch_size, 2 if state.spec.batchnorm else 1):
+        x, y = _matrix(batch["features"]), batch["label"].to_numpy(dtype=np.float64)
+        loss, grads, stats = gradients(state, x, y, rng)
         for i, (mu, var, m) in stats.items():
             unbiased = var * m / max(m - 1, 1)
             state.params[f"rm{i}"] = (1 - BN_MOMENTUM) * state.params[f"rm{i}"] + BN_MOMENTUM * mu
             state.params[f"rv{i}"] = (1 - BN_MOMENTUM) * state.params[f"rv{i}"] + BN_MOMENTUM * unbiased
         adam_update(state, grads)
-        total += loss * (hi - lo)
-    return total, len(y)
+        total += loss * len(y)
+        rows += len(y)
+    return total, rows
 
 
 def _weighted_state(row) -> dict:
@@ -265,10 +272,9 @@ def _matrix(features: pd.Series) -> np.ndarray:
     return np.vstack([np.asarray(f, dtype=np.float64) for f in features]) if len(features) else np.zeros((0, 0))
 
 
-def shard_rows(df: DataFrame, key: str, spec: NetworkSpec, n_rows: int) -> DataFrame:
-    """Assign rows to ceil(n / shard_rows) shards by a seeded hash of the key."""
-    shards = max(1, math.ceil(n_rows / spec.shard_rows))
-    return df.withColumn("__shard", F.pmod(seeded_hash(F.col(key), f"{spec.seed}:shard"), F.lit(shards)).cast("int"))
+def sharded(df: DataFrame, key: str, spec: NetworkSpec) -> DataFrame:
+    """Assign rows to the preset's shards by a seeded hash of the key."""
+    return df.withColumn("__shard", F.pmod(seeded_hash(F.col(key), f"{spec.seed}:shard"), F.lit(spec.shards)).cast("int"))
 
 
 def train_epoch(rows: DataFrame, key: str, state: NetworkState, epoch: int,
@@ -285,26 +291,33 @@ def train_epoch(rows: DataFrame, key: str, state: NetworkState, epoch: int,
     blob = spark.sparkContext.broadcast(state.to_bytes())
     seed = state.spec.seed
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         local = NetworkState.from_bytes(blob.value)
-        is_val = pdf["__is_val"].to_numpy(dtype=bool)
-        val = pdf[is_val]
-        val_sum = 0.0
-        if len(val):
-            out, _ = forward(local, _matrix(val["features"]))
-            val_sum = float(loss_terms(local.spec, out, val["label"].to_numpy(dtype=np.float64), local.pos_weight).sum())
-        tr = pdf[~is_val].sort_values(["__order", key])
-        loss_sum, n = 0.0, len(tr)
-        if train and n:
-            shard = int(pdf["__shard"].iloc[0])
-            rng = np.random.default_rng([seed, epoch, shard])
-            loss_sum, n = local_epoch(local, _matrix(tr["features"]), tr["label"].to_numpy(dtype=np.float64), rng)
-        return pd.DataFrame({"rows": [n], "loss_sum": [loss_sum], "val_rows": [len(val)], "val_sum": [val_sum],
-                             "state": [local.to_bytes() if (train and n) else b""]})
-
-    ordered = rows.withColumn("__order", seeded_hash(F.col(key), f"{seed}:{epoch}"))
-    parts = (ordered.select(key, "features", "label", "__shard", "__order", "__is_val").groupBy("__shard")
-             .applyInPandas(run, "rows long, loss_sum double, val_rows long, val_sum double, state binary"))
+        val_sum, val_rows = 0.0, 0
+
+        def training_rows() -> Iterator[pd.DataFrame]:
+            # Validation rows come first, while the weights are still the incoming ones.
+            nonlocal val_sum, val_rows
+            for frame in frames:
+                is_val = frame["__is_val"].to_numpy(dtype=bool)
+                if is_val.any():
+                    val = frame[is_val]
+                    out, _ = forward(local, _matrix(val["features"]))
+                    val_sum += float(loss_terms(local.spec, out, val["label"].to_numpy(dtype=np.float64), local.pos_weight).sum())
+                    val_rows += len(val)
+                if train and not is_val.all():
+                    yield frame[~is_val]
+
+        rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
+        loss_sum, n = local_epoch(local, training_rows(), rng)
+        yield pd.DataFrame({"rows": [n], "loss_sum": [loss_sum], "val_rows": [val_rows], "val_sum": [val_sum],
+                            "state": [local.to_bytes() if n else b""]})
+
+    # One partition for each shard; its rows are streamed in this epoch's order.
+    ordered = rows.withColumn("__order", seeded_hash(F.col(key), f"{seed}:{epoch}")).repartitionById(
+        state.spec.shards, F.col("__shard")).sortWithinPartitions(F.desc("__is_val"), "__order", key)
+    parts = ordered.select("features", "label", "__is_val").mapInPandas(
+        run, "rows long, loss_sum double, val_rows long, val_sum double, state binary")
     total = tree_sum(parts, _weighted_state)
     blob.unpersist()
     avg = state.copy()
@@ -424,12 +437,11 @@ def fit_network(train: DataFrame, val: DataFrame, key: str, spec: NetworkSpec, w
     costs one Spark job per epoch plus one.
     """
     counts = {int(r[0]): int(r[1]) for r in train.groupBy("label").count().collect()}
-    n_train = sum(counts.values())
     pos_weight = counts.get(0, 0) / counts[1] if counts.get(1) else 1.0
     state = init_state(spec, width, pos_weight)
     rows = train.select(key, "features", "label", F.lit(False).alias("__is_val")).unionByName(
         val.select(key, "features", "label", F.lit(True).alias("__is_val")))
-    rows = shard_rows(rows, key, spec, n_train)
+    rows = sharded(rows, key, spec)
     best, best_loss, best_epoch, stale, history = state.copy(), math.inf, 0, 0, []
     pending = None  # (epoch, train loss) of the weights held in `state`, awaiting validation
     for epoch in range(1, spec.max_epochs + 2):
@@ -461,10 +473,10 @@ def save_state(spark, state: NetworkState, path: str) -> str:
 
 
 def load_state(spark, path: str) -> NetworkState:
-    import os
-    if "://" not in path and not os.path.exists(path):
+    stored = read_if_present(spark, path)
+    if stored is None:
         raise FileNotFoundError(f"network weights are missing: {path}")
-    rows = spark.read.parquet(path).collect()
+    rows = stored.collect()
     meta = json.loads(rows[0].meta)
     params = {}
     for r in rows:

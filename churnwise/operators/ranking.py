@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from churnwise.session import materialise
 
-DEFAULT_BUCKETS = 64
+# Least number of buckets; there are as many as shuffle partitions if those are more.
+LEAST_BUCKETS = 64
 
 
 def _bucket_of(value: Column, edges: Column) -> Column:
@@ -23,19 +24,19 @@ def _bucket_of(value: Column, edges: Column) -> Column:
     return F.size(F.filter(edges, lambda e: e < value))
 
 
-def _with_buckets(df: DataFrame, by: list[str], order: str, buckets: int) -> DataFrame:
+def _with_buckets(df: DataFrame, by: list[str], order: str) -> DataFrame:
     """Attach ``__bucket`` from per-group approximate quantile edges.
 
-    The edge table has one row per group; AQE broadcasts it when its
-    measured size is small and shuffles otherwise.  ``by`` must not be empty
-    (callers use a constant group for whole-table totals, whose single edge
-    row is broadcast explicitly).
+    The edge table has one row per group and is written first: Spark then
+    knows its size, and broadcasts it instead of shuffling all rows by group
+    unless it is large.  ``by`` must not be empty (callers use a constant
+    group for whole-table totals).
     """
+    buckets = max(LEAST_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / buckets for i in range(1, buckets)]
-    edge_table = df.groupBy(*by).agg(
-        F.percentile_approx(F.col(order), probs, 10 * buckets).alias("__edges")
-    )
-    joined = df.join(F.broadcast(edge_table) if by == [_ONE] else edge_table, on=by, how="left")
+    edge_table = materialise(df.groupBy(*by).agg(
+        F.percentile_approx(F.col(order), probs, 10 * buckets).alias("__edges")), "bucket_edges")
+    joined = df.join(edge_table, on=by, how="left")
     return joined.withColumn("__bucket", _bucket_of(F.col(order), F.col("__edges"))).drop("__edges")
 
 
@@ -54,25 +55,18 @@ def running_totals(
     order: str,
     sums: list[str],
     descending: bool = False,
-    buckets: int | None = DEFAULT_BUCKETS,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows of the same ``by`` group whose
     ``order`` value is <= this row's (>= when ``descending``), ties included.
 
-    ``order`` must be numeric and non-null.  With ``buckets=None`` a plain
-    window over ``by`` is used: right when ``by`` has many groups of similar
-    size (weeks x features), one shuffle instead of several.
+    ``order`` must be numeric and non-null.
     """
     key = "__order"
     cols = df.columns
-    if buckets is None:
-        ordered = (-F.col(order) if descending else F.col(order)).cast("double")
-        w = Window.partitionBy(*by).orderBy(ordered).rangeBetween(Window.unboundedPreceding, 0)
-        return df.select(*cols, *[F.sum(c).over(w).alias(f"{prefix}{c}") for c in sums])
     work, by = _grouping(df, by)
     work = work.withColumn(key, (-F.col(order) if descending else F.col(order)).cast("double"))
-    work = _with_buckets(work, by, key, buckets)
+    work = _with_buckets(work, by, key)
     totals = work.groupBy(*by, "__bucket").agg(*[F.sum(c).alias(f"__tot_{c}") for c in sums])
     w_off = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -93,7 +87,6 @@ def row_numbers(
     by: list[str],
     order: str,
     tiebreak: str,
-    buckets: int = DEFAULT_BUCKETS,
     name: str = "row_number",
     written: bool = False,
 ) -> DataFrame:
@@ -104,7 +97,7 @@ def row_numbers(
     cols = df.columns
     # The input is read three times (sketch, bucket counts, numbering): write it once.
     work, by = _grouping(df if written else materialise(df, "ranked_rows"), by)
-    work = _with_buckets(work.withColumn("__order", F.col(order).cast("double")), by, "__order", buckets)
+    work = _with_buckets(work.withColumn("__order", F.col(order).cast("double")), by, "__order")
     counts = work.groupBy(*by, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     w_off = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "__bucket", F.coalesce(F.sum("__n").over(w_off), F.lit(0)).alias("__off"))
@@ -113,38 +106,27 @@ def row_numbers(
     return work.select(*cols, (F.col("__off") + F.row_number().over(w_in)).cast("long").alias(name))
 
 
-def exact_quantiles(
-    df: DataFrame, by: list[str], value: str, probs: list[float], buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]) -> DataFrame:
     """Exact quantiles by linear interpolation at position (n - 1) q, per group.
 
-    Rows are numbered with :func:`row_numbers` (no single-task sort), only
-    the few rows at the needed ranks are kept, and each quantile is
-    interpolated from them.  Output: ``by`` columns, ``n`` and ``q0, q1, ...``
-    in the order of ``probs``.  Null and NaN values are ignored.
+    Equal values are counted first, so however often a value occurs it is one
+    row from then on; the value at a rank is the smallest one whose running
+    count reaches it.  Output: ``by`` columns, ``n`` and ``q0, q1, ...`` in
+    the order of ``probs``.  Null and NaN values are ignored.
     """
-    vals = materialise(df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(
-        *by, F.col(value).cast("double").alias("__v")), "quantile_values")
-    cols = list(by)
-    work, gby = _grouping(vals, cols)
-    ranked = row_numbers(work, gby, "__v", "__v", buckets=buckets, name="__rn", written=True)
-    counts = work.groupBy(*gby).agg(F.count(F.lit(1)).alias("n"))
-    ranked = ranked.join(counts, on=gby, how="inner")
-    lo = [F.floor((F.col("n") - 1) * F.lit(p)) + 1 for p in probs]
-    hi = [F.ceil((F.col("n") - 1) * F.lit(p)) + 1 for p in probs]
-    needed = F.lit(False)
-    for a, b in zip(lo, hi):
-        needed = needed | (F.col("__rn") == a) | (F.col("__rn") == b)
-    picked = ranked.where(needed)
-    aggs = []
-    for i, (p, a, b) in enumerate(zip(probs, lo, hi)):
-        aggs.append(F.max(F.when(F.col("__rn") == a, F.col("__v"))).alias(f"__lo{i}"))
-        aggs.append(F.max(F.when(F.col("__rn") == b, F.col("__v"))).alias(f"__hi{i}"))
-        aggs.append(F.first((F.col("n") - 1) * F.lit(p) - F.floor((F.col("n") - 1) * F.lit(p))).alias(f"__fr{i}"))
-    got = picked.groupBy(*gby).agg(F.first("n").alias("n"), *aggs)
-    out = got.select(
-        *gby, "n",
-        *[(F.col(f"__lo{i}") + (F.col(f"__hi{i}") - F.col(f"__lo{i}")) * F.col(f"__fr{i}")).alias(f"q{i}")
-          for i in range(len(probs))],
-    )
-    return out.drop(_ONE) if not by else out
+    vals, group = _grouping(df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(
+        *by, F.col(value).cast("double").alias("__v")), by)
+    counts = materialise(vals.groupBy(*group, "__v").agg(F.count(F.lit(1)).alias("__c")), "quantile_values")
+    sizes = counts.groupBy(*group).agg(F.sum("__c").alias("n"))
+    ranked = running_totals(counts, group, "__v", ["__c"]).join(sizes, on=group)
+    places = [(F.col("n") - 1) * F.lit(p) for p in probs]
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when(F.col("cum___c") > rank, F.col("__v")))
+
+    found = ranked.groupBy(*group, "n").agg(
+        *[at(F.floor(place)).alias(f"__lo{i}") for i, place in enumerate(places)],
+        *[at(F.ceil(place)).alias(f"__hi{i}") for i, place in enumerate(places)])
+    between = [F.col(f"__lo{i}") + (F.col(f"__hi{i}") - F.col(f"__lo{i}")) * (place - F.floor(place))
+               for i, place in enumerate(places)]
+    return found.select(*by, "n", *[q.alias(f"q{i}") for i, q in enumerate(between)])

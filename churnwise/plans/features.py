@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnwise import spec
 from churnwise.operators import encode as E
 from churnwise.operators import split as S
-from churnwise.operators.clean import clean_labelled, drop_conflicting_keys, drop_exact_repeats, valid_report_rows
+from churnwise.operators.clean import clean_labelled, drop_exact_repeats, one_row_per_key, valid_report_rows
 from churnwise.plans.sql_forms import CLEAN_LABELLED_CTE, errors_array, strict_number
 from churnwise.session import source_dir
 from churnwise.sources.tables import read_table
@@ -24,7 +24,7 @@ SPLIT_NAMES = ["test", "validation", "train"]
 
 def one_row_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled extract with repeats once and conflicting customerIDs dropped, plus ``label``."""
-    rows = drop_conflicting_keys(drop_exact_repeats(read_table(spark, data_dir, "customer_base")))
+    rows = one_row_per_key(read_table(spark, data_dir, "customer_base"))
     return rows.select(spec.KEY, F.col(spec.LABEL).eqNullSafe(spec.POSITIVE).cast("int").alias("label"))
 
 

@@ -15,7 +15,7 @@ from churnwise.operators import metrics as M
 from churnwise.operators import network as N
 from churnwise.operators import split as S
 from churnwise.operators.clean import (
-    clean_labelled, drop_conflicting_keys, drop_exact_repeats, field_errors, valid_report_rows,
+    clean_labelled, one_row_per_key, training_errors, valid_report_rows,
 )
 from churnwise.operators.history import append_new_records
 from churnwise.plans import baselines as B
@@ -43,8 +43,8 @@ def prepare_training_data(spark: SparkSession, data_dir: str, work: str, fractio
     """Clean, quarantine, split and encode the labelled extract; features fitted on train rows only."""
     source, _ = read_first_available(spark, [_home(spark, data_dir, "cache", "customer_base"),
                                              f"{data_dir.rstrip('/')}/customer_base.parquet"])
-    deduped = drop_conflicting_keys(drop_exact_repeats(source))
-    checked = deduped.withColumn("errors", field_errors(deduped, [f for f in spec.FIELDS if f != "TotalCharges"]))
+    deduped = one_row_per_key(source)
+    checked = deduped.withColumn("errors", training_errors(deduped))
     checked.where(F.size("errors") > 0).write.mode("overwrite").parquet(f"{work}/quarantine")
     rows = clean_labelled(source)
     split = _materialise(S.stratified_split(rows, spec.KEY, fractions, ["test", "validation", "train"]),
@@ -145,7 +145,7 @@ def small_mlp_training(spark: SparkSession, data_dir: str, out_dir: str | None =
     result = N.fit_full_batch(parts["train"], parts["validation"], N.SMALL, fitted.width)
     state = result.state
     train = parts["train"].select(spec.KEY, "features", "label", F.lit(False).alias("__is_val"))
-    sharded = N.shard_rows(train, spec.KEY, state.spec, parts["train"].count())
+    sharded = N.sharded(train, spec.KEY, state.spec)
     state.spec = N.NetworkSpec(**{**json.loads(state.spec.to_json()), "batch_size": 64})
     for epoch in range(1, 11):
         state, _, _, _, _ = N.train_epoch(sharded, spec.KEY, state, 1000 + epoch)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -46,22 +45,19 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        path = tempfile.mkdtemp(prefix="churnwise-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="churnwise-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder."""
+    """Path of a new folder, which Spark's writers create, for one run of ``job`` under the shared folder."""
     base = shared_dir(spark).rstrip("/")
     if base.startswith("file:"):
         base = base[len("file:"):]
-    path = f"{base}/churnwise/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base}/churnwise/{job}/{uuid.uuid4().hex}"
 
 
 def materialise(df: DataFrame, job: str = "intermediate") -> DataFrame:

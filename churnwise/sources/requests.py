@@ -92,17 +92,12 @@ def parse_request_bodies(requests: DataFrame) -> DataFrame:
     ``fields`` maps each key to its value text in the order written; an
     element that is not an object has null ``fields``.
     """
-    dec = requests.select("request_id", decode_bodies(F.col("body")).alias("d"))
-    parsed = dec.select("request_id", F.col("d.body_error").alias("body_error"),
-                        F.from_json(F.col("d.decoded"), DECODED_SCHEMA).alias("p"))
-    errors = parsed.where(F.col("body_error").isNotNull()).select(
-        "request_id", F.lit(None).cast("boolean").alias("is_array"), F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("map<string,string>").alias("fields"), "body_error")
-    records = parsed.where(F.col("body_error").isNull()).select(
-        "request_id", (F.col("p.kind") == "array").alias("is_array"), F.posexplode(F.col("p.records")).alias("pos", "kv"))
-    records = records.select(
+    # Not deterministic to the optimiser, which would else decode again for the filter below.
+    decoded = requests.select("request_id", decode_bodies.asNondeterministic()(F.col("body")).alias("d")).select(
+        "request_id", "d.body_error", F.from_json(F.col("d.decoded"), DECODED_SCHEMA).alias("p"))
+    rows = decoded.select("request_id", "body_error", (F.col("p.kind") == "array").alias("is_array"),
+                          F.posexplode_outer("p.records").alias("pos", "kv"))
+    return rows.where("body_error is not null or pos is not null").select(
         "request_id", "is_array", F.col("pos").cast("int").alias("pos"),
         F.when(F.col("kv").isNotNull(), F.map_from_arrays(F.transform("kv", lambda p: p[0]),
-                                                          F.transform("kv", lambda p: p[1]))).alias("fields"),
-        F.lit(None).cast("string").alias("body_error"))
-    return errors.unionByName(records)
+                                                          F.transform("kv", lambda p: p[1]))).alias("fields"), "body_error")

@@ -25,14 +25,14 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> str:
 
     Dynamic partition overwrite makes a rerun of a day replace that day,
     so reruns never duplicate rows and other days are untouched.  Rows are
-    not shuffled by day first: a heavy day is written by many tasks in
-    parallel instead of one.
+    rebalanced by day first, so the number of files follows the data's size:
+    a small day is one file, and a heavy one is split over several tasks.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return path

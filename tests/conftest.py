@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -22,10 +21,7 @@ def data_dir(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="churnwise-test-"))
-    yield session
+    yield local_session(cores=8, shuffle_partitions=8)
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from churnwise.operators import network as N
@@ -32,9 +33,13 @@ def test_gradients_match_finite_differences(spec):
             assert (up - down) / (2 * eps) == pytest.approx(g.reshape(-1)[idx], rel=1e-4, abs=1e-7), name
 
 
-def test_one_row_last_batch_is_merged():
-    assert N.batches(129, 64) == [(0, 64), (64, 129)]
-    assert N.batches(130, 64) == [(0, 64), (64, 128), (128, 130)]
+@pytest.mark.parametrize("rows, least, sizes", [
+    (129, 2, [64, 65]), (130, 2, [64, 64, 2]), (129, 1, [64, 64, 1]), (128, 1, [64, 64]), (1, 2, [1]), (0, 1, [])])
+def test_batches_of_streamed_rows(rows, least, sizes):
+    table = pd.DataFrame({"row": range(rows)})
+    got = list(N.batches((table.iloc[i:i + 50] for i in range(0, rows, 50)), 64, least))
+    assert [len(b) for b in got] == sizes
+    assert [r for b in got for r in b["row"]] == list(range(rows))
 
 
 def test_state_bytes_roundtrip():
@@ -48,7 +53,8 @@ def test_local_training_learns_a_separable_rule():
     x = rng.normal(size=(512, 3))
     y = (x[:, 0] + 0.5 * x[:, 1] > 0).astype(float)
     state = N.init_state(N.NetworkSpec(hidden=[16], lr=1e-2), 3)
+    rows = pd.DataFrame({"features": list(x), "label": y})
     for _ in range(30):
-        N.local_epoch(state, x, y, rng)
+        N.local_epoch(state, [rows], rng)
     out, _ = N.forward(state, x)
     assert ((out > 0) == (y > 0)).mean() > 0.95

@@ -42,4 +42,6 @@ def test_notebook_curve_laws(spark, sf001, tmp_path):
 def test_small_network(spark, sf001, tmp_path):
     out = {r.split: r for r in J.small_mlp_training(spark, sf001, out_dir=str(tmp_path)).collect()}
     assert set(out) == {"train", "validation", "test"}
-    assert all(r.mse >= 0 for r in out.values())
+    # Predicting the share of customers who leave for everyone errs by share * (1 - share).
+    share = spark.read.parquet(f"{sf001}/customer_base.parquet").selectExpr("avg(int(Churn = 'Yes'))").first()[0]
+    assert out["test"].mse < share * (1 - share)
