@@ -59,3 +59,28 @@ def strict_number(col: Column) -> Column:
         .when(lower.rlike(INFINITY_PATTERN), _infinity(lower))
         .when(lower.rlike(NAN_PATTERN), F.lit(float("nan")))
     )
+
+
+def json_number(col: Column) -> Column:
+    """Text of a JSON value as a finite number: true is 1, false 0; anything that is no decimal is null."""
+    t = trim_space(col)
+    value = F.when(t == "true", F.lit(1.0)).when(t == "false", F.lit(0.0)).when(is_decimal(t), t.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def json_whole_number(col: Column) -> Column:
+    """Like :func:`json_number`, as a 64-bit integer; a fraction or a value beyond 64 bits is null.
+
+    Digits are read as an integer, not through a double, so long ones stay exact.
+    """
+    t, value = trim_space(col), json_number(col)
+    digits = F.regexp_extract(t, "^([+-]?[0-9]+)([.]0*)?$", 1)
+    fraction = t.rlike("^[+-]?[0-9]*[.][0-9]*[1-9][0-9]*$")
+    in_range = (value >= -2.0**63) & (value < 2.0**63)
+    return F.when(digits != "", digits.try_cast("bigint")).when(
+        ~fraction & in_range & (value % 1 == 0), value.try_cast("bigint"))
+
+
+def wall_clock(value) -> Column:
+    """A Python date-time, or None, as a literal without zone, whatever zone the machine is in."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")

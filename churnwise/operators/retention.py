@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions.numbers import trim_space
+from churnwise.functions.numbers import trim_space, wall_clock
 from churnwise.operators.ranking import row_numbers
 
 
@@ -50,7 +50,7 @@ def label_by_window(snapshots: DataFrame, cancellations: DataFrame, horizon: Col
     """Label each snapshot 1 if its customer cancels within ``horizon_days`` after the
     observation, 0 if the window closed without one, null while it is still open."""
     if horizon is None:
-        horizon = F.lit(cancellations.agg(F.max("recorded_at")).first()[0])
+        horizon = wall_clock(cancellations.agg(F.max("recorded_at")).first()[0])
     known = cancellations.where(F.col("recorded_at") <= horizon).select(
         trim_space(F.col("customerID")).alias("__ckey"), "cancelled_at").dropDuplicates()
     obs = snapshots.dropDuplicates(["snapshot_id"]).select(

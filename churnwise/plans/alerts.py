@@ -6,53 +6,65 @@ monitoring cycle yields decisions, owners and due times.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.operators.history import append_new_records
 from churnwise.plans import monitoring as Mon
 from churnwise.plans import weekly as W
-from churnwise.session import source_dir
+from churnwise.session import materialise, source_dir
 from churnwise.sources.tables import read_table
 
 
-def drifting_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per later week, the number of monitored inputs whose drift test alerts."""
-    ks = Mon.ks_feature_drift(spark, data_dir).select("week_start", "drift")
-    chi = Mon.chi2_feature_drift(spark, data_dir).select("week_start", "drift")
-    return ks.unionByName(chi).groupBy("week_start").agg(F.count_if("drift").cast("int").alias("drifting"))
+DRIFT_FEATURES = Mon.KS_FEATURES + Mon.CHI2_FEATURES
 
 
-DRIFT_FEATURES = Mon.KS_FEATURES + Mon.CHI2_FEATURES
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift test of every monitored input and later week, written once: (week_start, feature, p_value, drift)."""
+    columns = ["week_start", "feature", "p_value", "drift"]
+    return materialise(Mon.ks_feature_drift(spark, data_dir).select(*columns).unionByName(
+        Mon.chi2_feature_drift(spark, data_dir).select(*columns)), "input_drift")
+
+
+def drifting_features(tests: DataFrame) -> DataFrame:
+    """Per later week, the number of monitored inputs whose drift test alerts."""
+    return tests.groupBy("week_start").agg(F.count_if("drift").cast("int").alias("drifting"))
 
 
 def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per later week: how many monitored inputs drift, and which (in monitoring order)."""
-    ks = Mon.ks_feature_drift(spark, data_dir).select("week_start", "feature", "drift")
-    chi = Mon.chi2_feature_drift(spark, data_dir).select("week_start", "feature", "drift")
     order = F.array_position(F.array(*[F.lit(f) for f in DRIFT_FEATURES]), F.col("feature"))
-    rows = ks.unionByName(chi).withColumn("__pos", order)
+    rows = input_drift(spark, data_dir).withColumn("__pos", order)
     return rows.groupBy("week_start").agg(
         F.count_if("drift").cast("int").alias("drifting_features"),
         F.transform(F.array_sort(F.filter(F.collect_list(F.struct("__pos", "feature", "drift")), lambda x: x["drift"])),
                     lambda x: x["feature"]).alias("features"))
 
 
+def lasting_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per later week, ``drifting`` inputs and ``fired``: at least two of them, as 7 days before."""
+    d = drifting_features(input_drift(spark, data_dir))
+    prev = d.select(F.date_add("week_start", 7).alias("week_start"), F.col("drifting").alias("__prev"))
+    return d.join(prev, "week_start", "left").select(
+        "week_start", "drifting", ((F.col("drifting") >= 2) & F.coalesce(F.col("__prev") >= 2, F.lit(False))).alias("fired"))
+
+
+def critical_performance() -> Column:
+    """Whether a reviewed month's recall or accuracy is critical."""
+    return F.coalesce(F.col("recall_level") == "critical", F.lit(False)) | F.coalesce(
+        F.col("accuracy_level") == "critical", F.lit(False))
+
+
 def retrain_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift fires when a week and the week 7 days earlier each have >= 2 drifting inputs;
     performance fires when a month's recall or accuracy level is critical."""
-    d = drifting_features(spark, data_dir)
-    prev = d.select(F.date_add("week_start", 7).alias("week_start"), F.col("drifting").alias("__prev"))
-    drift = d.join(prev, "week_start", "left").select(
+    drift = lasting_drift(spark, data_dir).select(
         F.lit("drift").alias("trigger"), F.date_format("week_start", "yyyy-MM-dd").alias("period"),
-        F.col("drifting").alias("value"),
-        ((F.col("drifting") >= 2) & F.coalesce(F.col("__prev") >= 2, F.lit(False))).alias("fired"))
-    perf = W.monthly_performance_review(spark, data_dir)
-    crit = F.coalesce(F.col("recall_level") == "critical", F.lit(False)) | F.coalesce(F.col("accuracy_level") == "critical", F.lit(False))
-    performance = perf.select(F.lit("performance").alias("trigger"), F.col("month").alias("period"),
-                              F.when(crit, 1).otherwise(0).alias("value"), crit.alias("fired"))
+        F.col("drifting").alias("value"), "fired")
+    crit = critical_performance()
+    performance = W.monthly_performance_review(spark, data_dir).select(
+        F.lit("performance").alias("trigger"), F.col("month").alias("period"),
+        F.when(crit, 1).otherwise(0).alias("value"), crit.alias("fired"))
     return drift.unionByName(performance)
 
 
@@ -71,7 +83,7 @@ def raised_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         pick(Mon.score_ks_drift(spark, data_dir), "score_ks", month_start),
         pick(perf, "recall", month_start, "recall_level"),
         pick(perf, "accuracy", month_start, "accuracy_level"),
-        drifting_features(spark, data_dir).where(F.col("drifting") >= 2).select(
+        drifting_features(input_drift(spark, data_dir)).where(F.col("drifting") >= 2).select(
             F.lit("feature_drift").alias("alert_kind"), F.lit("warning").alias("level"),
             F.col("week_start").cast("timestamp_ntz").alias("start")),
     ]
@@ -91,62 +103,85 @@ def incident_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("alert_kind", "level", "start", "action", "notify", due.alias("due_at"))
 
 
-RECORD_VERSION = "1"
+RECORD_VERSION = "2"
 
 
 def monitoring_record(spark: SparkSession, data_dir: str, history_path: str | None = None,
                       cycle: str | None = None) -> DataFrame:
-    """One versioned record per computed metric and period of this monitoring cycle.
+    """One versioned record per monitored metric and period of this monitoring cycle.
 
-    Columns: cycle, record_version, metric, period, value, baseline,
+    Columns: cycle, record_version, metric, period, value, baseline, limit_on,
     warning_limit, critical_limit, level, action, owner, due_at.  The
-    records are appended to the monitoring history; rerunning a cycle adds
-    nothing twice.
+    baseline is the model card's figure for recall, accuracy and precision,
+    the mean of the seven days before for request volume, what equal samples
+    would give for drift tests, and the first period's value elsewhere.
+    ``limit_on`` says what the limits hold for: the value, its change from the
+    baseline, that change relative to the baseline, or the value's share of it.
+
+    A cycle is named by the newest day with a prediction or a recorded
+    cancellation.  Its records are appended to the monitoring history;
+    rerunning it adds nothing twice.
     """
-    cycle = cycle or read_table(spark, data_dir, "inference_log").agg(
-        F.date_format(F.max("scored_at"), "yyyy-MM-dd")).first()[0] or dt.date.today().isoformat()
-    playbook = read_table(spark, data_dir, "alert_playbook").dropDuplicates(["alert_kind", "level"])
-
-    def rec(df: DataFrame, metric: str, kind: str, period, value, baseline, warn: float, crit: float, lvl) -> DataFrame:
-        return df.select(F.lit(metric).alias("metric"), F.lit(kind).alias("alert_kind"),
-                         period.cast("string").alias("period"), value.cast("double").alias("value"),
-                         baseline.cast("double").alias("baseline"), F.lit(warn).alias("warning_limit"),
-                         F.lit(crit).alias("critical_limit"), lvl.alias("level"))
-
-    perf = W.monthly_performance_review(spark, data_dir)
-    pos = Mon.positive_rate_drift(spark, data_dir)
+    if cycle is None:
+        newest = [read_table(spark, data_dir, table).agg(F.date_format(F.max(column), "yyyy-MM-dd")).first()[0]
+                  for table, column in (("inference_log", "scored_at"), ("cancellations", "recorded_at"))]
+        cycle = max(filter(None, newest), default="none")
+    none = F.lit(None)
+
+    def records(df: DataFrame, kind: str | None, period: str, metric: str, value, limit_on: str | None = "value",
+                warning: float | None = None, critical: float | None = None, level=none, baseline=none) -> DataFrame:
+        return df.select(
+            (F.lit(metric) if isinstance(metric, str) else metric).alias("metric"), F.lit(kind).cast("string").alias("alert_kind"),
+            F.col(period).cast("string").alias("period"), value.cast("double").alias("value"),
+            baseline.cast("double").alias("baseline"), F.lit(limit_on).cast("string").alias("limit_on"),
+            F.lit(warning).cast("double").alias("warning_limit"), F.lit(critical).cast("double").alias("critical_limit"),
+            level.cast("string").alias("level"))
+
+    months = W.monthly_performance_review(spark, data_dir)
+    both = F.col("precision") + F.col("recall")
+    f1 = F.when(both == 0, F.lit(0.0)).otherwise(2 * F.col("precision") * F.col("recall") / both)
+    scores = materialise(Mon.score_drift(spark, data_dir), "score_drift")
+    tests = input_drift(spark, data_dir)
+    counts = drifting_features(tests)
+    c = F.col
     parts = [
-        rec(Mon.latency_p95(spark, data_dir), "latency_p95_ms", "latency_p95", F.col("day"), F.col("p95"),
-            F.lit(None), 800.0, 2000.0, F.col("level")),
-        rec(Mon.error_rate(spark, data_dir), "error_rate", "error_rate", F.col("day"), F.col("error_rate"),
-            F.lit(None), 0.01, 0.05, F.col("level")),
-        rec(Mon.volume_drop(spark, data_dir), "volume_ratio", "volume", F.col("day"), F.col("ratio"),
-            F.col("baseline"), 0.5, 0.2, F.col("level")),
-        rec(pos, "positive_rate_deviation_pp", "positive_rate", F.col("week_start"), F.col("deviation_pp"),
-            F.lit(None), 10.0, 20.0, F.col("level")),
-        rec(Mon.score_ks_drift(spark, data_dir), "score_ks_p_value", "score_ks", F.col("month"), F.col("p_value"),
-            F.lit(None), 0.05, 0.01, F.col("level")),
-        rec(perf, "recall", "recall", F.col("month"), F.col("recall"), F.lit(None), 0.48, 0.43, F.col("recall_level")),
-        rec(perf, "accuracy", "accuracy", F.col("month"), F.col("accuracy"), F.lit(None), 0.77, 0.72, F.col("accuracy_level")),
-        rec(perf, "precision", "precision", F.col("month"), F.col("precision"), F.lit(None), 0.63, 0.56, F.col("precision_level")),
-        rec(drifting_features(spark, data_dir), "drifting_features", "feature_drift", F.col("week_start"),
-            F.col("drifting"), F.lit(None), 2.0, float("inf"),
-            F.when(F.col("drifting") >= 2, F.lit("warning"))),
+        records(Mon.latency_p95(spark, data_dir), "latency_p95", "day", "latency_p95_ms", c("p95"), "value", 800, 2000, c("level")),
+        records(Mon.error_rate(spark, data_dir), "error_rate", "day", "error_rate", c("error_rate"), "value", 0.01, 0.05, c("level")),
+        records(Mon.volume_drop(spark, data_dir), "volume", "day", "requests", c("requests"), "share of baseline", 0.5, 0.2,
+                c("level"), c("baseline")),
+        records(Mon.positive_rate_drift(spark, data_dir), "positive_rate", "week_start", "positive_rate", c("positive_rate"),
+                "change", 0.1, 0.2, c("level")),
+        records(scores, None, "week_start", "mean_score", c("mean_score"), "change", 0.05, 0.1, c("mean_level")),
+        records(scores, None, "week_start", "confident_share", c("high_share"), "relative change", 0.3, 0.5, c("high_level")),
+        records(scores, None, "week_start", "uncertain_share", c("uncertain_share"), "change", 0.1, 0.2, c("uncertain_level")),
+        records(Mon.score_ks_drift(spark, data_dir), "score_ks", "month", "score_ks_p_value", c("p_value"), "value", 0.05, 0.01,
+                c("level"), F.lit(1)),
+        records(months, "recall", "month", "recall", c("recall"), "value", 0.48, 0.43, c("recall_level"), F.lit(0.53)),
+        records(months, "accuracy", "month", "accuracy", c("accuracy"), "value", 0.77, 0.72, c("accuracy_level"), F.lit(0.82)),
+        records(months, "precision", "month", "precision", c("precision"), "value", 0.63, 0.56, c("precision_level"), F.lit(0.7)),
+        records(months, None, "month", "f1", f1, None),
+        records(tests, None, "week_start", F.concat(F.lit("drift_p_value_"), "feature"), c("p_value"), "value", 0.05, None,
+                F.when(c("drift"), "warning"), F.lit(1)),
+        records(counts, "feature_drift", "week_start", "drifting_features", c("drifting"), "value", 2, None,
+                F.when(c("drifting") >= 2, "warning"), F.lit(0)),
     ]
-    records = parts[0]
-    for p in parts[1:]:
-        records = records.unionByName(p)
-    routed = records.join(F.broadcast(playbook), ["alert_kind", "level"], "left")
-    out = routed.select(
-        F.lit(cycle).alias("cycle"), F.lit(RECORD_VERSION).alias("record_version"), "metric", "period", "value",
-        "baseline", "warning_limit", "critical_limit", "level", "action", F.col("notify").alias("owner"))
-    path = history_path or source_dir(spark, data_dir, "monitoring_history")
-    append_new_records(out, path, ["cycle", "record_version", "metric", "period"])
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    # One row per metric and period: a few thousand rows at any size of the logs.
+    first = F.first("value", ignorenulls=True).over(Window.partitionBy("metric").orderBy("period"))
+    baseline = F.when(c("metric") == "requests", c("baseline")).otherwise(F.coalesce("baseline", first))
+    playbook = read_table(spark, data_dir, "alert_playbook").dropDuplicates(["alert_kind", "level"])
+    start = F.to_date(F.rpad("period", 10, "-01")).cast("timestamp_ntz")
+    out = materialise(out.withColumn("baseline", baseline).join(F.broadcast(playbook), ["alert_kind", "level"], "left").select(
+        F.lit(cycle).alias("cycle"), F.lit(RECORD_VERSION).alias("record_version"), "metric", "period", "value", "baseline",
+        "limit_on", "warning_limit", "critical_limit", "level", "action", c("notify").alias("owner"),
+        (start + F.make_dt_interval(F.lit(0), c("deadline_hours"))).alias("due_at")), "monitoring_record")
+    append_new_records(out, history_path or source_dir(spark, data_dir, "monitoring_records"),
+                       ["cycle", "record_version", "metric", "period"])
     return out
 
 
-
-
 # ---- statements of the same results in SQL ----
 
 _DRIFT_COUNTS = f"""ks AS ({Mon.KS_FEATURE_DRIFT_SQL}),

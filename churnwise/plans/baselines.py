@@ -37,13 +37,25 @@ def _split(rows: DataFrame, seed: int = S.DEFAULT_SEED) -> DataFrame:
     return S.stratified_split(rows, spec.KEY, [0.2], ["test", "train"], seed=seed)
 
 
+def logistic_test_scores(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Test rows scored by the logistic baseline, its features and weights fitted on the train rows."""
+    fitted = E.BASELINE.fit(train)
+    model = Md.fit_logistic(fitted.transform(train, ["label"]))
+    return Md.logistic_scores(model, fitted.transform(test, [spec.KEY, "label"]), [spec.KEY, "label"])
+
+
+def tree_test_scores(train: DataFrame, test: DataFrame) -> dict[str, DataFrame]:
+    """Test rows scored by each tree model, fitted on the train rows' unscaled serving features."""
+    fitted = E.SERVING_UNSCALED.fit(train)
+    tr, te = fitted.transform(train, ["label"]), fitted.transform(test, [spec.KEY, "label"])
+    return {name: Md.logistic_scores(Md.fit_tree(name, tr), te, [spec.KEY, "label"]) for name in Md.TREE_MODELS}
+
+
 def compare_on_split(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Majority and logistic baselines fitted on train, measured on test."""
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
-    fitted = E.BASELINE.fit(train)
-    model = Md.fit_logistic(fitted.transform(train, ["label"]))
-    scored = Md.logistic_scores(model, fitted.transform(test, [spec.KEY, "label"]), [spec.KEY, "label"])
+    scored = logistic_test_scores(train, test)
     logistic = Md.scored_metrics(scored).select(F.lit("logistic").alias("model"), *METRICS)
     majority = Md.majority_label(train)
     maj = test.select("label", F.lit(majority).alias("pred"))
@@ -87,15 +99,8 @@ def cross_validation_report(spark: SparkSession, data_dir: str, k: int = 5, out_
 def tree_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decision tree, random forest and gradient boosting on the unscaled serving features."""
     rows = _split(_clean(spark, data_dir))
-    train = rows.where(F.col("split") == "train")
-    test = rows.where(F.col("split") == "test")
-    fitted = E.SERVING_UNSCALED.fit(train)
-    tr = fitted.transform(train, ["label"])
-    te = fitted.transform(test, [spec.KEY, "label"])
     out = None
-    for name in Md.TREE_MODELS:
-        model = Md.fit_tree(name, tr)
-        scored = Md.logistic_scores(model, te, [spec.KEY, "label"])
+    for name, scored in tree_test_scores(rows.where("split = 'train'"), rows.where("split = 'test'")).items():
         m = Md.scored_metrics(scored).select(F.lit(name).alias("model"), "roc_auc", "recall", "precision")
         out = m if out is None else out.unionByName(m)
     return out

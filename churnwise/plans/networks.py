@@ -19,7 +19,7 @@ from churnwise.operators.clean import (
 )
 from churnwise.operators.history import append_new_records
 from churnwise.plans import baselines as B
-from churnwise.session import source_dir
+from churnwise.session import materialise, source_dir
 from churnwise.sources.fallback import read_first_available
 from churnwise.sources.tables import read_table
 
@@ -41,8 +41,8 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
 def prepare_training_data(spark: SparkSession, data_dir: str, work: str, fractions: list[float],
                           preset: E.FeatureSpec) -> tuple[E.FittedFeatures, dict[str, DataFrame]]:
     """Clean, quarantine, split and encode the labelled extract; features fitted on train rows only."""
-    source, _ = read_first_available(spark, [_home(spark, data_dir, "cache", "customer_base"),
-                                             f"{data_dir.rstrip('/')}/customer_base.parquet"])
+    source, _ = read_first_available(spark, [f"{data_dir.rstrip('/')}/customer_base.parquet"],
+                                     _home(spark, data_dir, "cache", "customer_base"))
     deduped = one_row_per_key(source)
     checked = deduped.withColumn("errors", training_errors(deduped))
     checked.where(F.size("errors") > 0).write.mode("overwrite").parquet(f"{work}/quarantine")
@@ -86,8 +86,8 @@ def train_deployed_model(spark: SparkSession, data_dir: str, model_dir: str | No
                        _home(spark, data_dir, "run_metrics"), ["run_id", "key", "step"])
     spark.createDataFrame([(run_id, json.dumps(params))], "run_id string, params string").write.mode(
         "append").parquet(_home(spark, data_dir, "run_params"))
-    return {"fitted": fitted, "state": result.state, "parts": parts, "model_dir": model_dir, "result": result}
-
+    return {"fitted": fitted, "state": result.state, "parts": parts, "model_dir": model_dir, "result": result,
+            "run_id": run_id}
 
 
 def train_churn_network(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -96,6 +96,51 @@ def train_churn_network(spark: SparkSession, data_dir: str, model_dir: str | Non
     return split_quality(spark, trained["parts"], trained["state"])
 
 
+def loss_curve(spark: SparkSession, result: N.TrainingResult) -> DataFrame:
+    """Losses of each epoch of a training run, and which epoch's weights were kept."""
+    curve = [(h["epoch"], h["train_loss"], h["val_loss"], h["epoch"] == result.best_epoch) for h in result.history]
+    return spark.createDataFrame(curve, "epoch int, train_loss double, val_loss double, is_best boolean")
+
+
+def network_learning_curve(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train and validation loss per epoch of the deployed network's training run."""
+    model_dir = model_dir or _home(spark, data_dir, "models", "learning_curve")
+    return loss_curve(spark, train_deployed_model(spark, data_dir, model_dir)["result"])
+
+
+def model_evaluation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The deployed network beside every baseline on the same held-out customers, in quality and in money.
+
+    Baselines learn from all rows outside the test split.  ``meets_slo`` tells
+    whether a model reaches the service objective: recall 0.70, precision 0.45
+    and ROC AUC 0.78.  Each model's figures are added to the run-metrics table.
+    """
+    model_dir = model_dir or _home(spark, data_dir, "models", "evaluation")
+    trained = train_deployed_model(spark, data_dir, model_dir)
+    rows = spark.read.parquet(f"{model_dir}/work/split_rows")
+    train, test = rows.where("split != 'test'"), rows.where("split = 'test'")
+    scores = {"network": trained["parts"]["test"].select("label", N.score_column(spark, trained["state"]).alias("score")),
+              "majority": test.select("label", F.lit(float(B.Md.majority_label(train))).alias("score")),
+              "logistic": B.logistic_test_scores(train, test), **B.tree_test_scores(train, test)}
+    scored = None
+    for model, df in scores.items():
+        part = df.select(F.lit(model).alias("model"), "label", "score")
+        scored = part if scored is None else scored.unionByName(part)
+    ranks = F.col("model") != "majority"
+    out = B.Md.scored_metrics(materialise(scored, "model_scores"), by=["model"])
+    out = materialise(out.withColumns({m: F.when(ranks, F.col(m)) for m in ("roc_auc", "average_precision")}).select(
+        "model", "tn", "fp", "fn", "tp", *B.METRICS,
+        (spec.COST_FALSE_POSITIVE * F.col("fp") + spec.COST_FALSE_NEGATIVE * F.col("fn")).alias("cost"),
+        (ranks & F.coalesce((F.col("recall") >= 0.70) & (F.col("precision") >= 0.45) & (F.col("roc_auc") >= 0.78), F.lit(False)))
+        .alias("meets_slo")), "model_evaluation")
+    figures = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in [*B.METRICS, "cost"]])
+    records = out.select("model", F.inline(figures)).where("value is not null").select(
+        F.lit(trained["run_id"]).alias("run_id"), F.concat_ws("_", "model", "metric").alias("key"),
+        F.lit(None).cast("int").alias("step"), "value")
+    append_new_records(records, _home(spark, data_dir, "run_metrics"), ["run_id", "key", "step"])
+    return out
+
+
 def load_model(spark: SparkSession, model_dir: str) -> tuple[E.FittedFeatures, N.NetworkState]:
     """Reload fitted features and weights; a missing part fails, naming it."""
     fitted = E.FittedFeatures.load(spark, f"{model_dir}/features")
@@ -132,8 +177,7 @@ def mlp_notebook_training(spark: SparkSession, data_dir: str, out_dir: str | Non
     rows = spark.read.parquet(f"{work}/data/split_rows").withColumn(
         "split", F.when(F.col("split") == "test", "test").otherwise("train"))
     B.compare_on_split(spark, rows).unionByName(mlp).write.mode("overwrite").parquet(f"{work}/comparison")
-    curve = [(h["epoch"], h["train_loss"], h["val_loss"], h["epoch"] == result.best_epoch) for h in result.history]
-    return spark.createDataFrame(curve, "epoch int, train_loss double, val_loss double, is_best boolean")
+    return loss_curve(spark, result)
 
 
 def small_mlp_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

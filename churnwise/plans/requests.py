@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from churnwise import spec
+from churnwise.functions.numbers import json_number, json_whole_number, trim_space
 from churnwise.operators.requests import score_requests
 from churnwise.session import materialise
 from churnwise.sources.requests import parse_request_bodies
@@ -25,3 +28,22 @@ def request_batch_scoring(spark: SparkSession, data_dir: str, threshold: float =
     requests = _requests(spark, data_dir)
     parsed = materialise(parse_request_bodies(requests))
     return score_requests(requests, parsed, threshold)
+
+
+def request_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 19 model inputs of every record sent to the prediction service, typed, valid or not.
+
+    An absent or unreadable value is null and other keys are dropped, so the
+    table can be profiled, compared with the training extract or scored again.
+    """
+    records = parse_request_bodies(_requests(spark, data_dir)).where("fields is not null")
+
+    def column(name: str):
+        text = F.try_element_at("fields", F.lit(name))
+        if name in spec.INTEGER_FIELDS:
+            return json_whole_number(text).alias(name)
+        if name in spec.FLOAT_FIELDS:
+            return F.when(trim_space(text) == "", F.lit(0.0)).otherwise(json_number(text)).alias(name)
+        return text.alias(name)
+
+    return records.select("request_id", "pos", *map(column, spec.FIELDS))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import spec
-from churnwise.functions.numbers import strict_number
+from churnwise.functions.numbers import strict_number, wall_clock
 from churnwise.operators import metrics as M
 from churnwise.operators import retention as R
 from churnwise.operators.clean import drop_exact_repeats, field_errors
@@ -94,7 +94,7 @@ def score_week(snapshots: DataFrame, week, run_time) -> tuple[DataFrame, DataFra
     score = fixed_network_score()
     churn, prediction = threshold_labels(score)
     scored = one.select(spec.KEY, "snapshot_id", score.alias("score"), churn.alias("churn"),
-                        prediction.alias("prediction"), F.lit(run_time).cast("timestamp_ntz").alias("scored_at"),
+                        prediction.alias("prediction"), wall_clock(run_time).alias("scored_at"),
                         "tenure", "MonthlyCharges", strict_number(F.col("TotalCharges")).alias("TotalCharges"),
                         "Contract", "InternetService", "PaymentMethod")
     return scored, quarantine
@@ -144,7 +144,7 @@ def weekly_churn_scoring(spark: SparkSession, data_dir: str, week=None, run_time
 def label_window_join(spark: SparkSession, data_dir: str, horizon=None) -> DataFrame:
     """Label each weekly snapshot by a cancellation within the next 30 days (null while open)."""
     cancellations = read_table(spark, data_dir, "cancellations")
-    h = F.lit(horizon) if horizon is not None else None
+    h = wall_clock(horizon) if horizon is not None else None
     return R.label_by_window(read_table(spark, data_dir, "weekly_snapshots"), cancellations, h)
 
 
@@ -160,7 +160,7 @@ def cancellation_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.cancellation_kpis(read_table(spark, data_dir, "cancellations"))
 
 
-def _newest_batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def newest_batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "inference_log")
     rows = log.where((F.col("source") == "batch") & F.col("run_id").isNotNull() & F.col("score").isNotNull())
     rows = rows.dropDuplicates(["prediction_id"]).select("run_id", spec.KEY, "score", "scored_at", "prediction_id")
@@ -169,7 +169,7 @@ def _newest_batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_risk_list(spark: SparkSession, data_dir: str, fraction: float = 0.10) -> DataFrame:
     """Per weekly run, the riskiest tenth of customers, ranked."""
-    return R.top_fraction(_newest_batch_scores(spark, data_dir), "run_id", fraction)
+    return R.top_fraction(newest_batch_scores(spark, data_dir), "run_id", fraction)
 
 
 def _newest_predictions(log: DataFrame) -> DataFrame:
@@ -225,7 +225,7 @@ def judged_predictions(log: DataFrame, cancellations: DataFrame, horizon_days: i
     hits = R.cancelled_within(newest, F.col(spec.KEY), "scored_at", known, horizon_days).select(
         "run_id", spec.KEY, F.lit(1).alias("__hit"))
     j = newest.join(hits, ["run_id", spec.KEY], "left")
-    closed = F.col("scored_at") + F.expr(f"INTERVAL {horizon_days} DAYS") <= F.lit(horizon)
+    closed = F.col("scored_at") + F.expr(f"INTERVAL {horizon_days} DAYS") <= wall_clock(horizon)
     return j.where(F.col("__hit").isNotNull() | closed).select(
         "run_id", spec.KEY, "scored_at", F.col("churn").alias("pred"),
         F.coalesce(F.col("__hit"), F.lit(0)).alias("label"))
@@ -234,11 +234,14 @@ def judged_predictions(log: DataFrame, cancellations: DataFrame, horizon_days: i
 def monthly_performance_review(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
     """Monthly quality of judged batch predictions, with alert levels and error cost.
 
-    The months are appended to the source's performance history (a month
-    already recorded is not added again).
+    The months are appended to the source's performance history with the time
+    up to which cancellations were known.  A month is recorded again only when
+    later cancellations have changed its counts.
     """
-    review = _monthly_review(spark, data_dir)
-    append_new_records(review, history_path or _out(spark, data_dir, "performance_history"), ["month"])
+    review = materialise(_monthly_review(spark, data_dir), "monthly_review")
+    known = read_table(spark, data_dir, "cancellations").agg(F.max("recorded_at")).first()[0]
+    append_new_records(review.withColumn("judged_until", wall_clock(known)),
+                       history_path or _out(spark, data_dir, "performance_reviews"), ["month", "tp", "fp", "fn", "tn"])
     return review
 
 

@@ -3,7 +3,8 @@
 Request lines are deduplicated by log id within the watermark, grouped
 into one-hour event-time windows, and each micro-batch's updated windows
 are written to ``sink/batch_id=b``; the newest version of each window is
-its current value.  Lines later than the watermark delay behind the
+its current value.  Windows that the watermark has passed are also written,
+once and for good, to the table ``sink_closed``.  Lines later than the watermark delay behind the
 newest event time may be dropped.
 """
 
@@ -42,9 +43,13 @@ def run_ops_stream(spark: SparkSession, source_path: str, checkpoint: str, sink:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    query = (metrics.writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    current = (metrics.writeStream.outputMode("update").foreachBatch(write)
+               .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    # Append mode gives each window once, when the watermark has passed it.
+    closed = (metrics.writeStream.outputMode("append").format("parquet").option("path", f"{sink}_closed")
+              .option("checkpointLocation", f"{checkpoint}_closed").trigger(availableNow=True).start())
+    for query in (current, closed):
+        query.awaitTermination()
 
 
 def read_metrics(spark: SparkSession, sink: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from churnwise.plans import alerts as A
 from churnwise.plans import monitoring as Mon
@@ -42,12 +41,25 @@ def test_incident_routing_due_times(spark, sf001):
     assert len(keys) == len(set(keys))
 
 
-def test_monitoring_record_appends_once(spark, sf001, tmp_path):
+def test_monitoring_record(spark, sf001, tmp_path):
+    """Every monitored metric has a baseline, alerts name owner and due time, and a rerun adds nothing."""
     path = str(tmp_path / "history")
-    first = A.monitoring_record(spark, sf001, history_path=path).count()
+    rows = A.monitoring_record(spark, sf001, history_path=path).collect()
+    assert {r.metric for r in rows} == {
+        "latency_p95_ms", "error_rate", "requests", "positive_rate", "mean_score", "confident_share", "uncertain_share",
+        "score_ks_p_value", "recall", "accuracy", "precision", "f1", "drifting_features",
+        *(f"drift_p_value_{f}" for f in A.DRIFT_FEATURES)}
+    # The first day has no days before it to compare its volume with.
+    assert all(r.baseline is not None for r in rows if r.metric != "requests")
+    assert sum(r.baseline is None for r in rows) <= 1
+    assert {r.baseline for r in rows if r.metric == "recall"} == {0.53}
+    scores = {r.period: r for r in rows if r.metric == "mean_score"}
+    assert {r.baseline for r in scores.values()} == {scores[min(scores)].value}
+    planned = {r.level for r in spark.read.parquet(f"{sf001}/alert_playbook.parquet").where("alert_kind = 'latency_p95'").collect()}
+    latency = [r for r in rows if r.metric == "latency_p95_ms" and r.level in planned]
+    assert latency and all(r.owner and str(r.due_at)[:10] >= r.period for r in latency)
     A.monitoring_record(spark, sf001, history_path=path)
-    assert spark.read.parquet(path).count() == first
-    assert spark.read.parquet(path).where(F.col("level").isNotNull() & F.col("owner").isNull()).count() >= 0
+    assert spark.read.parquet(path).count() == len(rows)
 
 
 @pytest.mark.parametrize("job,sql,key", [
