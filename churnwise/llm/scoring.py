@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.words import Words, hash_words, mix, slices
 from churnwise.session import materialise
 from churnwise.sources.tables import read_table
 
-# Size of the filter that every worker holds, whatever the size of the corpus.
-FILTER_BITS = 1 << 28
+# Most bits of one block of the filter, which a task holds; a larger corpus has more blocks.
+BLOCK_BITS = 1 << 25
 BITS_PER_ENTRY, PROBES = 10, 4
 # Counts are kept as powers of this base.
 BASE = 1.5
@@ -26,8 +27,10 @@ LEAST_PAIR = 2
 PAIR_WEIGHT = 0.3
 # Most frequent words whose exact counts every worker holds; the others' counts are joined.
 HEAD_WORDS = 1 << 18
-# N-grams that a task gathers before it passes them on.
+# Tokens that a task gathers before it passes them on.
 GATHER = 1 << 20
+# What a text is used for.
+SCORED, LEARNT, BOTH = range(3)
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -64,117 +67,150 @@ def _entries(keys: np.ndarray, level: int) -> np.ndarray:
 
 
 def _place(entries: np.ndarray, probe: int, size: int) -> np.ndarray:
-    """Bit number of one of an entry's probes in a segment of ``size`` bits."""
+    """Bit number of one of an entry's probes in a block of ``size`` bits."""
     one, two = entries & np.uint64(0xFFFFFFFF), (entries >> np.uint64(32)) | np.uint64(1)
     return ((one + np.uint64(probe) * two) % np.uint64(size)).astype(np.int64)
 
 
-def _segment(keys: np.ndarray, segments: int) -> np.ndarray:
-    """Segment of each key; grows with the key."""
-    return ((keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
+def _block(keys: np.ndarray, blocks: int) -> np.ndarray:
+    """Block of each key; grows with the key."""
+    return ((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
 
 
 class CountFilter(NamedTuple):
-    """Bloom filter in which an n-gram of level q is a member once for every level above ``floor`` up to q."""
+    """Bloom filter in which an n-gram of level q is a member once for every level from 1 to q."""
 
     bits: np.ndarray
-    segments: int
-    floor: int
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Estimated count of each n-gram, by probing level after level until one is missing."""
-        level, live = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        size = len(self.bits) * 8 // self.segments
-        start = _segment(keys, self.segments) * size
-        for q in range(self.floor + 1, LEVELS + 1):
+    size: int
+
+    @classmethod
+    def of(cls, keys: np.ndarray, levels: np.ndarray) -> CountFilter:
+        """A filter as large as the n-grams' entries need."""
+        size = max(64, int(levels.sum()) * BITS_PER_ENTRY)
+        bits = np.zeros(size, bool)
+        for q in range(1, int(levels.max(initial=0)) + 1):
+            keys, levels = keys[levels >= q], levels[levels >= q]
+            entries = _entries(keys, q)
+            for probe in range(PROBES):
+                bits[_place(entries, probe, size)] = True
+        return cls(np.packbits(bits, bitorder="little"), size)
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Level of each n-gram, found by probing level after level until one is missing."""
+        level, live = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+        for q in range(1, LEVELS + 1):
             entries = _entries(keys[live], q)
             for probe in range(PROBES):
-                place = start[live] + _place(entries, probe, size)
+                place = _place(entries, probe, self.size)
                 found = (self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
                 live, entries = live[found], entries[found]
             if not len(live):
                 break
             level[live] = q
-        return _COUNT_AT[level]
+        return level
 
 
-def _gather(batches: Iterator[pa.RecordBatch], segments: int) -> Iterator[pa.RecordBatch]:
-    """Counted n-grams of the texts, packed in one row for each segment."""
-    held: list[np.ndarray] = []
+def _pack(tokens: np.ndarray) -> tuple[bytes, bytes]:
+    """Distinct tokens, the most frequent first, and the compressed places of all tokens among them."""
+    words, place, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    rank = np.argsort(order).astype("<u4")
+    # Byte by byte of the places, since nearly all high bytes are zero.
+    planes = rank[place].view(np.uint8).reshape(-1, 4).T.tobytes()
+    return words[order].tobytes(), pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpack(words: bytes, places: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(places, 4 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.frombuffer(words, np.uint64)[planes.reshape(4, -1).T.copy().view("<u4").ravel()]
 
-    def flush() -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        held.clear()
-        cuts = np.searchsorted(_segment(keys, segments), np.arange(segments + 1))
-        part = [(s, keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes())
-                for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-        return pa.record_batch([pa.array([p[0] for p in part], pa.int32()), pa.array([p[1] for p in part], pa.binary()),
-                                pa.array([p[2] for p in part], pa.binary())], names=["segment", "keys", "counts"])
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of texts of the same use with about GATHER tokens, each packed in one row."""
+    held: dict[int, list[tuple[pa.Array, Words]]] = {}
+
+    def flush(use: int) -> pa.RecordBatch:
+        ids, words = zip(*held.pop(use))
+        tokens, sizes = np.concatenate([w.hashes for w in words]), np.concatenate([w.counts() for w in words])
+        ids = pa.concat_arrays(ids)
+        row = [pa.array([use], pa.int32()), pa.array([len(tokens)], pa.int64()),
+               pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+               pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(np.cumsum(sizes), pa.int32())),
+               *(pa.array([part], pa.binary()) for part in _pack(tokens))]
+        return pa.record_batch(row, names=["use", "n", "ids", "ends", "words", "places"])
 
     for part in slices(batches, "text"):
-        tokens = tokens_of(part.column(0)).hashes
-        held += [words_of(tokens), pairs_of(tokens)]
-        if sum(map(len, held)) >= GATHER:
-            yield flush()
-    if held:
-        yield flush()
-
-
-def _count_segment(table: pa.Table) -> pa.Table:
-    """Levels of one segment's n-grams and how many have each."""
-    keys = np.concatenate([np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()])
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()]).astype(np.int64)
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    keys, counts = keys[first], np.add.reduceat(counts, first)
-    kept = (counts >= LEAST_PAIR) | (keys & np.uint64(1) == 0)
-    level = level_of(counts[kept])
-    return pa.table({"segment": table["segment"][:1], "keys": pa.array([keys[kept].tobytes()], pa.binary()),
-                     "levels": pa.array([level.astype(np.uint8).tobytes()], pa.binary()),
-                     "at_level": pa.array([np.bincount(level, minlength=LEVELS + 1)], pa.list_(pa.int64()))})
-
-
-def build_filter(texts: DataFrame, bits: int = FILTER_BITS) -> CountFilter:
-    """Count the words and word pairs of all rows of ``texts`` (text) into a filter of at most ``bits`` bits.
-
-    N-grams are counted whole, in segments by hash range.  When more entries
-    than the filter can hold are due, the lowest levels of all n-grams are
-    left out; the counts of the others stay as precise.
-    """
-    spark = texts.sparkSession
-    segments = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = texts.mapInArrow(lambda b: _gather(b, segments), "segment int, keys binary, counts binary")
-    counted = materialise(packed.groupBy("segment").applyInArrow(
-        _count_segment, "segment int, keys binary, levels binary, at_level array<long>"), "ngrams")
-    rows = counted.select(F.posexplode("at_level").alias("level", "n")).groupBy("level").agg(F.sum("n").alias("n")).collect()
-    at_level = np.zeros(LEVELS + 1, np.int64)
-    for row in rows:
-        at_level[row.level] = row.n
-    # entries[f]: members of the filter when levels up to f are left out.
-    reach = np.cumsum(at_level[::-1])[::-1]
-    entries = np.r_[np.cumsum(reach[1:][::-1])[::-1], 0]
-    floor = int(np.argmax(entries * BITS_PER_ENTRY <= bits))
-    size = max(8, min(bits, int(entries[floor]) * BITS_PER_ENTRY) // segments // 8 * 8)
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = part.column(2).to_numpy()
+        for use in np.unique(uses).tolist():
+            rows = part.filter(pa.array(uses == use))
+            held.setdefault(use, []).append((rows.column(0), tokens_of(rows.column(1))))
+            if sum(len(words.hashes) for _, words in held[use]) >= GATHER:
+                yield flush(use)
+    for use in list(held):
+        yield flush(use)
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Steps between ascending keys, byte by byte: their high bytes are zero and compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _ngrams(tokens: np.ndarray) -> np.ndarray:
+    """Keys of all single tokens, then of all pairs."""
+    return np.r_[words_of(tokens), pairs_of(tokens)]
+
+
+def _split(blocks: int):
+    """The distinct n-grams of each run of texts, in one row for each block of the filter."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for segment, keys, levels in zip(*(batch.column(c).to_pylist() for c in range(3))):
-                keys, levels = np.frombuffer(keys, np.uint64), np.frombuffer(levels, np.uint8)
-                part = np.zeros(size, bool)
-                for q in range(floor + 1, int(levels.max(initial=0)) + 1):
-                    keys, levels = keys[levels >= q], levels[levels >= q]
-                    entries = _entries(keys, q)
-                    for probe in range(PROBES):
-                        part[_place(entries, probe, size)] = True
-                yield pa.record_batch([pa.array([segment], pa.int32()), pa.array(
-                    [np.packbits(part, bitorder="little").tobytes()], pa.binary())], names=["segment", "bits"])
-
-    out = np.zeros((segments, size // 8), np.uint8)
-    filled = counted.select("segment", "keys", "levels").mapInArrow(fill, "segment int, bits binary")
-    for row in filled.toLocalIterator():
-        out[row.segment] = np.frombuffer(row.bits, np.uint8)
-    return CountFilter(out.ravel(), segments, floor)
+            for i in range(batch.num_rows):
+                run, use, n, words, places = (batch.column(c)[i].as_py() for c in range(5))
+                keys, counts = np.unique(_ngrams(_unpack(words, places, n)), return_counts=True)
+                counts = counts.astype(np.uint32) if use != SCORED else np.zeros(len(keys), np.uint32)
+                cuts = np.searchsorted(_block(keys, blocks), np.arange(blocks + 1))
+                part = [(b, _pack_keys(keys[lo:hi]), counts[lo:hi].tobytes())
+                        for b, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])) if hi > lo]
+                yield pa.record_batch([
+                    pa.array([run] * len(part), pa.int64()), pa.array([use] * len(part), pa.int32()),
+                    *(pa.array(column, kind) for column, kind in zip(zip(*part), (pa.int32(), pa.binary(), pa.binary())))],
+                    names=["run", "use", "block", "keys", "counts"])
+    return split
+
+
+def _look_up(table: pa.Table) -> pa.Table:
+    """Count one block's n-grams into its filter and look up those of each scored run there."""
+    packed = table["keys"].to_pylist()
+    keys, place = np.unique(np.concatenate([_unpack_keys(k) for k in packed]), return_inverse=True)
+    counts = np.bincount(place, np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32), len(keys))
+    kept = (counts >= LEAST_PAIR) | (counts > 0) & (keys & np.uint64(1) == 0)
+    level = CountFilter.of(keys[kept], level_of(counts[kept])).levels(keys)[place]
+    ends = np.cumsum([len(k) // 8 for k in packed])
+    scored = np.flatnonzero(table["use"].to_numpy() != LEARNT)
+    levels = [level[ends[i] - len(packed[i]) // 8:ends[i]].tobytes() for i in scored]
+    return pa.table({"run": table["run"].take(scored), "block": table["block"].take(scored),
+                     "levels": pa.array(levels, pa.binary())})
+
+
+def ngram_levels(runs: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
+    """Levels of the distinct n-grams of every scored run, in order of their keys, as a list of blocks.
+
+    The filter has an entry for every level of every n-gram.  It is cut by
+    hash range into blocks of at most ``bits`` bits, and each block is built
+    and asked in one task, so neither a worker nor the driver ever holds the
+    whole filter.
+    """
+    tokens = runs.agg(F.sum("n")).first()[0] or 0
+    # An n-gram has no more entries than occurrences.
+    blocks = max(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(2 * tokens * BITS_PER_ENTRY / bits))
+    ngrams = runs.select("run", "use", "n", "words", "places").mapInArrow(
+        _split(blocks), "run long, use int, block int, keys binary, counts binary")
+    found = ngrams.groupBy("block").applyInArrow(_look_up, "run long, block int, levels binary")
+    return found.groupBy("run").agg(F.array_sort(F.collect_list(F.struct("block", "levels"))).levels.alias("levels"))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -199,20 +235,29 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                bits: int = FILTER_BITS, head_words: int = HEAD_WORDS) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame | Column, id_col: str = "doc_id", text_col: str = "text",
+                bits: int = BLOCK_BITS, head_words: int = HEAD_WORDS) -> DataFrame:
     """Log10 probabilities of every row's whole text under models learnt from the rows of ``training``.
 
+    ``training`` is a table, or a condition that chooses rows of ``docs``.
+
     Tokens are the words between ASCII white space, A-Z lower-cased, then one
     end token; a null or empty text has just that.  Returns the id,
     ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (single words with exact counts, 0.1 added to each) and
     ``score``: pairs of words smoothed with single words, both with counts
-    from a Bloom filter of bounded size.  With no training rows every word is
+    from a Bloom filter that grows with the training texts.  With no training rows every word is
     unknown.  Rows repeated or without an id are scored each.
     """
     spark = docs.sparkSession
-    training = training.select(F.col(text_col).cast("string").alias("text"))
+    ids, text = docs.schema[id_col].dataType.simpleString(), F.col(text_col).cast("string").alias("text")
+    if isinstance(training, Column):
+        texts = docs.select(F.col(id_col).alias("id"), text, F.when(training, BOTH).otherwise(SCORED).alias("use"))
+        training = docs.where(training).select(text)
+    else:
+        training = training.select(text)
+        texts = docs.select(F.col(id_col).alias("id"), text, F.lit(SCORED).alias("use")).unionByName(
+            training.select(F.lit(None).cast(ids).alias("id"), "text", F.lit(LEARNT).alias("use")))
     words = materialise(count_words(training), "word_counts")
     spread = words.groupBy("c").agg(F.count("*").alias("n")).orderBy(F.desc("c")).collect()
     total, distinct = sum(r.c * r.n for r in spread), sum(r.n for r in spread)
@@ -226,34 +271,42 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     head_hash, head_count = head["word"].to_numpy().view(np.uint64), head["c"].to_numpy()
     order = np.argsort(head_hash)
     scale = float(np.log10(total + 0.1 * (distinct + 1)))
-    shared = spark.sparkContext.broadcast((head_hash[order], head_count[order], build_filter(training, bits)))
+    shared = spark.sparkContext.broadcast((head_hash[order], head_count[order]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, exact, ngrams = shared.value
-        for part in slices(batches, "text"):
-            tokens, ends = tokens_of(part.column(1))
-            starts = np.r_[0, ends[:-1]]
-            unique, word = np.unique(tokens, return_inverse=True)
-            at = np.minimum(np.searchsorted(known, unique), max(len(known) - 1, 0))
-            found = known[at] == unique if len(known) else np.zeros(len(unique), bool)
-            base = np.where(found, np.log10((exact[at] if len(known) else 0) + 0.1), 0.0)
-            single = ngrams.counts(words_of(unique))
-            first = single[word]
-            alone = (first + 0.1) / 10**scale
-            before = np.r_[first[-1:] if len(first) else first, first[:-1]]
-            pair = np.minimum(ngrams.counts(pairs_of(tokens)), before)
-            model = np.log10(PAIR_WEIGHT * pair / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * alone)
-            rare = ~found[word]
-            rare_ends = np.cumsum(rare)[ends - 1]
-            yield pa.record_batch([
-                part.column(0), pa.array(ends - starts, pa.int64()),
-                pa.array(np.add.reduceat((~rare).astype(np.int64), starts)),
-                pa.array(np.add.reduceat(base[word], starts)), pa.array(np.add.reduceat(model, starts)),
-                pa.ListArray.from_arrays(pa.array(np.r_[0, rare_ends], pa.int32()), pa.array(tokens[rare].view(np.int64)))],
-                names=["id", "n_tokens", "n_head", "head_sum", "score", "rare"])
-
-    ids = docs.schema[id_col].dataType.simpleString()
-    scored = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text")).mapInArrow(
+        known, exact = shared.value
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield score_run(known, exact, batch.column(0)[i].values, *(batch.column(c)[i].as_py() for c in range(1, 6)))
+
+    def score_run(known: np.ndarray, exact: np.ndarray, ids: pa.Array, ends: list[int], n: int, packed: bytes,
+                  places: bytes, levels: list[bytes]) -> pa.RecordBatch:
+        tokens, ends = _unpack(packed, places, n), np.array(ends)
+        starts = np.r_[0, ends[:-1]]
+        unique, word = np.unique(tokens, return_inverse=True)
+        at = np.minimum(np.searchsorted(known, unique), max(len(known) - 1, 0))
+        found = known[at] == unique if len(known) else np.zeros(len(unique), bool)
+        base = np.where(found, np.log10((exact[at] if len(known) else 0) + 0.1), 0.0)
+        place = np.unique(_ngrams(tokens), return_inverse=True)[1]
+        count = _COUNT_AT[np.frombuffer(b"".join(levels), np.uint8)][place]
+        first = count[:n]
+        alone = (first + 0.1) / 10**scale
+        before = np.r_[first[-1:], first[:-1]]
+        pair = np.minimum(count[n:], before)
+        model = np.log10(PAIR_WEIGHT * pair / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * alone)
+        rare = ~found[word]
+        rare_ends = np.cumsum(rare)[ends - 1]
+        return pa.record_batch([
+            ids, pa.array(ends - starts, pa.int64()),
+            pa.array(np.add.reduceat((~rare).astype(np.int64), starts)),
+            pa.array(np.add.reduceat(base[word], starts)), pa.array(np.add.reduceat(model, starts)),
+            pa.ListArray.from_arrays(pa.array(np.r_[0, rare_ends], pa.int32()), pa.array(tokens[rare].view(np.int64)))],
+            names=["id", "n_tokens", "n_head", "head_sum", "score", "rare"])
+
+    runs = materialise(texts.mapInArrow(
+        _gather, f"use int, n long, ids array<{ids}>, ends array<int>, words binary, places binary").withColumn(
+        "run", F.monotonically_increasing_id()), "token_runs")
+    scored = runs.join(ngram_levels(runs, bits), "run").select("ids", "ends", "n", "words", "places", "levels").mapInArrow(
         score, f"id {ids}, n_tokens long, n_head long, head_sum double, score double, rare array<long>")
     scored = materialise(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row").agg(
@@ -268,5 +321,5 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with models learnt from nine tenths of them."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    return score_texts(docs, docs.where(~held_out)).select(
+    return score_texts(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -162,6 +163,31 @@ def test_language_model(spark):
     assert scoring.score_texts(docs, docs.limit(0)).where("n_known = 0").count() == len(rows) + 2
 
 
+@pytest.mark.parametrize("copies", [2])
+def test_language_model_knows_every_ngram_of_any_corpus(spark, copies):
+    rng = random.Random(10)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(40)) for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts * copies)), DOCS)
+    single, pairs = Counter(), Counter()
+    for text in texts * copies:
+        tokens = [None, *text.split(), None]
+        single.update(tokens[1:])
+        pairs.update(zip(tokens, tokens[1:]))
+    total = sum(single.values()) + 0.1 * (len(single) + 1)
+
+    def count(c):
+        return scoring._COUNT_AT[scoring.level_of(np.array([c]))[0]]
+
+    # Far fewer bits a block than the n-grams need.
+    got = {r.doc_id: r.score for r in scoring.score_texts(docs, docs, bits=1 << 10).collect()}
+    for i, text in enumerate(texts):
+        tokens = [None, *text.split(), None]
+        want = sum(np.log10(0.3 * min(count(pairs[a, b]), count(single[a])) / count(single[a])
+                            + 0.7 * (count(single[b]) + 0.1) / total) for a, b in zip(tokens, tokens[1:]))
+        # The filter takes about one n-gram in a hundred for a more frequent one.
+        assert got[i] == pytest.approx(want, abs=1.5)
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((5, 16))
