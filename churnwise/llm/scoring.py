@@ -21,8 +21,6 @@ BITS_PER_ENTRY, PROBES = 10, 4
 # Counts are kept as powers of this base.
 BASE = 1.5
 LEVELS = 64
-# Word pairs seen once say little about other texts and stay out of the filter.
-LEAST_PAIR = 2
 # Share of the pair estimate in a word's probability; the rest is the single-word estimate.
 PAIR_WEIGHT = 0.3
 # Most frequent words whose exact counts every worker holds; the others' counts are joined.
@@ -187,7 +185,7 @@ def _look_up(table: pa.Table) -> pa.Table:
     packed = table["keys"].to_pylist()
     keys, place = np.unique(np.concatenate([_unpack_keys(k) for k in packed]), return_inverse=True)
     counts = np.bincount(place, np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32), len(keys))
-    kept = (counts >= LEAST_PAIR) | (counts > 0) & (keys & np.uint64(1) == 0)
+    kept = counts > 0
     level = CountFilter.of(keys[kept], level_of(counts[kept])).levels(keys)[place]
     ends = np.cumsum([len(k) // 8 for k in packed])
     scored = np.flatnonzero(table["use"].to_numpy() != LEARNT)

@@ -163,7 +163,7 @@ def test_language_model(spark):
     assert scoring.score_texts(docs, docs.limit(0)).where("n_known = 0").count() == len(rows) + 2
 
 
-@pytest.mark.parametrize("copies", [2])
+@pytest.mark.parametrize("copies", [1, 2])
 def test_language_model_knows_every_ngram_of_any_corpus(spark, copies):
     rng = random.Random(10)
     texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(40)) for _ in range(50)]
