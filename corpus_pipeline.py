@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.bpe import RANK_FILE, BytePairColumns
 from churnwise.llm.decontamination import benchmark_matches
-from churnwise.llm.language import UNKNOWN, predicted_language, sample_languages
+from churnwise.llm.language import predicted_language, sample_languages
 from churnwise.llm.near_copies import near_copy_groups
 from churnwise.llm.secrets import learn_formats, masked, secret_spans
 from churnwise.session import run_dir
@@ -17,24 +17,31 @@ from churnwise.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without an id or without a word of any language; label the unlabelled ones that stay."""
-    found = docs.where("doc_id is not null").withColumn(
-        "_found", predicted_language(spark, sample_languages(docs), "text")).where(F.col("_found.lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns)
+    """Drop documents without a letter and label the unlabelled ones that stay, as 'und' if no language can be learnt.
 
+    Every row gets a key, ``row_id``, by which the later stages tell rows
+    apart: ids may be missing or repeated.
+    """
+    # Rows without an id are sampled by their text.
+    languages = sample_languages(docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))))
+    found = docs.withColumn("row_id", F.monotonically_increasing_id()).where(F.col("text").rlike(r"\p{L}")).withColumn(
+        "_found", predicted_language(spark, languages, "text"))
+    return found.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns, "row_id")
 
-def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies.
 
-    Rows that share an id are one document and stay or go together.
-    """
-    return docs.join(near_copy_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one row, that with the smallest id, of each group of near copies; rows may share an id or have none."""
+    groups = near_copy_groups(docs, id_col="row_id").select(F.col("doc_id").alias("row_id"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    first = groups.join(docs.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select("first.row_id"), "row_id", "left_semi").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or a shorter item whole."""
-    hit = benchmark_matches(docs, read_table(spark, data_dir, "benchmark")).where("items is not null")
-    return docs.join(hit.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.select(F.col("row_id").alias("doc_id"), "text")
+    hit = benchmark_matches(rows, read_table(spark, data_dir, "benchmark")).where("items is not null")
+    return docs.join(hit.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from churnwise.llm import (
     bpe, components, decontamination, fixity, language, near_copies, scoring, secrets, token_files, urls, vectors,
 )
@@ -188,6 +189,21 @@ def test_language_model_knows_every_ngram_of_any_corpus(spark, copies):
         assert got[i] == pytest.approx(want, abs=1.5)
 
 
+def test_pipeline_keeps_documents_without_id_or_language(spark, tmp_path):
+    rng = random.Random(11)
+    texts = [sentence(rng, 60) for _ in range(6)]
+    leak = " ".join(f"item{i}" for i in range(12))
+    rows = [(i if i % 2 else None, text, None, "web", len(text)) for i, text in enumerate([*texts, leak, "12 34", ""])]
+    rows.append((None, None, None, "web", None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+    assert sorted((r.text, r.doc_id, r.lang) for r in docs.collect()) == sorted(
+        (text, i if i % 2 else None, "und") for i, text in enumerate(texts))
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((5, 16))
