@@ -204,6 +204,13 @@ def test_pipeline_keeps_documents_without_id_or_language(spark, tmp_path):
         (text, i if i % 2 else None, "und") for i, text in enumerate(texts))
 
 
+def test_pipeline_keeps_one_of_repeated_rows(spark):
+    text, other = sentence(random.Random(12), 80), sentence(random.Random(13), 80)
+    rows = [(0, None, text), (1, 7, text), (2, 5, text), (3, 5, text), (4, 5, text + " end"), (5, 5, other)]
+    docs = spark.createDataFrame(rows, "row_id long, doc_id long, text string")
+    assert {r.row_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {2, 5}
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((5, 16))
