@@ -62,8 +62,8 @@ def ks_report(counts: DataFrame, features: list[str], base_period) -> DataFrame:
 
     For every distinct value v of a period, with CB / CC the baseline and
     current cumulative counts, D is the largest of |CB(v)/n - CC(v)/m| and
-    |CB(v-)/n - CC(v-)/m|; both cumulative counts come from bucketed running
-    totals, so no group is sorted in one task and the baseline is never
+    |CB(v-)/n - CC(v-)/m|; both cumulative counts come from range-partitioned
+    running totals, so no group is sorted in one task and the baseline is never
     replicated per period.  A side without values gives null d and p-value.
     """
     vals = counts.where(F.col("value").isNotNull()).select("period", "feature", "value", F.col("n").alias("cc"))
@@ -71,7 +71,7 @@ def ks_report(counts: DataFrame, features: list[str], base_period) -> DataFrame:
     universe = vals.select("feature", "value").distinct().join(base, ["feature", "value"], "left").fillna(0, ["bc"])
     cb = running_totals(universe, ["feature"], "value", ["bc"])
     cur = vals.where(F.col("period") != F.lit(base_period)).join(cb, ["feature", "value"], "inner")
-    cur = running_totals(materialise(cur, "drift_totals"), ["period", "feature"], "value", ["cc"])
+    cur = running_totals(cur, ["period", "feature"], "value", ["cc"])
     sizes = vals.groupBy("period", "feature").agg(F.sum("cc").alias("n"))
     base_n = sizes.where(F.col("period") == F.lit(base_period)).select("feature", F.col("n").alias("n_base"))
     cur = cur.join(sizes.withColumnRenamed("n", "n_current"), ["period", "feature"]).join(base_n, "feature")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.numbers import trim_space, wall_clock
 from churnwise.operators.ranking import row_numbers
+from churnwise.session import materialise
 
 
 def newest_per(df: DataFrame, keys: list[str], when: str = "scored_at", tiebreak: str = "prediction_id") -> DataFrame:
@@ -102,13 +103,20 @@ def cancellation_kpis(cancellations: DataFrame) -> DataFrame:
 
 
 def top_fraction(scored: DataFrame, by: str, fraction: float, key: str = "customerID", score: str = "score") -> DataFrame:
-    """The ceil(fraction n) highest scores per group, ranked 1.. with ties by key ascending."""
-    ranked = row_numbers(scored.withColumn("__neg", -F.col(score)), [by], "__neg", key, name="rank")
-    sizes = scored.groupBy(by).agg(F.count(F.lit(1)).alias("__n"))
+    """The ceil(fraction n) highest scores per group, ranked 1.. with ties by key ascending.
+
+    An approximate quantile, moved by its own error, drops most of the rows
+    that can't be among them before the rest is ranked exactly.
+    """
+    scored, accuracy = materialise(scored, "scores"), 1000
+    cuts = scored.groupBy(by).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.percentile_approx(score, max(0.0, 1 - fraction - 2 / accuracy), accuracy).alias("__cut"))
+    high = scored.join(cuts, by).where(F.col(score) >= F.col("__cut")).withColumn("__neg", -F.col(score))
     # Decimal arithmetic: ceil(0.1 * 70) must be 7, not 8.
     quota = F.ceil(F.col("__n").cast("decimal(20,0)") * F.lit(Decimal(str(fraction))))
-    kept = ranked.join(sizes, by).where(F.col("rank") <= quota)
-    return kept.select(by, F.col("rank").cast("int").alias("rank"), key, score)
+    return row_numbers(high, [by], ["__neg", key], name="rank").where(F.col("rank") <= quota).select(
+        by, F.col("rank").cast("int").alias("rank"), key, score)
 
 
 def merge_risk_flags(flags: DataFrame, newest: DataFrame, author: str = "churn-batch") -> DataFrame:

@@ -61,7 +61,7 @@ def label_counts(df: DataFrame, label: str = "label") -> dict[int, int]:
 def ranked_within_label(df: DataFrame, key: str, label: str = "label", seed: int | str = DEFAULT_SEED) -> DataFrame:
     """Add ``__rank``: 1-based position inside the label by seeded hash of the key, ties by key."""
     hashed = df.withColumn("__h", seeded_hash(F.col(key), seed))
-    return row_numbers(hashed, [label], "__h", key, name="__rank").drop("__h")
+    return row_numbers(hashed, [label], ["__h", key], name="__rank").drop("__h")
 
 
 def stratified_split(df: DataFrame, key: str, fractions: list[float], names: list[str],
@@ -104,6 +104,6 @@ def minibatches(df: DataFrame, key: str, epochs: int = 2, batch_size: int = 64,
     rows = df.select(key).withColumn("shard", F.pmod(seeded_hash(F.col(key), f"{seed}:shard"), F.lit(shards)).cast("int"))
     per_epoch = rows.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     per_epoch = per_epoch.withColumn("__h", seeded_hash(F.col(key), F.concat(F.lit(f"{seed}:"), F.col("epoch").cast("string"))))
-    ranked = row_numbers(per_epoch, ["epoch", "shard"], "__h", key, name="__rn")
+    ranked = row_numbers(per_epoch, ["epoch", "shard"], ["__h", key], name="__rn")
     return ranked.select(key, F.col("epoch").cast("int").alias("epoch"), "shard",
                          F.floor((F.col("__rn") - 1) / batch_size).cast("int").alias("batch"))

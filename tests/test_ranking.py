@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators.clean import clean_labelled
-from churnwise.operators.ranking import exact_quantiles, running_totals
+from churnwise.operators.ranking import exact_quantiles, row_numbers, running_totals
 
 
 def test_quantiles_of_a_hot_value(spark):
@@ -45,3 +45,14 @@ def test_labelled_extract_is_cleaned_in_one_pass(spark, sf001):
         of(endless).withColumn("TotalCharges", F.lit("inf"))).unionByName(
         of(dear).withColumn("MonthlyCharges", F.lit(float("inf"))))
     assert sorted(r.customerID for r in clean_labelled(dirty).collect()) == sorted([keep, repeated])
+
+
+def test_row_numbers_split_equal_values_over_tasks(spark):
+    """One value holds most rows of a group, and a null group counts as one."""
+    rows = spark.range(0, 4000).select(
+        F.when(F.col("id") % 4 > 0, F.lit("a")).alias("g"), F.when(F.col("id") < 3900, 0).otherwise(1).alias("v"), "id")
+    got = row_numbers(rows, ["g"], ["v", "id"]).collect()
+    want = {}
+    for g, kept in (("a", lambda i: i % 4 > 0), (None, lambda i: i % 4 == 0)):
+        want.update({i: n for n, i in enumerate(filter(kept, range(4000)), 1)})
+    assert {r.id: r.row_number for r in got} == want
