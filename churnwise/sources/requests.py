@@ -34,17 +34,18 @@ def _render(value) -> str | None:
         return value
     if isinstance(value, bool):
         return "true" if value else "false"
-    return json.dumps(_plain(value), separators=(",", ":"), ensure_ascii=False)
+    return _compact(value)
 
 
-def _plain(value):
+def _compact(value) -> str:
+    """Compact JSON with every number as the source spells it: parsing it again could fail or change it."""
     if isinstance(value, _Number):
-        return json.loads(str.__str__(value))
+        return str.__str__(value)
     if isinstance(value, list):
-        return [_plain(v) for v in value]
+        return "[" + ",".join(map(_compact, value)) + "]"
     if isinstance(value, dict):
-        return {k: _plain(v) for k, v in value.items()}
-    return value
+        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.items()) + "}"
+    return json.dumps(value, ensure_ascii=False)
 
 
 def decode_body(body: str | None) -> tuple[str | None, str | None]:
