@@ -38,9 +38,10 @@ def _render(value) -> str | None:
 
 
 def _compact(value) -> str:
-    """Compact JSON with every number as the source spells it: parsing it again could fail or change it."""
+    """Compact JSON; a whole number of any length keeps its digits, as parsing it could fail."""
     if isinstance(value, _Number):
-        return str.__str__(value)
+        digits = str.__str__(value)
+        return digits if digits.lstrip("-").isdigit() else json.dumps(float(digits))
     if isinstance(value, list):
         return "[" + ",".join(map(_compact, value)) + "]"
     if isinstance(value, dict):
