@@ -191,8 +191,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
     found = parts[0]
     for part in parts[1:]:  # the first block keeps the documents without a match
         found = found.unionByName(part.where("items is not null"))
-    gather = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c))))
-    none_if_empty = lambda c: F.when(F.size(c) > 0, c)
+    gather = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c))))
+    none_if_empty = lambda c: F.when(F.size(c) > 0, c)
     return found.groupBy("doc_id", "n_words").agg(
         none_if_empty(gather("items")).alias("items"), none_if_empty(gather("spans")).alias("spans"))
 

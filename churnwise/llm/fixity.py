@@ -28,7 +28,7 @@ def hash_tree(records: DataFrame) -> tuple[DataFrame, int]:
     level hashes neighbouring nodes, up to one root for each file.  The tree
     is written to the shared folder, by level.
     """
-    node = lambda level, place, digest: F.struct(
+    node = lambda level, place, digest: F.struct(
         F.lit(level).alias("level"), place.cast("long").alias("node"), digest.alias("digest"))
     tree = materialise(records.select("file", node(0, F.col("offset"), F.sha2(F.col("record").cast("binary"), 256)).alias(
         "n")).select("file", "n.*"), "fixity")
@@ -57,7 +57,7 @@ def damaged_records(first: DataFrame, second: DataFrame) -> DataFrame:
     one more record at the same offset, so a repeat in one replica alone is a
     change.  Two empty replicas have no damage.
     """
-    placed = lambda r: r.where("file is not null and offset is not null").select("file", "offset", F.coalesce(
+    placed = lambda r: r.where("file is not null and offset is not null").select("file", "offset", F.coalesce(
         F.col("record").cast("binary"), F.lit(b"")).alias("record"))
     (one, levels), (two, others) = hash_tree(placed(first)), hash_tree(placed(second))
     suspects = None

@@ -154,7 +154,7 @@ def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     leads to the root.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
-    record = lambda n_chars: record_digest(*map(F.col, ["doc_id", "source", "lang"]), n_chars, F.col("text"))
+    record = lambda n_chars: record_digest(*map(F.col, ["doc_id", "source", "lang"]), n_chars, F.col("text"))
     altered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
     leaf = record(F.col("n_chars"))
     leaves = docs.select("doc_id", "lang", leaf.alias("leaf"),

@@ -207,9 +207,9 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = docs.select("doc_id", secret_spans(spark, learn_formats(docs), "text").alias("secrets"))
     names = F.array(*map(F.lit, KINDS))
-    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", names[s.kind], s.start, s.stop)), ",")
-    count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long")
     return found.select(
         "doc_id", *[count(i).alias(f"n_{KINDS[i]}") for i in range(3)],
         F.sha2(listed(F.filter("secrets", lambda s: s.kind < 3)), 256).alias("base_sha256"),

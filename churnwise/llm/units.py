@@ -27,7 +27,7 @@ def unit_starts(data: bytes, bounds: np.ndarray) -> np.ndarray:
     """Where the separately encodable units of the texts begin."""
     if not data:
         return np.zeros(0, np.int64)
-    flags = lambda table: np.frombuffer(data.translate(table), np.bool_)
+    flags = lambda table: np.frombuffer(data.translate(table), np.bool_)
     start = np.zeros(len(data) + 1, bool)
     start[:-2] = (np.frombuffer(data, np.uint8)[:-1] == 32) & ~flags(_SPACE)[1:]
     start[1:-1] |= flags(_ALNUM)[:-1] & flags(_SIGN)[1:]

@@ -79,7 +79,7 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> Da
         moved = score.withColumnRenamed("host", "source").join(flow, ["kind", "source"]).select(
             "kind", F.col("target").alias("host"), (F.col("score") * F.col("share")).alias("score"))
         score = materialise(start.unionByName(moved).groupBy("kind", "host").agg(F.sum("score").alias("score")), "trust")
-    of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
+    of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
     return score.groupBy("host").agg(of("trust"), of("distrust"))
 
 
@@ -94,7 +94,7 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) ->
     """
     rows = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")
     rows = rows.withColumn("fit", rule_for(F.col("host"), F.col("path"), rules))
-    share = lambda verdict: F.avg(F.when(F.col("fit.verdict") == verdict, 1.0).otherwise(0.0))
+    share = lambda verdict: F.avg(F.when(F.col("fit.verdict") == verdict, 1.0).otherwise(0.0))
     seeds = rows.where("host <> ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
     scores = spread_trust(materialise(host_edges(rows), "trust"), seeds)
     blocked = scores.where(F.col("distrust") - F.col("trust") > THRESHOLD * (1 - DAMPING)).select(

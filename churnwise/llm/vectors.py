@@ -115,7 +115,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     split into tiles, so a task holds a bounded number of vectors.
     """
     vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>"), F.col("label").cast("long"))
-    number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.col("label").isNotNull() & F.forall("embedding", number) & F.exists("embedding", lambda x: x != 0)
     same = ["label", "hash1", "hash2"]
     rows = vectors.withColumns({

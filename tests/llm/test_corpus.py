@@ -128,7 +128,7 @@ def test_language_held_out(spark):
 
 def test_secrets(spark):
     rng = random.Random(8)
-    make = lambda chars, n: "".join(rng.choices(chars, k=n))
+    make = lambda chars, n: "".join(rng.choices(chars, k=n))
     # Credentials made up for the test.
     keys = ["AKIA" + make("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 16) for _ in range(60)]
     hexes = [make("0123456789abcdef", 40) for _ in range(60)]
