@@ -58,9 +58,8 @@ class MergeList:
         for character, byte in bytes_of.items():
             self.byte_ids[byte] = vocabulary[character]
         self.tokens = {i: bytes(map(bytes_of.__getitem__, token)) for token, i in vocabulary.items()}
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
-        for rank, (left, right) in enumerate(merges):
-            self.merges[vocabulary[left], vocabulary[right]] = rank, vocabulary[left + right]
+        self.ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
+        self.joined = [vocabulary[left + right] for left, right in merges]
         self.lookahead = self._sufficient_lookahead()
 
     def _sufficient_lookahead(self) -> int:
@@ -74,7 +73,7 @@ class MergeList:
         reach: dict[int, int] = {}  # by left token: the farthest that a merge of it so far depends on
         ending: dict[int, int] = {}  # the token that ends a merged one
         made = set(self.byte_ids)
-        for (left, right), (_, joined) in self.merges.items():
+        for (left, right), joined in zip(self.ranks, self.joined):
             if left not in made or right not in made:
                 raise ValueError("a merge uses a token that no earlier merge makes")
             farthest, end = 0, right
@@ -92,37 +91,37 @@ class MergeList:
         return self._merge_short(ids) if len(ids) <= SHORT_WORD else self._merge_long(ids)
 
     def _merge_short(self, ids: list[int]) -> list[int]:
-        find, none = self.merges.get, (len(self.merges), 0)
-        pairs = [find(pair, none) for pair in zip(ids, ids[1:])]
-        while pairs and (best := min(pairs)) is not none:
-            i = pairs.index(best)
-            ids[i:i + 2] = best[1:]
-            del pairs[i]
+        find, none = self.ranks.get, len(self.joined)
+        ranks = [find(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < none:
+            i = ranks.index(best)
+            ids[i] = joined = self.joined[best]
+            del ids[i + 1], ranks[i]
             if i:
-                pairs[i - 1] = find((ids[i - 1], best[1]), none)
-            if i < len(pairs):
-                pairs[i] = find((best[1], ids[i + 1]), none)
+                ranks[i - 1] = find((ids[i - 1], joined), none)
+            if i < len(ranks):
+                ranks[i] = find((joined, ids[i + 1]), none)
         return ids
 
     def _merge_long(self, ids: list[int]) -> list[int]:
-        n, merges = len(ids), self.merges
+        n, find = len(ids), self.ranks.get
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(*found, i, ids[i], ids[i + 1]) for i in range(n - 1) if (found := merges.get((ids[i], ids[i + 1])))]
-        heap = [(rank, i, joined, a, b) for rank, joined, i, a, b in heap]
+        heap = [(rank, i) for i, pair in enumerate(zip(ids, ids[1:])) if (rank := find(pair)) is not None]
         heapify(heap)
         while heap:
-            _, i, joined, a, b = heappop(heap)
-            j = after[i] if ids[i] == a else n
-            if j >= n or ids[j] != b:
+            rank, i = heappop(heap)
+            j = after[i]
+            if ids[i] < 0 or j >= n or find((ids[i], ids[j])) != rank:
                 continue  # one of the two has been merged since
+            joined = self.joined[rank]
             ids[i], ids[j] = joined, -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if found := merges.get((joined, ids[k])):
-                    heappush(heap, (found[0], i, found[1], joined, ids[k]))
-            if (h := before[i]) >= 0 and (found := merges.get((ids[h], joined))):
-                heappush(heap, (found[0], h, found[1], ids[h], joined))
+                if (rank := find((joined, ids[k]))) is not None:
+                    heappush(heap, (rank, i))
+            if (h := before[i]) >= 0 and (rank := find((ids[h], joined))) is not None:
+                heappush(heap, (rank, h))
         return [i for i in ids if i >= 0]
 
 
