@@ -63,3 +63,24 @@ def test_late_and_repeated_requests_are_answered_once(spark, sf001, tmp_path):
         arrive(number, days)
         run()
     assert run() == sorted(r.request_id for r in rows[:3])
+
+
+def test_windows_close_once_as_new_lines_arrive(spark, tmp_path):
+    """Log lines made up for the test arrive between runs; each window is written when it can't change any more."""
+    schema = "log_id long, ts timestamp_ntz, event string, path string, status_code int, duration_ms double"
+    start, source, closed = datetime.datetime(2026, 1, 1), tmp_path / "in", str(tmp_path / "closed")
+
+    def run(*lines):
+        rows = [(i, start + datetime.timedelta(hours=h), "request_finished", "/predict", 200, float(h)) for i, h in lines]
+        if rows:
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(source / "lines"))
+        ops.run_ops_stream(spark, str(source / "lines" / "*.parquet"), str(tmp_path / "c"), str(tmp_path / "out"),
+                           delay="2 hours", closed=closed)
+        return sorted((int((r.window_start - start).total_seconds() // 3600), r.requests)
+                      for r in ops.read_closed_windows(spark, closed).collect())
+
+    assert run((1, 0.5), (2, 0.6), (3, 1.5), (4, 3.5)) == [(0, 2)]
+    assert run() == [(0, 2)]
+    # A line for an open window counts, a repeated one doesn't, and one for a closed window comes too late.
+    assert run((5, 1.7), (3, 1.5), (6, 0.7), (7, 6.1)) == [(0, 2), (1, 2), (3, 1)]
+    assert run() == run() == [(0, 2), (1, 2), (3, 1)]
