@@ -103,6 +103,84 @@ def incident_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("alert_kind", "level", "start", "action", "notify", due.alias("due_at"))
 
 
+# Days after which a lasting warning counts as unexplained and becomes critical.
+UNEXPLAINED_DAYS = 14
+_DAILY, _WEEKLY = ["latency_p95", "volume"], ["positive_rate", "feature_drift"]
+
+
+def alert_episodes(alerts: DataFrame, unexplained_days: int = UNEXPLAINED_DAYS) -> DataFrame:
+    """Runs of adjacent alerts (alert_kind, level, start) of one kind, and when each became critical.
+
+    An episode becomes critical with its first critical alert, or with the
+    first one that starts ``unexplained_days`` or more after the episode did.
+    Columns: alert_kind, started_at, ended_at, alerts, level, escalated, since.
+    """
+    kind, start = F.col("alert_kind"), F.col("start")
+    end = F.when(kind.isin(_DAILY), start + F.expr("INTERVAL 1 DAY")).when(
+        kind.isin(_WEEKLY), start + F.expr("INTERVAL 7 DAYS")).otherwise(start + F.expr("INTERVAL 1 MONTH"))
+    # At most one alert a day and kind: a few thousand rows at any size of the logs.
+    in_time = Window.partitionBy("alert_kind").orderBy("start")
+    rows = alerts.withColumn("end", end)
+    rows = rows.withColumn("first", F.when(F.lag("end").over(in_time).eqNullSafe(start), 0).otherwise(1))
+    rows = rows.withColumn("episode", F.sum("first").over(in_time))
+    rows = rows.withColumn("started_at", F.min("start").over(Window.partitionBy("alert_kind", "episode")))
+    late = start >= F.col("started_at") + F.make_dt_interval(F.lit(unexplained_days))
+    turned = F.when((F.col("level") == "critical") | late, F.struct("start", "level"))
+    found = rows.groupBy("alert_kind", "started_at").agg(
+        F.max("end").alias("ended_at"), F.count("*").cast("int").alias("alerts"), F.min(turned).alias("turned"))
+    return found.select(
+        "alert_kind", "started_at", "ended_at", "alerts",
+        F.when(F.col("turned").isNotNull(), "critical").otherwise("warning").alias("level"),
+        F.coalesce(F.col("turned.level") == "warning", F.lit(False)).alias("escalated"),
+        F.coalesce("turned.start", "started_at").alias("since"))
+
+
+def alert_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting alerts as episodes, with the playbook's action and a due time from when each became critical.
+
+    A kind without a critical row in the playbook takes its warning's.
+    """
+    plan = read_table(spark, data_dir, "alert_playbook").dropDuplicates(["alert_kind", "level"]).select(
+        "alert_kind", F.col("level").alias("planned"), F.struct("action", "notify", "deadline_hours").alias("plan"))
+    plans = F.broadcast(plan.groupBy("alert_kind").agg(F.map_from_entries(F.collect_list(F.struct("planned", "plan"))).alias("plans")))
+    rows = alert_episodes(raised_alerts(spark, data_dir)).join(plans, "alert_kind", "left").withColumn(
+        "plan", F.coalesce(F.try_element_at("plans", F.col("level")), F.try_element_at("plans", F.lit("warning"))))
+    due = F.col("since") + F.make_dt_interval(F.lit(0), F.col("plan.deadline_hours"))
+    return rows.select("alert_kind", "started_at", "ended_at", "alerts", "level", "escalated", "since",
+                       "plan.action", "plan.notify", due.alias("due_at"))
+
+
+def model_ages(predictions: DataFrame) -> DataFrame:
+    """Age of the newest model at the end of every week from the first prediction to the last.
+
+    A version is in use from its first prediction on; returning to an older
+    one doesn't make it new.  An as-of join: versions and weeks are put in one
+    order of time, and each week takes the last version before its end.
+    """
+    versions = predictions.groupBy("model_version").agg(F.min("scored_at").alias("since"), F.max("scored_at").alias("last"))
+    versions = materialise(versions, "model_versions")
+    monday = lambda time: F.to_date(F.date_trunc("week", time))
+    weeks = versions.agg(monday(F.min("since")).alias("a"), monday(F.max("last")).alias("b")).select(
+        F.explode(F.sequence("a", "b", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    none = F.lit(None)
+    events = weeks.select(F.date_add("week_start", 7).cast("timestamp_ntz").alias("time"), "week_start",
+                          none.cast("struct<since:timestamp_ntz,model_version:string>").alias("model")).unionByName(
+        versions.select(F.col("since").alias("time"), none.cast("date").alias("week_start"),
+                        F.struct("since", "model_version").alias("model")))
+    # One row for each week and model version.  A version that starts as a week ends comes after it.
+    before = Window.partitionBy(F.lit(0)).orderBy("time", F.col("week_start").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    end, since = F.col("time"), F.col("model.since")
+    return events.withColumn("model", F.max("model").over(before)).where("week_start is not null").select(
+        "week_start", "model.model_version", since.alias("in_use_since"),
+        F.floor((F.unix_micros(end.cast("timestamp")) - F.unix_micros(since.cast("timestamp"))) / 86_400_000_000).cast("int").alias("age_days"),
+        (since + F.expr("INTERVAL 1 MONTH") < end).alias("fired"))
+
+
+def model_age_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks whose model is over a month old, which calls for the planned monthly retraining."""
+    return model_ages(read_table(spark, data_dir, "inference_log"))
+
+
 RECORD_VERSION = "2"
 
 
@@ -222,3 +300,33 @@ alerts AS (
 pb AS (SELECT DISTINCT ON (alert_kind, level) * FROM alert_playbook)
 SELECT a.alert_kind, a.level, a.start, pb.action, pb.notify, a.start + to_hours(pb.deadline_hours) AS due_at
 FROM alerts a LEFT JOIN pb ON a.alert_kind = pb.alert_kind AND a.level = pb.level"""
+
+ALERT_ESCALATION_SQL = f"""WITH alerts AS (SELECT DISTINCT alert_kind, level, start FROM ({INCIDENT_ROUTING_SQL})),
+a AS (SELECT *, CASE WHEN alert_kind IN ('latency_p95', 'volume') THEN start + INTERVAL 1 DAY
+                     WHEN alert_kind IN ('positive_rate', 'feature_drift') THEN start + INTERVAL 7 DAY
+                     ELSE start + INTERVAL 1 MONTH END AS stop FROM alerts),
+l AS (SELECT *, lag(stop) OVER (PARTITION BY alert_kind ORDER BY start) IS DISTINCT FROM start AS first FROM a),
+e AS (SELECT *, sum(CAST(first AS INTEGER)) OVER (PARTITION BY alert_kind ORDER BY start) AS episode FROM l),
+s AS (SELECT *, min(start) OVER (PARTITION BY alert_kind, episode) AS started_at FROM e),
+t AS (SELECT alert_kind, started_at, max(stop) AS ended_at, CAST(count(*) AS INTEGER) AS alerts,
+        min(start) FILTER (WHERE level = 'critical' OR start >= started_at + INTERVAL {UNEXPLAINED_DAYS} DAY) AS turned,
+        min(start) FILTER (WHERE level = 'critical') AS critical
+      FROM s GROUP BY alert_kind, started_at),
+r AS (SELECT alert_kind, started_at, ended_at, alerts, CASE WHEN turned IS NULL THEN 'warning' ELSE 'critical' END AS level,
+        turned IS NOT NULL AND turned IS DISTINCT FROM critical AS escalated, coalesce(turned, started_at) AS since FROM t),
+pb AS (SELECT DISTINCT ON (alert_kind, level) * FROM alert_playbook),
+p AS (SELECT r.*, CASE WHEN x.alert_kind IS NOT NULL THEN x.action ELSE w.action END AS action,
+        CASE WHEN x.alert_kind IS NOT NULL THEN x.notify ELSE w.notify END AS notify,
+        CASE WHEN x.alert_kind IS NOT NULL THEN x.deadline_hours ELSE w.deadline_hours END AS hours
+      FROM r LEFT JOIN pb x ON x.alert_kind = r.alert_kind AND x.level = r.level
+             LEFT JOIN pb w ON w.alert_kind = r.alert_kind AND w.level = 'warning')
+SELECT alert_kind, started_at, ended_at, alerts, level, escalated, since, action, notify,
+       since + to_hours(hours) AS due_at FROM p"""
+
+MODEL_AGE_TRIGGER_SQL = """WITH v AS (SELECT model_version, min(scored_at) AS since FROM inference_log GROUP BY model_version),
+w AS (SELECT unnest(generate_series(date_trunc('week', (SELECT min(scored_at) FROM inference_log)),
+                                    date_trunc('week', (SELECT max(scored_at) FROM inference_log)), INTERVAL 7 DAY)) AS week)
+SELECT CAST(week AS DATE) AS week_start, arg_max(model_version, (since, model_version)) AS model_version, max(since) AS in_use_since,
+  CAST(floor((epoch_us(week + INTERVAL 7 DAY) - epoch_us(max(since))) / 86400000000) AS INTEGER) AS age_days,
+  max(since) + INTERVAL 1 MONTH < week + INTERVAL 7 DAY AS fired
+FROM w JOIN v ON v.since < week + INTERVAL 7 DAY GROUP BY week"""

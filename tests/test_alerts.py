@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
 from churnwise.plans import alerts as A
@@ -19,7 +21,6 @@ def test_retrain_triggers_follow_drift_counts(spark, sf001):
             counts[str(w)] = counts.get(str(w), 0) + int(bool(d))
     drift_rows = {p: r for (t, p), r in trig.items() if t == "drift"}
     assert set(drift_rows) == set(counts)
-    import datetime
     for p, r in drift_rows.items():
         prev = str(datetime.date.fromisoformat(p) - datetime.timedelta(days=7))
         assert r.value == counts[p]
@@ -30,7 +31,6 @@ def test_incident_routing_due_times(spark, sf001):
     rows = A.incident_routing(spark, sf001).collect()
     assert rows, "the tables hold fixed incidents, so some alert must be raised"
     play = {(r.alert_kind, r.level): r for r in spark.read.parquet(f"{sf001}/alert_playbook.parquet").collect()}
-    import datetime
     for r in rows:
         p = play.get((r.alert_kind, r.level))
         if p is None:
@@ -66,6 +66,34 @@ def test_monitoring_record(spark, sf001, tmp_path):
     (A.retrain_triggers, A.RETRAIN_TRIGGERS_SQL, ["trigger", "period"]),
     (A.incident_routing, A.INCIDENT_ROUTING_SQL, ["alert_kind", "level", "start"]),
     (A.drift_summary, A.DRIFT_SUMMARY_SQL, ["week_start"]),
-], ids=["retrain_triggers", "incident_routing", "drift_summary"])
+    (A.alert_escalation, A.ALERT_ESCALATION_SQL, ["alert_kind", "started_at"]),
+    (A.model_age_trigger, A.MODEL_AGE_TRIGGER_SQL, ["week_start"]),
+], ids=["retrain_triggers", "incident_routing", "drift_summary", "alert_escalation", "model_age_trigger"])
 def test_matches_sql(spark, sf001, duck, job, sql, key):
     assert_same_rows(job(spark, sf001), duck.sql(sql), key, rel=1e-7)
+
+
+def test_episodes_escalate_after_two_weeks(spark):
+    """Alerts made up for the test: a lasting warning, one that turns critical earlier, and one with a gap."""
+    day = lambda n: datetime.datetime(2026, 1, 5) + datetime.timedelta(days=n)
+    rows = [("volume", "warning", day(i)) for i in range(20)]
+    rows += [("latency_p95", "critical" if i == 3 else "warning", day(i)) for i in range(16)]
+    rows += [("positive_rate", "warning", day(i)) for i in (0, 7, 21)] + [("recall", "warning", datetime.datetime(2026, m, 1)) for m in (1, 2)]
+    got = {(r.alert_kind, r.started_at): tuple(r)[2:] for r in A.alert_episodes(
+        spark.createDataFrame(rows, "alert_kind string, level string, start timestamp_ntz")).collect()}
+    assert got == {
+        ("volume", day(0)): (day(20), 20, "critical", True, day(14)),
+        ("latency_p95", day(0)): (day(16), 16, "critical", False, day(3)),
+        ("positive_rate", day(0)): (day(14), 2, "warning", False, day(0)),
+        ("positive_rate", day(21)): (day(28), 1, "warning", False, day(21)),
+        ("recall", datetime.datetime(2026, 1, 1)): (datetime.datetime(2026, 3, 1), 2, "critical", True, datetime.datetime(2026, 2, 1))}
+
+
+def test_a_model_ages_until_a_new_one_is_used(spark):
+    """Predictions made up for the test: a return to the first version doesn't renew it, and a week may have none."""
+    rows = [("v1", datetime.datetime(2026, 1, 7, 6)), ("v2", datetime.datetime(2026, 2, 9)), ("v1", datetime.datetime(2026, 2, 20)),
+            ("v1", datetime.datetime(2026, 3, 17))]
+    got = A.model_ages(spark.createDataFrame(rows, "model_version string, scored_at timestamp_ntz")).orderBy("week_start").collect()
+    assert [(r.model_version, r.age_days, r.fired) for r in got] == [
+        ("v1", 4, False), ("v1", 11, False), ("v1", 18, False), ("v1", 25, False), ("v1", 32, True),
+        ("v2", 7, False), ("v2", 14, False), ("v2", 21, False), ("v2", 28, False), ("v2", 35, True), ("v2", 42, True)]
