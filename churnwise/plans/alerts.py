@@ -19,11 +19,11 @@ from churnwise.sources.tables import read_table
 DRIFT_FEATURES = Mon.KS_FEATURES + Mon.CHI2_FEATURES
 
 
-def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def input_drift(spark: SparkSession, data_dir: str, predictions: DataFrame | None = None) -> DataFrame:
     """Drift test of every monitored input and later week, written once: (week_start, feature, p_value, drift)."""
     columns = ["week_start", "feature", "p_value", "drift"]
-    return materialise(Mon.ks_feature_drift(spark, data_dir).select(*columns).unionByName(
-        Mon.chi2_feature_drift(spark, data_dir).select(*columns)), "input_drift")
+    return materialise(Mon.ks_feature_drift(spark, data_dir, predictions).select(*columns).unionByName(
+        Mon.chi2_feature_drift(spark, data_dir, predictions).select(*columns)), "input_drift")
 
 
 def drifting_features(tests: DataFrame) -> DataFrame:
@@ -75,15 +75,16 @@ def raised_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(kind).alias("alert_kind"), F.col(lvl).alias("level"), start.cast("timestamp_ntz").alias("start"))
 
     month_start = F.to_date(F.concat(F.col("month"), F.lit("-01")))
-    perf = W.monthly_performance_review(spark, data_dir)
+    predictions, requests = Mon.written_logs(spark, data_dir)
+    perf = W.monthly_performance_review(spark, data_dir, predictions=predictions)
     parts = [
-        pick(Mon.latency_p95(spark, data_dir), "latency_p95", F.col("day")),
-        pick(Mon.volume_drop(spark, data_dir), "volume", F.col("day")),
-        pick(Mon.positive_rate_drift(spark, data_dir), "positive_rate", F.col("week_start")),
-        pick(Mon.score_ks_drift(spark, data_dir), "score_ks", month_start),
+        pick(Mon.latency_p95(spark, data_dir, requests), "latency_p95", F.col("day")),
+        pick(Mon.volume_drop(spark, data_dir, requests), "volume", F.col("day")),
+        pick(Mon.positive_rate_drift(spark, data_dir, predictions), "positive_rate", F.col("week_start")),
+        pick(Mon.score_ks_drift(spark, data_dir, predictions), "score_ks", month_start),
         pick(perf, "recall", month_start, "recall_level"),
         pick(perf, "accuracy", month_start, "accuracy_level"),
-        drifting_features(input_drift(spark, data_dir)).where(F.col("drifting") >= 2).select(
+        drifting_features(input_drift(spark, data_dir, predictions)).where(F.col("drifting") >= 2).select(
             F.lit("feature_drift").alias("alert_kind"), F.lit("warning").alias("level"),
             F.col("week_start").cast("timestamp_ntz").alias("start")),
     ]
@@ -215,24 +216,25 @@ def monitoring_record(spark: SparkSession, data_dir: str, history_path: str | No
             F.lit(warning).cast("double").alias("warning_limit"), F.lit(critical).cast("double").alias("critical_limit"),
             level.cast("string").alias("level"))
 
-    months = W.monthly_performance_review(spark, data_dir)
+    predictions, requests = Mon.written_logs(spark, data_dir)
+    months = W.monthly_performance_review(spark, data_dir, predictions=predictions)
     both = F.col("precision") + F.col("recall")
     f1 = F.when(both == 0, F.lit(0.0)).otherwise(2 * F.col("precision") * F.col("recall") / both)
-    scores = materialise(Mon.score_drift(spark, data_dir), "score_drift")
-    tests = input_drift(spark, data_dir)
+    scores = materialise(Mon.score_drift(spark, data_dir, predictions), "score_drift")
+    tests = input_drift(spark, data_dir, predictions)
     counts = drifting_features(tests)
     c = F.col
     parts = [
-        records(Mon.latency_p95(spark, data_dir), "latency_p95", "day", "latency_p95_ms", c("p95"), "value", 800, 2000, c("level")),
-        records(Mon.error_rate(spark, data_dir), "error_rate", "day", "error_rate", c("error_rate"), "value", 0.01, 0.05, c("level")),
-        records(Mon.volume_drop(spark, data_dir), "volume", "day", "requests", c("requests"), "share of baseline", 0.5, 0.2,
+        records(Mon.latency_p95(spark, data_dir, requests), "latency_p95", "day", "latency_p95_ms", c("p95"), "value", 800, 2000, c("level")),
+        records(Mon.error_rate(spark, data_dir, requests), "error_rate", "day", "error_rate", c("error_rate"), "value", 0.01, 0.05, c("level")),
+        records(Mon.volume_drop(spark, data_dir, requests), "volume", "day", "requests", c("requests"), "share of baseline", 0.5, 0.2,
                 c("level"), c("baseline")),
-        records(Mon.positive_rate_drift(spark, data_dir), "positive_rate", "week_start", "positive_rate", c("positive_rate"),
+        records(Mon.positive_rate_drift(spark, data_dir, predictions), "positive_rate", "week_start", "positive_rate", c("positive_rate"),
                 "change", 0.1, 0.2, c("level")),
         records(scores, None, "week_start", "mean_score", c("mean_score"), "change", 0.05, 0.1, c("mean_level")),
         records(scores, None, "week_start", "confident_share", c("high_share"), "relative change", 0.3, 0.5, c("high_level")),
         records(scores, None, "week_start", "uncertain_share", c("uncertain_share"), "change", 0.1, 0.2, c("uncertain_level")),
-        records(Mon.score_ks_drift(spark, data_dir), "score_ks", "month", "score_ks_p_value", c("p_value"), "value", 0.05, 0.01,
+        records(Mon.score_ks_drift(spark, data_dir, predictions), "score_ks", "month", "score_ks_p_value", c("p_value"), "value", 0.05, 0.01,
                 c("level"), F.lit(1)),
         records(months, "recall", "month", "recall", c("recall"), "value", 0.48, 0.43, c("recall_level"), F.lit(0.53)),
         records(months, "accuracy", "month", "accuracy", c("accuracy"), "value", 0.77, 0.72, c("accuracy_level"), F.lit(0.82)),

@@ -6,14 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import monitor as Mo
+from churnwise.session import materialise
 from churnwise.sources.tables import read_table
 
 KS_FEATURES = ["tenure", "MonthlyCharges", "TotalCharges"]
 CHI2_FEATURES = ["Contract", "InternetService", "PaymentMethod"]
 
 
-def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mo.batch_predictions(read_table(spark, data_dir, "inference_log"))
+def _batch(spark: SparkSession, data_dir: str, written: DataFrame | None = None) -> DataFrame:
+    return Mo.batch_predictions(read_table(spark, data_dir, "inference_log")) if written is None else written
+
+
+def written_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Batch predictions and finished requests without repeats, each written once for all metrics of a cycle.
+
+    The metrics below take them as ``predictions`` and ``requests``.
+    """
+    predictions = _batch(spark, data_dir).select(
+        "prediction_id", "run_id", "customerID", "source", "scored_at", "week_start", "score", "churn", *KS_FEATURES, *CHI2_FEATURES)
+    requests = _requests(spark, data_dir).select("log_id", "ts", "day", "event", "path", "status_code", "duration_ms")
+    return materialise(predictions, "cycle_predictions"), materialise(requests, "cycle_requests")
 
 
 def _first(df: DataFrame, col: str):
@@ -35,29 +47,29 @@ def weekly_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("positive_rate") - F.col("__pr")).alias("rate_change"))
 
 
-def ks_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def ks_feature_drift(spark: SparkSession, data_dir: str, predictions: DataFrame | None = None) -> DataFrame:
     """Weekly two-sample KS test of each numeric input against the first week."""
-    counts = Mo.value_counts(_batch(spark, data_dir), "week_start", KS_FEATURES, "double")
+    counts = Mo.value_counts(_batch(spark, data_dir, predictions), "week_start", KS_FEATURES, "double")
     rep = Mo.ks_report(counts, KS_FEATURES, Mo.baseline_period(counts))
     return rep.select(F.col("period").alias("week_start"), "feature", "n_base", "n_current", "d", "p_value",
                       F.coalesce(F.col("p_value") < 0.05, F.lit(False)).alias("drift"))
 
 
-def chi2_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def chi2_feature_drift(spark: SparkSession, data_dir: str, predictions: DataFrame | None = None) -> DataFrame:
     """Weekly chi-square test of each categorical input against the first week, with Cramer's V."""
-    counts = Mo.value_counts(_batch(spark, data_dir), "week_start", CHI2_FEATURES, "string")
+    counts = Mo.value_counts(_batch(spark, data_dir, predictions), "week_start", CHI2_FEATURES, "string")
     rep = Mo.chi2_report(counts, CHI2_FEATURES, Mo.baseline_period(counts))
     return rep.withColumnRenamed("period", "week_start")
 
 
-def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_drift(spark: SparkSession, data_dir: str, predictions: DataFrame | None = None) -> DataFrame:
     """Weekly mean, confident and uncertain score shares against the first week, with alert levels."""
-    rows = _batch(spark, data_dir).where(F.col("score").isNotNull())
+    rows = _batch(spark, data_dir, predictions).where(F.col("score").isNotNull())
     s = F.col("score")
-    weekly = rows.groupBy("week_start").agg(
+    weekly = materialise(rows.groupBy("week_start").agg(
         F.avg(s).alias("mean_score"),
         F.avg(F.when(s > 0.8, 1.0).otherwise(0.0)).alias("high_share"),
-        F.avg(F.when((s >= 0.4) & (s <= 0.6), 1.0).otherwise(0.0)).alias("uncertain_share"))
+        F.avg(F.when((s >= 0.4) & (s <= 0.6), 1.0).otherwise(0.0)).alias("uncertain_share")), "weekly_scores")
     base_week = _first(weekly, "week_start")
     base = weekly.where(F.col("week_start") == F.lit(base_week)).select(
         F.col("mean_score").alias("__bm"), F.col("high_share").alias("__bh"), F.col("uncertain_share").alias("__bu"))
@@ -72,9 +84,9 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         Mo.level(F.col("uncertain_share") - F.col("__bu"), 0.20, 0.10).alias("uncertain_level"))
 
 
-def score_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_ks_drift(spark: SparkSession, data_dir: str, predictions: DataFrame | None = None) -> DataFrame:
     """Monthly KS test of scores against the first month, with alert level."""
-    rows = _batch(spark, data_dir).where(F.col("score").isNotNull()).withColumn(
+    rows = _batch(spark, data_dir, predictions).where(F.col("score").isNotNull()).withColumn(
         "month", F.date_format("scored_at", "yyyy-MM"))
     counts = Mo.value_counts(rows, "month", ["score"], "double")
     rep = Mo.ks_report(counts, ["score"], Mo.baseline_period(counts))
@@ -82,10 +94,10 @@ def score_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(F.col("p_value") < 0.01, F.lit("critical")).when(F.col("p_value") < 0.05, F.lit("warning")).alias("level"))
 
 
-def positive_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def positive_rate_drift(spark: SparkSession, data_dir: str, predictions: DataFrame | None = None) -> DataFrame:
     """Weekly predicted-positive rate against the first week, with alert level."""
-    rows = _batch(spark, data_dir).where(F.col("churn").isNotNull())
-    weekly = rows.groupBy("week_start").agg(F.avg("churn").alias("positive_rate"))
+    rows = _batch(spark, data_dir, predictions).where(F.col("churn").isNotNull())
+    weekly = materialise(rows.groupBy("week_start").agg(F.avg("churn").alias("positive_rate")), "weekly_rates")
     base_week = _first(weekly, "week_start")
     base = weekly.where(F.col("week_start") == F.lit(base_week)).select(F.col("positive_rate").alias("__b"), F.lit(0).alias("__k"))
     j = weekly.withColumn("__k", F.lit(0)).join(F.broadcast(base), "__k")
@@ -93,13 +105,13 @@ def positive_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("week_start", "positive_rate", dev.alias("deviation_pp"), Mo.level(dev, 20, 10).alias("level"))
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mo.requests_of(read_table(spark, data_dir, "request_log"))
+def _requests(spark: SparkSession, data_dir: str, written: DataFrame | None = None) -> DataFrame:
+    return Mo.requests_of(read_table(spark, data_dir, "request_log")) if written is None else written
 
 
-def latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_p95(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
     """Exact daily p95 latency of the prediction endpoint, with alert level."""
-    d = Mo.daily_latency_p95(_requests(spark, data_dir))
+    d = Mo.daily_latency_p95(_requests(spark, data_dir, requests))
     return d.withColumn("level", Mo.level(F.col("p95"), 2000, 800))
 
 
@@ -109,15 +121,15 @@ def approx_latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.withColumn("level", Mo.level(F.col("p95"), 2000, 800))
 
 
-def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_rate(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
     """Daily share of failed and 4xx/5xx requests, with alert level."""
-    d = Mo.daily_error_rate(_requests(spark, data_dir))
+    d = Mo.daily_error_rate(_requests(spark, data_dir, requests))
     return d.withColumn("level", Mo.level(F.col("error_rate"), 0.05, 0.01))
 
 
-def volume_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_drop(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
     """Daily prediction requests against the previous seven days' mean, with alert level."""
-    d = Mo.daily_volume(_requests(spark, data_dir))
+    d = Mo.daily_volume(_requests(spark, data_dir, requests))
     return d.withColumn("level", Mo.level(F.col("ratio"), 0.2, 0.5, above=False))
 
 

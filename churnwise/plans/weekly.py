@@ -231,23 +231,24 @@ def judged_predictions(log: DataFrame, cancellations: DataFrame, horizon_days: i
         F.coalesce(F.col("__hit"), F.lit(0)).alias("label"))
 
 
-def monthly_performance_review(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
+def monthly_performance_review(spark: SparkSession, data_dir: str, history_path: str | None = None,
+                               predictions: DataFrame | None = None) -> DataFrame:
     """Monthly quality of judged batch predictions, with alert levels and error cost.
 
     The months are appended to the source's performance history with the time
     up to which cancellations were known.  A month is recorded again only when
     later cancellations have changed its counts.
     """
-    review = materialise(_monthly_review(spark, data_dir), "monthly_review")
+    review = materialise(_monthly_review(spark, data_dir, predictions), "monthly_review")
     known = read_table(spark, data_dir, "cancellations").agg(F.max("recorded_at")).first()[0]
     append_new_records(review.withColumn("judged_until", wall_clock(known)),
                        history_path or _out(spark, data_dir, "performance_reviews"), ["month", "tp", "fp", "fn", "tn"])
     return review
 
 
-def _monthly_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    judged = judged_predictions(read_table(spark, data_dir, "inference_log"),
-                                read_table(spark, data_dir, "cancellations"))
+def _monthly_review(spark: SparkSession, data_dir: str, predictions: DataFrame | None) -> DataFrame:
+    log = read_table(spark, data_dir, "inference_log") if predictions is None else predictions
+    judged = judged_predictions(log, read_table(spark, data_dir, "cancellations"))
     judged = judged.withColumn("month", F.date_format("scored_at", "yyyy-MM"))
     counts = M.with_rates(M.confusion_counts(judged, by=["month"]))
     return counts.select(
