@@ -216,10 +216,12 @@ def inference_log_append(spark: SparkSession, data_dir: str, out_dir: str | None
     return back.select(*[F.col(c).cast("date") if c == "run_date" else F.col(c) for c in INFERENCE_LOG_COLUMNS])
 
 
-def judged_predictions(log: DataFrame, cancellations: DataFrame, horizon_days: int = 30) -> DataFrame:
-    """Batch predictions whose 30-day outcome is known, with ``label`` from later cancellations."""
+def judged_predictions(log: DataFrame, cancellations: DataFrame, horizon_days: int = 30,
+                       keep: list[str] | None = None) -> DataFrame:
+    """Batch predictions whose 30-day outcome is known, with ``label`` from later cancellations and the columns ``keep``."""
+    keep = keep or []
     rows = log.where((F.col("source") == "batch") & F.col("churn").isNotNull()).dropDuplicates(["prediction_id"])
-    newest = R.newest_per(rows.select("run_id", spec.KEY, "churn", "scored_at", "prediction_id"), ["run_id", spec.KEY])
+    newest = R.newest_per(rows.select("run_id", spec.KEY, "churn", "scored_at", "prediction_id", *keep), ["run_id", spec.KEY])
     horizon = cancellations.agg(F.max("recorded_at")).first()[0]
     known = cancellations.select(F.col(spec.KEY).alias("__ckey"), "cancelled_at")
     hits = R.cancelled_within(newest, F.col(spec.KEY), "scored_at", known, horizon_days).select(
@@ -228,7 +230,7 @@ def judged_predictions(log: DataFrame, cancellations: DataFrame, horizon_days: i
     closed = F.col("scored_at") + F.expr(f"INTERVAL {horizon_days} DAYS") <= wall_clock(horizon)
     return j.where(F.col("__hit").isNotNull() | closed).select(
         "run_id", spec.KEY, "scored_at", F.col("churn").alias("pred"),
-        F.coalesce(F.col("__hit"), F.lit(0)).alias("label"))
+        F.coalesce(F.col("__hit"), F.lit(0)).alias("label"), *keep)
 
 
 def monthly_performance_review(spark: SparkSession, data_dir: str, history_path: str | None = None,
