@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from churnwise.plans.requests import request_batch_scoring
-from churnwise.streaming import ops, requests
+from churnwise.streaming import ops, outcomes, requests
 from tests.compare import assert_same_rows
 
 
@@ -84,3 +84,31 @@ def test_windows_close_once_as_new_lines_arrive(spark, tmp_path):
     # A line for an open window counts, a repeated one doesn't, and one for a closed window comes too late.
     assert run((5, 1.7), (3, 1.5), (6, 0.7), (7, 6.1)) == [(0, 2), (1, 2), (3, 1)]
     assert run() == run() == [(0, 2), (1, 2), (3, 1)]
+
+
+def test_outcomes_equal_one_match_over_complete_tables(spark, sf001, duck, tmp_path):
+    got = outcomes.stream_prediction_outcomes(spark, sf001, str(tmp_path))
+    assert_same_rows(got, duck.sql(outcomes.STREAM_PREDICTION_OUTCOMES_SQL), ["prediction_id"])
+    again = outcomes.stream_prediction_outcomes(spark, sf001, str(tmp_path))
+    assert again.count() == got.count()
+
+
+def test_outcomes_as_predictions_and_cancellations_arrive(spark, tmp_path):
+    """Rows made up for the test: a cancellation recorded seven weeks late changes an outcome; state is dropped in time."""
+    day = lambda n: datetime.datetime(2026, 1, 1) + datetime.timedelta(days=n)
+    log = "prediction_id long, customerID string, scored_at timestamp_ntz, churn int, source string"
+    gone = "customerID string, cancelled_at timestamp_ntz, recorded_at timestamp_ntz"
+
+    def run(predictions, cancellations):
+        for name, schema, rows in (("log", log, [(i, c, day(n), 1, "batch") for i, c, n in predictions]),
+                                   ("gone", gone, [(c, day(n), day(m)) for c, n, m in cancellations])):
+            if rows:
+                spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in" / name))
+        outcomes.run_outcome_stream(spark, str(tmp_path / "in" / "log" / "*.parquet"), str(tmp_path / "in" / "gone" / "*.parquet"),
+                                    str(tmp_path / "work"))
+        return {r.prediction_id: r.outcome for r in outcomes.read_outcomes(spark, str(tmp_path / "work")).collect()}
+
+    assert run([(1, "a", 0), (2, "b", 0), (2, "b", 0), (3, "a", 20)], [("a", 10, 12), ("z", 30, 31)]) == {1: 1, 2: 0}
+    assert run([(4, "c", 60)], [("b", 25, 74), ("a", 51, 75), ("a", 49, 76)]) == {1: 1, 2: 1, 3: 1}
+    assert run([(5, "c", 300)], [("c", 91, 300)]) == {1: 1, 2: 1, 3: 1, 4: 0}
+    assert run([], []) == {1: 1, 2: 1, 3: 1, 4: 0}
