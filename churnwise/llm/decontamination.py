@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,8 @@ WINDOW_WORDS = 10
 # Benchmark words searched at a time: bounds what each task holds (about 100 bytes a word).
 BLOCK_WORDS = 1 << 20
 
-_SEGMENT = "doc_ids array<long>, n_words array<int>, terms array<long>, sizes array<int>, positions array<int>"
-_MATCH = "doc_id long, n_words long, items array<string>, spans array<struct<start:int,length:int>>"
+_SEGMENT = "segment long, doc_ids array<long>, n_words array<int>, terms array<long>, sizes array<int>, positions array<int>"
+_MATCH = "segment long, place int, doc_id long, n_words long, items array<string>, spans array<struct<start:int,length:int>>"
 
 
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,34 +30,32 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(np.r_[0, ends], pa.int32()), pa.array(hashes.view(np.int64)))], names=["item_id", "words"])
 
 
-def build_index(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Positional inverted index of the documents' words, written to the shared folder.
-
-    Each row is one segment: about a megabyte of documents with their ids and
-    word counts, the segment's terms (64-bit word hashes) in ascending order,
-    the length of each term's posting list, and all lists one after another.
-    A posting is the word's place in the segment, where consecutive documents
-    are numbered on.  Only terms of the sorted ``vocabulary`` have postings:
-    no other word can be part of a match.
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    segment = TaskContext.get().partitionId() << 32
+    for part in slices(batches, "text"):
+        hashes, ends = hash_words(part.column(1), ALPHANUMERIC)
+        order = np.argsort(hashes, kind="stable")
+        first = np.flatnonzero(np.r_[True, np.diff(hashes[order]) != 0][:len(order)])
+        columns = [part.column(0), pa.array(np.diff(ends, prepend=0), pa.int32()),
+                   pa.array(hashes[order[first]].view(np.int64)), pa.array(np.diff(np.r_[first, len(order)]), pa.int32()),
+                   pa.array(order, pa.int32())]
+        yield pa.record_batch([pa.array([segment]), *[
+            pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]],
+            names=["segment", "doc_ids", "n_words", "terms", "sizes", "positions"])
+        segment += 1
+
+
+def build_index(docs: DataFrame) -> DataFrame:
+    """Positional inverted index of all words of ``docs`` (doc_id, text), written to the shared folder.
+
+    It serves any number of benchmarks.  Each row is one segment: about a
+    megabyte of documents with their ids and word counts, the segment's terms
+    (64-bit word hashes) in ascending order, the length of each term's posting
+    list, and all lists one after another.  A posting is the word's place in
+    the segment, where consecutive documents are numbered on.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for part in slices(batches, "text"):
-            hashes, ends = hash_words(part.column(1), ALPHANUMERIC)
-            term = np.searchsorted(known, hashes)
-            term[term == len(known)] = 0
-            place = np.flatnonzero(known[term] == hashes)
-            order = np.argsort(term[place], kind="stable")
-            used, sizes = np.unique(term[place], return_counts=True)
-            columns = [part.column(0), pa.array(np.diff(ends, prepend=0), pa.int32()),
-                       pa.array(known[used].view(np.int64)), pa.array(sizes, pa.int32()),
-                       pa.array(place[order], pa.int32())]
-            yield pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns],
-                                  names=["doc_ids", "n_words", "terms", "sizes", "positions"])
-
-    return materialise(docs.mapInArrow(index, _SEGMENT), "decontamination")
+    return materialise(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_index, _SEGMENT),
+                       "decontamination")
 
 
 class Phrases:
@@ -129,7 +128,7 @@ def _search(shared, slop: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, n_words, terms, sizes, positions = (
-                    np.asarray(batch.column(c)[row].values.to_numpy(zero_copy_only=False)) for c in range(5))
+                    np.asarray(batch.column(c)[row].values.to_numpy(zero_copy_only=False)) for c in range(1, 6))
                 items, spans = [None] * len(n_words), [None] * len(n_words)
                 if len(terms) and len(phrases.item):
                     phrase, start = _intersect(phrases, terms.view(np.uint64), sizes.astype(np.int64),
@@ -142,15 +141,25 @@ def _search(shared, slop: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                         spans[d] = [{"start": s, "length": n} for s, n in np.unique(np.stack(
                             [start[own] - bounds[d] + n_words[d], phrases.length[phrase[own]]], 1), axis=0).tolist()]
                 yield pa.record_batch([
-                    batch.column(0)[row].values, pa.array(n_words, pa.int64()), pa.array(items, pa.list_(pa.string())),
+                    pa.repeat(batch.column(0)[row], len(n_words)), pa.array(np.arange(len(n_words)), pa.int32()),
+                    batch.column(1)[row].values, pa.array(n_words, pa.int64()), pa.array(items, pa.list_(pa.string())),
                     pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())])))],
-                    names=["doc_id", "n_words", "items", "spans"])
+                    names=["segment", "place", "doc_id", "n_words", "items", "spans"])
     return search
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = 0,
                       block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Passages of benchmark items in documents: one row per document of ``docs`` (doc_id, text).
+    """Passages of benchmark items in documents: one row for each row of ``docs`` (doc_id, text).
+
+    See :func:`search` for the passages; ids may be missing or repeated.
+    """
+    return search(build_index(docs), benchmark, width, slop, block_words)
+
+
+def search(index: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = 0,
+           block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Passages of benchmark items in the documents of an index, one row per indexed document.
 
     Every run of ``width`` consecutive words of an item (item_id, text) is
     searched; an item with fewer words is searched whole.  Words are runs of
@@ -165,36 +174,34 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
     id are searched separately and reported once.
 
     Items are searched in blocks of about ``block_words`` words, so a
-    benchmark of any size fits in memory; each block has its own index pass.
+    benchmark of any size fits in memory.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
                              F.col("text").cast("string"))
     items = materialise(items.mapInArrow(_item_words, "item_id string, words array<long>"), "decontamination")
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_words))
-    context, parts = docs.sparkSession.sparkContext, []
+    spark, found = index.sparkSession, None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block).toArrow()
         words = [np.asarray(w.values).view(np.uint64) for w in rows["words"]]
         vocabulary = np.unique(np.concatenate(words)) if words else np.zeros(0, np.uint64)
-        vocabulary = vocabulary if len(vocabulary) else np.zeros(1, np.uint64)
-        index = build_index(docs, vocabulary)
+        vocabulary = spark.createDataFrame(pa.table({"term": vocabulary.view(np.int64)}))
         pairs = index.select(F.explode(F.arrays_zip("terms", "sizes")).alias("p"))
-        frequency = pairs.groupBy("p.terms").agg(F.sum("p.sizes").alias("n")).toArrow()
-        terms, counts = frequency["terms"].to_numpy().view(np.uint64), frequency["n"].to_numpy()
+        frequency = pairs.join(F.broadcast(vocabulary), F.col("p.terms") == F.col("term")).groupBy("term").agg(
+            F.sum("p.sizes").alias("n")).toArrow()
+        terms, counts = frequency["term"].to_numpy().view(np.uint64), frequency["n"].to_numpy()
         order = np.argsort(terms)
         phrases = Phrases(rows["item_id"].to_pylist(), words, width, terms[order], counts[order])
-        parts.append(index.mapInArrow(_search(context.broadcast(phrases), slop), _MATCH))
-    if blocks == 1:
-        return parts[0]
-    found = parts[0]
-    for part in parts[1:]:  # the first block keeps the documents without a match
-        found = found.unionByName(part.where("items is not null"))
-    gather = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c))))
-    none_if_empty = lambda c: F.when(F.size(c) > 0, c)
-    return found.groupBy("doc_id", "n_words").agg(
-        none_if_empty(gather("items")).alias("items"), none_if_empty(gather("spans")).alias("spans"))
+        part = index.mapInArrow(_search(spark.sparkContext.broadcast(phrases), slop), _MATCH)
+        # The first block keeps the documents without a match.
+        found = part if found is None else found.unionByName(part.where("items is not null"))
+    if blocks > 1:
+        gather = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c))))
+        none_if_empty = lambda c: F.when(F.size(c) > 0, c)
+        found = found.groupBy("segment", "place", "doc_id", "n_words").agg(
+            none_if_empty(gather("items")).alias("items"), none_if_empty(gather("spans")).alias("spans"))
+    return found.drop("segment", "place")
 
 
 def contamination_report(matches: DataFrame) -> DataFrame:

@@ -7,14 +7,16 @@ from math import log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.words import ALPHANUMERIC, hash_spans, slices, small_batches, text_bytes, word_spans
 from churnwise.sources.tables import read_table
 
-# Labelled documents per language, chosen by hash, and characters taken of each: bounds the models.
-SAMPLE_DOCS, SAMPLE_CHARS = 256, 160
+# Most labelled documents per language, and the characters after which no further one is taken: bounds the models.
+SAMPLE_DOCS, SAMPLE_CHARS = 64, 1 << 15
+# Documents up to this many characters are sampled alike, longer ones only where there are too few of them.
+SHORT_DOC = 1 << 11
 UNKNOWN = "und"
 # Parsed words a worker remembers, about 150 bytes each.
 CACHE_WORDS = 1 << 18
@@ -114,20 +116,23 @@ def _parser(texts: tuple[tuple[str, str], ...]) -> CrossParser:
 
 
 def sample_languages(labelled: DataFrame, docs: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS) -> tuple:
-    """Text of each language from up to ``docs`` labelled rows (doc_id, text, lang), ``chars`` characters of each.
+    """Text of each language from up to ``docs`` labelled rows (doc_id, text, lang), each taken whole.
 
-    Rows are chosen by the smallest hash of their id in each of ``docs``
-    slots, so the choice covers the whole table and doesn't depend on order.
+    One row is chosen by hash in each of ``docs`` slots, so the choice covers
+    the whole table and doesn't depend on order; short documents go first.
+    Rows are taken until they hold ``chars`` characters.  Repeated rows share
+    a slot and count once.
     """
-    rows = labelled.where("lang is not null and text is not null").withColumn("hash", F.xxhash64("doc_id"))
-    slot = F.pmod(F.col("hash"), F.lit(docs))
-    chosen = {tuple(r) for r in rows.groupBy("lang", slot.alias("slot")).agg(F.min("hash")).drop("slot").collect()}
-    texts = rows.where(F.col("hash").isin([h for _, h in chosen])).select(
-        "lang", "hash", F.substring("text", 1, chars).alias("text")).orderBy("lang", "hash", "text").collect()
+    rows = labelled.where("lang is not null and text is not null").select(
+        "lang", "text", F.xxhash64("doc_id", "text").alias("hash"), F.length("text").alias("size"))
+    order = F.struct(F.greatest("size", F.lit(SHORT_DOC)).alias("long"), "hash")
+    chosen = rows.groupBy("lang", F.pmod("hash", F.lit(docs))).agg(
+        F.min_by(F.struct("text", "size"), order).alias("doc"), F.min(order).alias("order"))
+    before = F.coalesce(F.sum("doc.size").over(
+        Window.partitionBy("lang").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    texts = chosen.withColumn("before", before).where(F.col("before") < chars).orderBy("lang", "order").select("lang", "doc.text")
     joined: dict[str, str] = {}
-    for row in texts:
-        if (row.lang, row.hash) not in chosen:
-            continue
+    for row in texts.collect():
         joined[row.lang] = joined.get(row.lang, " ") + "".join(w + " " for w in map(letters, row.text.split()) if w)
     return tuple(sorted((language, text) for language, text in joined.items() if text.strip()))
 

@@ -20,12 +20,14 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
 _LEAST = {"assign": 8, "access": 16, "hex": 32}
-# Candidates for learnt formats: long runs of credential characters with letters and digits.
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_MIXED = re.compile(r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]")
+# Candidates for learnt formats: whole runs of credential characters with letters and digits.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{8,}")
+_LETTER = re.compile(r"[A-Za-z]")
 # Texts that none of the patterns can match are told apart without leaving Arrow.
-_ANY = r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]|[0-9a-f]{32}|[A-Za-z0-9+/_=-]{16}"
+_ANY = r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]|[0-9a-f]{32}|[0-9][A-Za-z+/_=-]|[A-Za-z+/_=-][0-9]"
 
+# A candidate of this length may be part of a longer credential; shorter ones need a format as short.
+PART = 16
 # Labelled credentials per kind from which the formats are learnt.
 SAMPLE = 400
 
@@ -67,6 +69,7 @@ class FormatAutomaton:
         scores = sorted(map(self.score, samples))
         # What nearly all labelled credentials reach.
         self.least = scores[len(scores) // 100] if scores else float("inf")
+        self.shortest = min([PART, *map(len, samples)])
 
     def _merge(self) -> None:
         kept = [0]
@@ -128,7 +131,7 @@ class FormatAutomaton:
         return total / (len(text) + 1)
 
     def accepts(self, text: str) -> bool:
-        return self.score(text) >= self.least
+        return len(text) >= self.shortest and self.score(text) >= self.least
 
 
 def base_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -143,7 +146,7 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 def _candidates(text: str, base: list[tuple]) -> list[tuple[int, int, int, str]]:
     return [(m.start(), 3, m.end(), m[0]) for m in _CANDIDATE.finditer(text)
-            if _MIXED.search(m[0]) and not any(s < m.end() and m.start() < e for s, _, e, _ in base)]
+            if _LETTER.search(m[0]) and not any(s < m.end() and m.start() < e for s, _, e, _ in base)]
 
 
 def find_spans(texts: pa.Array, formats: list[FormatAutomaton]) -> pa.Array:

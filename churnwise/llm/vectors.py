@@ -29,7 +29,12 @@ def _bounds(size: int) -> np.ndarray:
     return np.linspace(0, size, min(SUBSPACES, size) + 1).astype(int)
 
 
-def _locate(width: float):
+def _budget(size: int, least: float) -> float:
+    """The squared distance that the closest subspace of two linked vectors may hold at most."""
+    return 2 * (1 - least) / (len(_bounds(size)) - 1) + 1e-9
+
+
+def _locate(least: float):
     """Cut the first axis of every subspace into cells as wide as the distance that a subspace may hold."""
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -37,7 +42,7 @@ def _locate(width: float):
             for vector in batch.column(3).to_pylist():
                 vector = np.array(vector, np.float64)
                 unit = vector / np.linalg.norm(vector)
-                cells.append(np.floor(rotated(unit)[_bounds(len(unit))[:-1]] / width).astype(np.int64))
+                cells.append(np.floor(rotated(unit)[_bounds(len(unit))[:-1]] / _budget(len(unit), least)**0.5).astype(np.int64))
                 packed.append(unit.tobytes())
                 sizes.append(len(unit))
             yield pa.record_batch([*batch.columns[:3], pa.array(packed, pa.binary()), pa.array(sizes, pa.int32()),
@@ -69,7 +74,7 @@ def _links(least: float):
         bounds = _bounds(unit.shape[1])
         part = turned[:, bounds[subspace]:bounds[subspace + 1]]
         square = (part**2).sum(1)
-        budget = 2 * (1 - least) / (len(bounds) - 1) + 1e-9
+        budget = _budget(unit.shape[1], least)
         links, left, right = np.zeros(len(ids), np.int64), [], []
         one = np.flatnonzero(tile == i)
         two = one if i == j else np.flatnonzero(tile == j)
@@ -125,8 +130,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         F.min("vec_id").alias("first"), F.count("*").alias("n")), "vectors")
     heads = rows.where("usable").join(classes.withColumnRenamed("first", "vec_id"), [*same, "vec_id"]).dropDuplicates(
         [*same, "vec_id"]).select("vec_id", "label", "n", "embedding")
-    width = (2 * (1 - least) / SUBSPACES) ** 0.5 * (1 + 1e-9)
-    placed = materialise(heads.mapInArrow(_locate(width), _CELLS), "vectors")
+    placed = materialise(heads.mapInArrow(_locate(least), _CELLS), "vectors")
 
     visits = placed.select("*", F.posexplode("cells").alias("subspace", "own")).select(
         "*", F.explode(F.array(F.lit(0), F.lit(1))).alias("step")).select(

@@ -115,6 +115,46 @@ def test_decontamination(spark):
     assert {r.doc_id for r in near.collect()} == {0, 2, 5}
 
 
+@pytest.mark.parametrize("block", [1 << 20, 5])
+def test_repeated_documents_keep_their_rows(spark, block):
+    item = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, item), (1, item), (None, item), (None, item), (1, "other " + item), (2, None)], DOCS)
+    items = spark.createDataFrame([(1, item), (2, "w3 w4"), (3, "no match here")], "item_id long, text string")
+    rows = decontamination.benchmark_matches(docs, items, block_words=block).collect()
+    assert sorted((r.doc_id or 0, len(r.items or [])) for r in rows) == [(0, 2), (0, 2), (1, 2), (1, 2), (1, 2), (2, 0)]
+
+
+@pytest.mark.parametrize("size", [2, 3, 5])
+def test_short_vectors_lose_no_link(spark, size):
+    rng = np.random.default_rng(size)
+    unit = rng.standard_normal((400, size))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    docs = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(unit)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in vectors.near_vectors(docs).collect()}
+    assert [got[i] for i in range(400)] == ((unit @ unit.T >= 0.93).sum(1) - 1).tolist()
+
+
+def test_short_credentials_are_scored(spark):
+    """Credentials made up for the test: ten characters, learnt from assignments and found without one."""
+    rng = random.Random(14)
+    make = lambda: "kx" + "".join(rng.choices("0123456789", k=8))
+    docs = spark.createDataFrame([(i, f"token={make()}") for i in range(80)] + [
+        (100, f"see {make()} here"), (101, "in 2019 the a4-size covid2019 page 12345678")], DOCS)
+    found = docs.select("doc_id", secrets.secret_spans(spark, secrets.learn_formats(docs), "text").alias("s")).where("doc_id >= 100")
+    assert {r.doc_id: [s.kind for s in r.s] for r in found.collect()} == {100: [3], 101: []}
+
+
+def test_languages_are_learnt_from_whole_texts(spark):
+    """The words that tell two languages apart stand at the end of long texts."""
+    same = "la " * 300
+    rows = [(i, same + ("xyx zyz " if i % 2 else "pqp qrq ") * 40, "a" if i % 2 else "b") for i in range(40)]
+    docs = spark.createDataFrame(rows + rows[:1] * 500, DOCS + ", lang string")
+    models = language.sample_languages(docs)
+    assert all(len(text) < language.SAMPLE_CHARS + 2000 for _, text in models)
+    got = docs.withColumn("p", language.predicted_language(spark, models, F.substring("text", 880, 2000))).collect()
+    assert all(r.p.lang_pred == r.lang for r in got)
+
+
 def test_language_held_out(spark):
     rng = random.Random(6)
     english, german = WORDS, "der die und winter berg unter stein licht fluss garten langsam fenster brief silbern".split()
