@@ -244,6 +244,18 @@ def test_pipeline_keeps_documents_without_id_or_language(spark, tmp_path):
         (text, i if i % 2 else None, "und") for i, text in enumerate(texts))
 
 
+def test_pipeline_masks_secrets_and_leaves_other_columns_alone(spark, tmp_path):
+    """A credential made up for the test; the columns' names are those that the stages might use themselves."""
+    text = sentence(random.Random(15), 40)
+    rows = [(1, text + " password=abc12345", "en", 7, "f", "s", "r"), (2, sentence(random.Random(16), 40), None, 8, "f", "s", "r")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, row_id int, _found string, secrets string, row string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    clean = {r.doc_id: r for r in corpus_pipeline.without_secrets(spark, kept, "").collect()}
+    assert clean[1].text == text + " [secret]" and clean[2].text == rows[1][1] and clean[2].lang == "en"
+    assert all((r["_found"], r.secrets, r.row) == ("f", "s", "r") for r in clean.values())
+    assert len({r.row_id for r in clean.values()}) == 2
+
+
 def test_pipeline_keeps_one_of_repeated_rows(spark):
     text, other = sentence(random.Random(12), 80), sentence(random.Random(13), 80)
     rows = [(0, None, text), (1, 7, text), (2, 5, text), (3, 5, text), (4, 5, text + " end"), (5, 5, other)]
