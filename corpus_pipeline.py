@@ -20,13 +20,13 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Drop documents without a letter and label the unlabelled ones that stay, as 'und' if no language can be learnt.
 
     Every row gets a key, ``row_id``, by which the later stages tell rows
-    apart: ids may be missing or repeated.
+    apart: ids may be missing or repeated.  It replaces a column of that name.
     """
-    # Rows without an id are sampled by their text.
-    languages = sample_languages(docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))))
-    found = docs.withColumn("row_id", F.monotonically_increasing_id()).where(F.col("text").rlike(r"\p{L}")).withColumn(
-        "_found", predicted_language(spark, languages, "text"))
-    return found.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns, "row_id")
+    found = docs.drop("row_id").where(F.col("text").rlike(r"\p{L}")).select(
+        F.struct("*").alias("row"), predicted_language(spark, sample_languages(docs), "text").alias("found"))
+    columns = [F.coalesce("row.lang", "found.lang_pred").alias("lang") if c == "lang" else f"row.`{c}`"
+               for c in docs.columns if c != "row_id"]
+    return found.select(*columns, F.monotonically_increasing_id().alias("row_id"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,9 +46,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask credentials in the texts that hold some."""
-    clean = docs.withColumn("_secrets", secret_spans(spark, learn_formats(docs), "text")).withColumn(
-        "text", masked(F.col("text"), F.col("_secrets")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("row"), secret_spans(spark, learn_formats(docs), "text").alias("secrets"))
+    clean = found.withColumn("clean", masked(F.col("row.text"), F.col("secrets")))
+    own = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
+    return clean.select(*[own.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
