@@ -211,3 +211,6 @@ INTEGER = FeatureSpec([], spec.STRING_FIELDS, spec.NUMERIC, drop_first=True,
 # The tree baselines' inputs: the serving columns without scaling.
 SERVING_UNSCALED = FeatureSpec(spec.BINARY, spec.CATEGORICAL, spec.NUMERIC, drop_first=True,
                                scale="none", scale_all=False, numeric_first=False)
+# The notebooks' inputs without scaling, for models that are scaled each on its own rows.
+BASELINE_UNSCALED = FeatureSpec([], spec.STRING_FIELDS, spec.NUMERIC, drop_first=False,
+                                scale="none", scale_all=False, numeric_first=True)

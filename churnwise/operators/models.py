@@ -40,73 +40,87 @@ class LogisticModel:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.logit(features)))
 
 
-def _newton_sums(rows: DataFrame, w: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """Gradient, Hessian and log loss sums of the data part, one partial per partition."""
-    spark = rows.sparkSession
-    blob = spark.sparkContext.broadcast(w)
+def _newton_sums(rows: DataFrame, weights: dict[int, np.ndarray], center: np.ndarray, scale: np.ndarray) -> dict:
+    """Gradient, Hessian and log-loss sums of several models' training rows, one partial per partition."""
+    shared = rows.sparkSession.sparkContext.broadcast(weights)
 
     def run(it):
-        wv = blob.value
-        g = np.zeros(width + 1)
-        h = np.zeros((width + 1, width + 1))
-        loss = 0.0
+        sums = {}
         for pdf in it:
             if len(pdf) == 0:
                 continue
-            x = np.vstack([np.asarray(f, dtype=np.float64) for f in pdf["features"]])
-            x = np.hstack([x, np.ones((len(x), 1))])
-            y = pdf["label"].to_numpy(dtype=np.float64)
-            z = x @ wv
-            p = 1.0 / (1.0 + np.exp(-z))
-            g += x.T @ (p - y)
-            h += x.T @ (x * (p * (1 - p))[:, None])
-            loss += float(np.sum(np.maximum(z, 0) - z * y + np.log1p(np.exp(-np.abs(z)))))
+            raw, targets = (np.vstack([np.asarray(v, dtype=np.float64) for v in pdf[c]]) for c in ("features", "targets"))
+            for m, w in shared.value.items():
+                own = ~np.isnan(targets[:, m])
+                x = np.hstack([(raw[own] - center[m]) / scale[m], np.ones((own.sum(), 1))])
+                y, z = targets[own, m], x @ w
+                p = 1.0 / (1.0 + np.exp(-z))
+                loss = np.sum(np.maximum(z, 0) - z * y + np.log1p(np.exp(-np.abs(z))))
+                for name, value in (("g", x.T @ (p - y)), ("h", x.T @ (x * (p * (1 - p))[:, None])), ("loss", loss)):
+                    sums[f"{name}{m}"] = sums.get(f"{name}{m}", 0) + value
         buf = io.BytesIO()
-        np.savez(buf, g=g, h=h)
-        yield pd.DataFrame({"sums": [buf.getvalue()], "loss": [loss]})
-
-    def decode(row) -> dict:
-        z = np.load(io.BytesIO(bytes(row["sums"])))
-        return {"g": z["g"], "h": z["h"], "loss": float(row["loss"])}
-
-    total = tree_sum(rows.select("features", "label").mapInPandas(run, "sums binary, loss double"), decode)
-    blob.unpersist()
-    return total["g"], total["h"], total["loss"]
-
-
-def fit_logistic(train: DataFrame, c: float = 1.0, tol: float = 1e-10, max_iter: int = 50) -> LogisticModel:
-    """L2 logistic regression minimising 0.5 |w|^2 + C sum(log loss), intercept unpenalised.
-
-    Newton's method with step halving: each iteration is one Spark job that
-    sums the gradient and the (d+1) x (d+1) Hessian per partition, so only
-    those sums reach the driver.  It reaches the unique optimum to machine
-    precision in a few iterations, where first-order solvers stall on the
-    nearly collinear one-hot blocks.
+        np.savez(buf, **sums)
+        yield pd.DataFrame({"sums": [buf.getvalue()]})
+
+    total = tree_sum(rows.select("features", "targets").mapInPandas(run, "sums binary"),
+                     lambda row: dict(np.load(io.BytesIO(bytes(row["sums"])))))
+    shared.unpersist()
+    return total
+
+
+def fit_logistics(rows: DataFrame, center: np.ndarray, scale: np.ndarray, c: float = 1.0, tol: float = 1e-10,
+                  max_iter: int = 50) -> list[LogisticModel]:
+    """Fit several L2 logistic regressions on one table, all in the same Spark jobs.
+
+    ``targets`` of a row (features, targets) holds its label for each model,
+    and null for a model that must not see the row.  Model m learns from the
+    features less ``center[m]`` and divided by ``scale[m]``, and returns
+    weights for the features as they are.  Each minimises 0.5 |w|^2 +
+    C sum(log loss), intercept unpenalised.
+
+    Newton's method with step halving: each job sums the gradient and the
+    (d+1) x (d+1) Hessian of every unfinished model, so only those sums reach
+    the driver.  It reaches the unique optimum to machine precision in a few
+    iterations, where first-order solvers stall on the nearly collinear
+    one-hot blocks.
     """
     # Every iteration re-reads the rows: read them from a written table, not their lineage.
-    train = materialise(train.select(F.col("features").cast("array<double>").alias("features"),
-                                     F.col("label").cast("double").alias("label")), "logistic_rows")
-    width = len(train.select("features").first()[0])
+    rows = materialise(rows.select(F.col("features").cast("array<double>").alias("features"),
+                                   F.col("targets").cast("array<double>").alias("targets")), "logistic_rows")
+    models, width = center.shape
     reg = np.eye(width + 1) / c
     reg[-1, -1] = 0.0
-    w = np.zeros(width + 1)
-    g, h, loss = _newton_sums(train, w, width)
-    it = 0
-    for it in range(1, max_iter + 1):
-        grad = c * g + reg @ w
-        step = np.linalg.solve(c * h + reg, grad)
-        objective = c * loss + 0.5 * float(w[:-1] @ w[:-1])
-        t = 1.0
-        while True:
-            w_new = w - t * step
-            g2, h2, loss2 = _newton_sums(train, w_new, width)
-            if c * loss2 + 0.5 * float(w_new[:-1] @ w_new[:-1]) <= objective + 1e-12 * abs(objective) or t < 1e-6:
-                break
-            t /= 2
-        w, g, h, loss = w_new, g2, h2, loss2
-        if np.max(np.abs(t * step)) < tol * max(1.0, np.max(np.abs(w))):
-            break
-    return LogisticModel(w[:-1].copy(), float(w[-1]), it)
+    penalised = lambda w, loss: c * loss + 0.5 * float(w[:-1] @ w[:-1])
+    trial = {m: np.zeros(width + 1) for m in range(models)}  # the weights that the next job tries
+    done, step, part = {}, {}, dict.fromkeys(trial, 1.0)
+    reached, rounds = dict.fromkeys(trial, np.inf), dict.fromkeys(trial, 0)
+    while trial:
+        sums = _newton_sums(rows, trial, center, scale)
+        for m, w in list(trial.items()):
+            objective = penalised(w, float(sums.get(f"loss{m}", 0.0)))
+            if objective > reached[m] + 1e-12 * abs(reached[m]) and part[m] >= 1e-6:
+                trial[m] = w + part[m] / 2 * step[m]  # from w - part * step back to half the way
+                part[m] /= 2
+                continue
+            small = m in step and np.max(np.abs(part[m] * step[m])) < tol * max(1.0, np.max(np.abs(w)))
+            if small or rounds[m] == max_iter or f"g{m}" not in sums:
+                done[m] = trial.pop(m)
+                continue
+            reached[m], part[m], rounds[m] = objective, 1.0, rounds[m] + 1
+            step[m] = np.linalg.solve(c * sums[f"h{m}"] + reg, c * sums[f"g{m}"] + reg @ w)
+            trial[m] = w - step[m]
+    raw = {m: w[:-1] / scale[m] for m, w in done.items()}
+    return [LogisticModel(raw[m], float(done[m][-1] - raw[m] @ center[m]), rounds[m]) for m in range(models)]
+
+
+def fit_logistic(train: DataFrame, c: float = 1.0, tol: float = 1e-10, max_iter: int = 50) -> LogisticModel:
+    """L2 logistic regression on the rows (features, label) of ``train``; see :func:`fit_logistics`."""
+    first = train.select("features").first()
+    if first is None:
+        raise ValueError("there are no training rows to fit a logistic regression on")
+    width = len(first[0])
+    rows = train.select("features", F.array(F.col("label").cast("double")).alias("targets"))
+    return fit_logistics(rows, np.zeros((1, width)), np.ones((1, width)), c, tol, max_iter)[0]
 
 
 def logistic_scores(model, df: DataFrame, keep: list[str]) -> DataFrame:

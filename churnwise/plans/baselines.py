@@ -3,7 +3,8 @@ five-fold cross-validation, and tree baselines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import spec
@@ -70,25 +71,48 @@ def baseline_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_on_split(spark, _split(_clean(spark, data_dir)))
 
 
+def fit_on_targets(rows: DataFrame, models: int) -> tuple[E.FittedFeatures, list[Md.LogisticModel], dict[int, tuple[int, int]]]:
+    """The logistic baseline fitted several times over ``rows``, with their unscaled features and each fit's rows and positives.
+
+    ``targets`` of a row has its label for each model, or null where the model
+    must not see it.  Numbers are standardised over each model's own rows.  A
+    category that those rows lack keeps the weight 0, as if it had no column.
+    """
+    fitted = E.BASELINE_UNSCALED.fit(rows)
+    seen = rows.select(F.posexplode("targets").alias("model", "target"), *spec.NUMERIC).where("target is not null")
+    stats = {r.model: r for r in seen.groupBy("model").agg(
+        F.count("*").alias("rows"), F.sum("target").alias("positives"), *[F.avg(c).alias(f"mean_{c}") for c in spec.NUMERIC],
+        *[F.stddev_pop(c).alias(f"std_{c}") for c in spec.NUMERIC]).collect()}
+    center, scale = np.zeros((models, fitted.width)), np.ones((models, fitted.width))
+    for m, r in stats.items():  # the numbers come first
+        center[m, :len(spec.NUMERIC)] = [r[f"mean_{c}"] for c in spec.NUMERIC]
+        scale[m, :len(spec.NUMERIC)] = [r[f"std_{c}"] or 1.0 for c in spec.NUMERIC]
+    return fitted, Md.fit_logistics(fitted.transform(rows, ["targets"]), center, scale), {
+        m: (r["rows"], int(r.positives)) for m, r in stats.items()}
+
+
+def score_by(models: list[Md.LogisticModel], which: Column) -> Column:
+    """Score of a row's ``features`` by the model with the number ``which``."""
+    weights = F.array(*[F.array(*map(F.lit, [*map(float, m.coefficients), m.intercept])) for m in models])[which]
+    inputs = F.concat("features", F.array(F.lit(1.0)))
+    logit = F.aggregate(F.zip_with(inputs, weights, lambda x, w: x * w), F.lit(0.0), lambda total, x: total + x)
+    return 1 / (1 + F.exp(-logit))
+
+
 def cross_validation_report(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
-    """Refit features and the logistic model on k-1 folds, score the held-out fold, summarise.
+    """Refit scaling and the logistic model on k-1 folds, score the held-out fold, summarise.
 
-    Per-fold metrics are stored beside the summary.
+    All folds are fitted in the same jobs and scored in one.  Per-fold metrics
+    are stored beside the summary.
     """
     rows = S.stratified_folds(_clean(spark, data_dir), spec.KEY, k)
     path = out_dir or source_dir(spark, data_dir, "cross_validation")
+    rows = rows.withColumn("targets", F.array(*[F.when(F.col("fold") != i, F.col("label").cast("double")) for i in range(k)]))
     rows.write.mode("overwrite").parquet(f"{path}/rows")
     rows = spark.read.parquet(f"{path}/rows")
-    per_fold = None
-    for fold in range(k):
-        train = rows.where(F.col("fold") != fold)
-        held = rows.where(F.col("fold") == fold)
-        fitted = E.BASELINE.fit(train)
-        model = Md.fit_logistic(fitted.transform(train, ["label"]))
-        scored = Md.logistic_scores(model, fitted.transform(held, [spec.KEY, "label"]), [spec.KEY, "label"])
-        m = Md.scored_metrics(scored).select(F.lit(fold).alias("fold"), *METRICS)
-        per_fold = m if per_fold is None else per_fold.unionByName(m)
-    per_fold.write.mode("overwrite").parquet(f"{path}/per_fold")
+    fitted, models, _ = fit_on_targets(rows, k)
+    scored = fitted.transform(rows, ["fold", "label"]).select("fold", "label", score_by(models, F.col("fold")).alias("score"))
+    Md.scored_metrics(scored, by=["fold"]).select("fold", *METRICS).write.mode("overwrite").parquet(f"{path}/per_fold")
     stored = spark.read.parquet(f"{path}/per_fold")
     recs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in METRICS])
     long = stored.select("fold", F.inline(recs))

@@ -59,3 +59,17 @@ def test_trees(spark, sf001):
     assert set(rows) == {"decision_tree", "random_forest", "gradient_boosting"}
     for r in rows.values():
         assert 0.55 < r.roc_auc <= 1 and 0 <= r.recall <= 1 and 0 <= r.precision <= 1
+
+
+def test_folds_fitted_together_equal_single_fits(spark, sf001, tmp_path):
+    """Each fold's model scores its held-out rows as one that was fitted alone on the other folds."""
+    J.cross_validation_report(spark, sf001, k=3, out_dir=str(tmp_path))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    together = {r.fold: r for r in spark.read.parquet(str(tmp_path / "per_fold")).collect()}
+    alone = J.Md.scored_metrics(J.logistic_test_scores(rows.where("fold <> 1"), rows.where("fold = 1"))).first()
+    assert all(together[1][m] == pytest.approx(alone[m], abs=1e-9) for m in J.METRICS)
+
+
+def test_no_training_rows_are_named(spark):
+    with pytest.raises(ValueError, match="no training rows"):
+        J.Md.fit_logistic(spark.createDataFrame([], "features array<double>, label int"))
