@@ -19,6 +19,10 @@ from churnwise.session import materialise
 from churnwise.sources.tables import read_if_present
 
 
+# A field with more distinct values is no category, and would fill the driver.
+MOST_CATEGORIES = 10_000
+
+
 def binary_words(col: Column) -> Column:
     """Two-valued text to 0/1 by the fixed word lists after lower-casing (no trimming); else null."""
     low = F.lower(col)
@@ -57,8 +61,11 @@ def fit_categories(df: DataFrame, fields: list[str], null_as_category: bool = Fa
     elif not null_as_category:
         long = long.where(F.col("value").isNotNull())
     found: dict[str, list] = {f: [] for f in fields}
-    for r in long.distinct().collect():
+    for r in long.distinct().limit(MOST_CATEGORIES * len(fields) + 1).collect():
         found[r.field].append(r.value)
+    widest = max(found, key=lambda f: len(found[f]), default=None)
+    if widest and len(found[widest]) > MOST_CATEGORIES:
+        raise ValueError(f"{widest} has over {MOST_CATEGORIES} distinct values: clean it before encoding it")
     return {f: sorted(v for v in vals if v is not None) + ([None] if None in vals else []) for f, vals in found.items()}
 
 

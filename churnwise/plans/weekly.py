@@ -113,6 +113,8 @@ def weekly_churn_scoring(spark: SparkSession, data_dir: str, week=None, run_time
     """
     snapshots = read_table(spark, data_dir, "weekly_snapshots")
     week = week or _latest_week(snapshots)
+    if week is None:
+        raise ValueError("weekly_snapshots is empty: there is no week to score")
     if isinstance(week, str):
         week = dt.date.fromisoformat(week)
     run_time = run_time or dt.datetime.combine(week, dt.time(6, 0))
@@ -201,7 +203,7 @@ def prediction_export(spark: SparkSession, data_dir: str, run_id: str | None = N
     rows = log.where((F.col("run_id") == run_id) & F.col("churn").isNotNull()).dropDuplicates(["prediction_id"])
     newest = R.newest_per(rows.select(spec.KEY, "churn", "scored_at", "prediction_id"), [spec.KEY])
     export = newest.select(spec.KEY, F.col("churn").cast("int").alias("churn"), F.col("scored_at").alias("timestamp"))
-    path = out_dir or _out(spark, data_dir, "exports", run_id)
+    path = out_dir or _out(spark, data_dir, "exports", run_id or "no-run")
     write_export(export, path, fmt)
     return export
 

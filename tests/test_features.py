@@ -109,3 +109,11 @@ def test_strict_one_hot_without_drop_fails_on_unseen(spark, sf001):
     # The weekly report carries values never seen in the labelled extract.
     with pytest.raises(Exception, match="unseen value"):
         strict_one_hot(spark, sf001, fieldname="customerID", drop_first=False).collect()
+
+
+def test_a_field_with_too_many_values_is_named(spark, monkeypatch):
+    monkeypatch.setattr(E, "MOST_CATEGORIES", 20)
+    rows = spark.range(100).selectExpr("cast(id % 3 as string) as few", "cast(id as string) as many")
+    assert E.fit_categories(rows, ["few"]) == {"few": ["0", "1", "2"]}
+    with pytest.raises(ValueError, match="many has over 20"):
+        E.fit_categories(rows, ["few", "many"])

@@ -79,3 +79,12 @@ def test_performance_history_appends_once(spark, sf001, tmp_path):
     n = J.monthly_performance_review(spark, sf001, history_path=path).count()
     J.monthly_performance_review(spark, sf001, history_path=path)
     assert spark.read.parquet(path).count() == n
+
+
+def test_empty_tables(spark, sf001, tmp_path):
+    """Without a run there is nothing to export; without a report the scoring job says so."""
+    for name in ("inference_log", "weekly_snapshots"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert J.prediction_export(spark, str(tmp_path)).count() == 0
+    with pytest.raises(ValueError, match="weekly_snapshots is empty"):
+        J.weekly_churn_scoring(spark, str(tmp_path))
