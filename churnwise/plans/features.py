@@ -13,8 +13,10 @@ from churnwise import spec
 from churnwise.operators import encode as E
 from churnwise.operators import split as S
 from churnwise.operators.clean import clean_labelled, drop_exact_repeats, one_row_per_key, valid_report_rows
+from churnwise.operators.columns import bool_to_int, drop_non_features
 from churnwise.plans.sql_forms import CLEAN_LABELLED_CTE, errors_array, strict_number
 from churnwise.session import source_dir
+from churnwise.sources.sinks import write_table
 from churnwise.sources.tables import read_table
 
 SCRIPT_FRACTIONS = [0.2, 0.15]
@@ -122,6 +124,22 @@ def dummy_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(spec.KEY, F.array_compact(F.array(*names)).alias("true_dummies"))
 
 
+def processed_training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned extract without id and label, its flags as 0/1 and its text fields as dummies, written for the next stage.
+
+    Two-valued answers become one 0/1 column each; the other text fields one
+    column for each category but the first.
+    """
+    rows = fit_rows(spark, data_dir)
+    flags = [f for f in spec.BINARY if spec.DOMAINS[f] == spec.YES_NO]
+    fields = [f for f in spec.STRING_FIELDS if f not in flags]
+    dummies = [E.indicator(F.col(f), c).alias(E.category_name(f, c))
+               for f, found in E.fit_categories(rows, fields).items() for c in found[1:]]
+    features = drop_non_features(rows, [spec.KEY, spec.LABEL, "label"])
+    wide = bool_to_int(bool_to_int(features, flags).select(*spec.NUMERIC, *flags, *dummies))
+    return spark.read.parquet(write_table(wide, out_dir or source_dir(spark, data_dir, "processed", "customer_base")))
+
+
 def fit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_labelled(read_table(spark, data_dir, "customer_base"))
 

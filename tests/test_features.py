@@ -117,3 +117,14 @@ def test_a_field_with_too_many_values_is_named(spark, monkeypatch):
     assert E.fit_categories(rows, ["few"]) == {"few": ["0", "1", "2"]}
     with pytest.raises(ValueError, match="many has over 20"):
         E.fit_categories(rows, ["few", "many"])
+
+
+def test_processed_table_holds_numbers_only(spark, sf001, tmp_path):
+    out = J.processed_training_table(spark, sf001, str(tmp_path / "p"))
+    rows = J.fit_rows(spark, sf001)
+    assert not {"customerID", "Churn", "label", "gender"} & set(out.columns)
+    assert {t for _, t in out.dtypes} <= {"int", "double"} and out.count() == rows.count()
+    sums = out.agg(F.sum("Partner").alias("p"), F.sum("gender_Male").alias("m"), F.sum("Contract_Two year").alias("c")).first()
+    want = rows.agg(F.count_if(F.col("Partner") == "Yes").alias("p"), F.count_if(F.col("gender") == "Male").alias("m"),
+                    F.count_if(F.col("Contract") == "Two year").alias("c")).first()
+    assert tuple(sums) == tuple(want)
