@@ -45,3 +45,19 @@ def test_small_network(spark, sf001, tmp_path):
     # Predicting the share of customers who leave for everyone errs by share * (1 - share).
     share = spark.read.parquet(f"{sf001}/customer_base.parquet").selectExpr("avg(int(Churn = 'Yes'))").first()[0]
     assert out["test"].mse < share * (1 - share)
+
+
+def test_learning_curve_marks_the_kept_epoch(spark, sf001, tmp_path):
+    rows = J.network_learning_curve(spark, sf001, model_dir=str(tmp_path)).orderBy("epoch").collect()
+    assert [r.epoch for r in rows] == list(range(1, len(rows) + 1))
+    best = min(rows, key=lambda r: (r.val_loss, r.epoch))
+    assert [r.epoch for r in rows if r.is_best] == [best.epoch]
+
+
+def test_evaluation_judges_every_model_on_the_same_rows(spark, sf001, tmp_path):
+    rows = {r.model: r for r in J.model_evaluation(spark, sf001, model_dir=str(tmp_path)).collect()}
+    assert set(rows) == {"network", "majority", "logistic", "decision_tree", "random_forest", "gradient_boosting"}
+    assert len({(r.tp + r.fn, r.fp + r.tn) for r in rows.values()}) == 1
+    assert all(r.cost == 50 * r.fp + 500 * r.fn for r in rows.values())
+    assert rows["majority"].roc_auc is None and not rows["majority"].meets_slo
+    assert all(0.5 < r.roc_auc <= 1 for m, r in rows.items() if m != "majority")
