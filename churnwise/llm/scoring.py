@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.words import Words, hash_words, mix, slices
-from churnwise.session import materialise
+from churnwise.session import materialise, run_dir
 from churnwise.sources.tables import read_table
 
-# Most bits of one block of the filter, which a task holds; a larger corpus has more blocks.
+# Most bits of one block of the filter, which one task builds; a larger corpus has more blocks.
 BLOCK_BITS = 1 << 25
+# Bits of the filter that every worker holds at a time.
+HELD_BITS = 1 << 28
 BITS_PER_ENTRY, PROBES = 10, 4
 # Counts are kept as powers of this base.
 BASE = 1.5
@@ -162,53 +165,90 @@ def _ngrams(tokens: np.ndarray) -> np.ndarray:
     return np.r_[words_of(tokens), pairs_of(tokens)]
 
 
-def _split(blocks: int):
-    """The distinct n-grams of each run of texts, in one row for each block of the filter."""
+def _split(blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of the distinct n-grams of each run of texts, in one row for each block of the filter."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                run, use, n, words, places = (batch.column(c)[i].as_py() for c in range(5))
+                n, words, places = (batch.column(c)[i].as_py() for c in range(3))
                 keys, counts = np.unique(_ngrams(_unpack(words, places, n)), return_counts=True)
-                counts = counts.astype(np.uint32) if use != SCORED else np.zeros(len(keys), np.uint32)
+                counts = counts.astype(np.uint32)
                 cuts = np.searchsorted(_block(keys, blocks), np.arange(blocks + 1))
                 part = [(b, _pack_keys(keys[lo:hi]), counts[lo:hi].tobytes())
                         for b, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])) if hi > lo]
-                yield pa.record_batch([
-                    pa.array([run] * len(part), pa.int64()), pa.array([use] * len(part), pa.int32()),
-                    *(pa.array(column, kind) for column, kind in zip(zip(*part), (pa.int32(), pa.binary(), pa.binary())))],
-                    names=["run", "use", "block", "keys", "counts"])
+                yield pa.record_batch([pa.array(column, kind) for column, kind in zip(
+                    zip(*part), (pa.int32(), pa.binary(), pa.binary()))], names=["block", "keys", "counts"])
     return split
 
 
-def _look_up(table: pa.Table) -> pa.Table:
-    """Count one block's n-grams into its filter and look up those of each scored run there."""
-    packed = table["keys"].to_pylist()
-    keys, place = np.unique(np.concatenate([_unpack_keys(k) for k in packed]), return_inverse=True)
+def _fill(table: pa.Table) -> pa.Table:
+    """The bits of one block, from the summed counts of its n-grams."""
+    keys, place = np.unique(np.concatenate([_unpack_keys(k) for k in table["keys"].to_pylist()]), return_inverse=True)
     counts = np.bincount(place, np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32), len(keys))
-    kept = counts > 0
-    level = CountFilter.of(keys[kept], level_of(counts[kept])).levels(keys)[place]
-    ends = np.cumsum([len(k) // 8 for k in packed])
-    scored = np.flatnonzero(table["use"].to_numpy() != LEARNT)
-    levels = [level[ends[i] - len(packed[i]) // 8:ends[i]].tobytes() for i in scored]
-    return pa.table({"run": table["run"].take(scored), "block": table["block"].take(scored),
-                     "levels": pa.array(levels, pa.binary())})
-
-
-def ngram_levels(runs: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
-    """Levels of the distinct n-grams of every scored run, in order of their keys, as a list of blocks.
-
-    The filter has an entry for every level of every n-gram.  It is cut by
-    hash range into blocks of at most ``bits`` bits, and each block is built
-    and asked in one task, so neither a worker nor the driver ever holds the
-    whole filter.
+    made = CountFilter.of(keys, level_of(counts))
+    return pa.table({"block": table["block"].slice(0, 1), "size": pa.array([made.size], pa.int64()),
+                     "bits": pa.array([made.bits.tobytes()], pa.binary())})
+
+
+def _probe(shared: Broadcast[dict[int, CountFilter]], blocks: int, first: int,
+           last: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Levels of each run's distinct n-grams that belong to the blocks from ``first`` to ``last``."""
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                run, n, words, places = (batch.column(c)[i].as_py() for c in range(4))
+                keys = _ngrams(_unpack(words, places, n))
+                block = _block(keys, blocks)
+                keys = np.unique(keys[(block >= first) & (block <= last)])
+                cuts = np.searchsorted(_block(keys, blocks), np.arange(first, last + 2))
+                levels = np.zeros(len(keys), np.uint8)
+                for b, made in shared.value.items():
+                    part = slice(cuts[b - first], cuts[b - first + 1])
+                    levels[part] = made.levels(keys[part])
+                yield pa.record_batch([pa.array([run], pa.int64()), pa.array([first], pa.int32()),
+                                       pa.array([levels.tobytes()], pa.binary())], names=["run", "first", "levels"])
+    return probe
+
+
+def build_filter(runs: DataFrame, blocks: int) -> DataFrame:
+    """The filter of the n-grams of ``runs`` (n, words, places), by hash range: ``block``, ``size`` and ``bits``.
+
+    Counts are summed and turned into bits block by block; only the bits are kept.
+    """
+    counts = runs.select("n", "words", "places").mapInArrow(_split(blocks), "block int, keys binary, counts binary")
+    return materialise(counts.groupBy("block").applyInArrow(_fill, "block int, size long, bits binary"), "ngram_filter")
+
+
+def ngram_levels(runs: DataFrame, bits: int = BLOCK_BITS, held_bits: int = HELD_BITS) -> DataFrame:
+    """Levels of the distinct n-grams of every scored run, in order of their keys, as a list of parts.
+
+    The filter has an entry for every level of every n-gram learnt, so it
+    grows with the corpus.  It is built once and broadcast in turns: each
+    turn sends the next blocks, ``held_bits`` and at most one block more, and
+    every run asks them for its n-grams of that hash range.
     """
-    tokens = runs.agg(F.sum("n")).first()[0] or 0
+    spark = runs.sparkSession
+    learnt, scored = runs.where(F.col("use") != SCORED), runs.where(F.col("use") != LEARNT)
+    tokens = learnt.agg(F.sum("n")).first()[0] or 0
     # An n-gram has no more entries than occurrences.
-    blocks = max(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(2 * tokens * BITS_PER_ENTRY / bits))
-    ngrams = runs.select("run", "use", "n", "words", "places").mapInArrow(
-        _split(blocks), "run long, use int, block int, keys binary, counts binary")
-    found = ngrams.groupBy("block").applyInArrow(_look_up, "run long, block int, levels binary")
-    return found.groupBy("run").agg(F.array_sort(F.collect_list(F.struct("block", "levels"))).levels.alias("levels"))
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(2 * tokens * BITS_PER_ENTRY / bits))
+    made = build_filter(learnt, blocks)
+    sizes = np.zeros(blocks, np.int64)
+    for row in made.select("block", "size").toLocalIterator():
+        sizes[row.block] = row.size
+    turn = (np.cumsum(sizes) - sizes) // held_bits
+    starts = np.flatnonzero(np.diff(turn, prepend=-1))
+    path = run_dir(spark, "ngram_levels")
+    for first, last in zip(starts.tolist(), [*(starts[1:] - 1).tolist(), blocks - 1]):
+        chosen = made.where(F.col("block").between(first, last)).toLocalIterator()
+        shared = spark.sparkContext.broadcast(
+            {row.block: CountFilter(np.frombuffer(row.bits, np.uint8), row.size) for row in chosen})
+        found = scored.select("run", "n", "words", "places").mapInArrow(
+            _probe(shared, blocks, first, last), "run long, first int, levels binary")
+        found.write.mode("append").parquet(path)
+        shared.destroy()
+    found = spark.read.schema("run long, first int, levels binary").parquet(path)
+    return found.groupBy("run").agg(F.array_sort(F.collect_list(F.struct("first", "levels"))).levels.alias("levels"))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -234,7 +274,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def score_texts(docs: DataFrame, training: DataFrame | Column, id_col: str = "doc_id", text_col: str = "text",
-                bits: int = BLOCK_BITS, head_words: int = HEAD_WORDS) -> DataFrame:
+                bits: int = BLOCK_BITS, held_bits: int = HELD_BITS, head_words: int = HEAD_WORDS) -> DataFrame:
     """Log10 probabilities of every row's whole text under models learnt from the rows of ``training``.
 
     ``training`` is a table, or a condition that chooses rows of ``docs``.
@@ -244,8 +284,8 @@ def score_texts(docs: DataFrame, training: DataFrame | Column, id_col: str = "do
     ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (single words with exact counts, 0.1 added to each) and
     ``score``: pairs of words smoothed with single words, both with counts
-    from a Bloom filter that grows with the training texts.  With no training rows every word is
-    unknown.  Rows repeated or without an id are scored each.
+    from a Bloom filter that grows with the training texts.  With no training
+    rows every word is unknown.  Rows repeated or without an id are scored each.
     """
     spark = docs.sparkSession
     ids, text = docs.schema[id_col].dataType.simpleString(), F.col(text_col).cast("string").alias("text")
@@ -304,7 +344,7 @@ def score_texts(docs: DataFrame, training: DataFrame | Column, id_col: str = "do
     runs = materialise(texts.mapInArrow(
         _gather, f"use int, n long, ids array<{ids}>, ends array<int>, words binary, places binary").withColumn(
         "run", F.monotonically_increasing_id()), "token_runs")
-    scored = runs.join(ngram_levels(runs, bits), "run").select("ids", "ends", "n", "words", "places", "levels").mapInArrow(
+    scored = runs.join(ngram_levels(runs, bits, held_bits), "run").select("ids", "ends", "n", "words", "places", "levels").mapInArrow(
         score, f"id {ids}, n_tokens long, n_head long, head_sum double, score double, rare array<long>")
     scored = materialise(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row").agg(

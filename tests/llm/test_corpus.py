@@ -219,8 +219,10 @@ def test_language_model_knows_every_ngram_of_any_corpus(spark, copies):
     def count(c):
         return scoring._COUNT_AT[scoring.level_of(np.array([c]))[0]]
 
-    # Far fewer bits a block than the n-grams need.
-    got = {r.doc_id: r.score for r in scoring.score_texts(docs, docs, bits=1 << 10).collect()}
+    # Far fewer bits a block, and in a worker at a time, than the n-grams need.
+    got = {r.doc_id: r.score for r in scoring.score_texts(docs, docs, bits=1 << 12, held_bits=1 << 14).collect()}
+    whole = {r.doc_id: r.score for r in scoring.score_texts(docs, docs, bits=1 << 12).collect()}
+    assert got == pytest.approx(whole)
     for i, text in enumerate(texts):
         tokens = [None, *text.split(), None]
         want = sum(np.log10(0.3 * min(count(pairs[a, b]), count(single[a])) / count(single[a])
