@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from churnwise.llm.components import connected_components, local_components
 from churnwise.session import materialise
 from churnwise.sources.tables import read_table
 
 SUBSPACES = 4
-# Vectors of a cell that a task compares with as many others.
-TILE = 1024
-
-_CELLS = "vec_id long, label long, n long, vector binary, size int, cells array<long>"
+# A label is cut into this many tiles at most, as each vector is sent to a task for every tile of its label ...
+TILES = 4
+# ... unless a tile would hold more vectors than this; labels of few vectors have fewer tiles.
+MOST_IN_TILE, LEAST_IN_TILE = 1 << 17, 1 << 10
+# Vectors compared at once with others, and links held until they are merged into groups.
+ROWS, OTHERS, LINKS = 1 << 8, 1 << 13, 1 << 20
 
 
 def rotation(size: int) -> np.ndarray:
@@ -34,76 +35,71 @@ def _budget(size: int, least: float) -> float:
     return 2 * (1 - least) / (len(_bounds(size)) - 1) + 1e-9
 
 
-def _locate(least: float):
-    """Cut the first axis of every subspace into cells as wide as the distance that a subspace may hold."""
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells, packed, sizes = [], [], []
-            for vector in batch.column(3).to_pylist():
-                vector = np.array(vector, np.float64)
-                unit = vector / np.linalg.norm(vector)
-                cells.append(np.floor(rotated(unit)[_bounds(len(unit))[:-1]] / _budget(len(unit), least)**0.5).astype(np.int64))
-                packed.append(unit.tobytes())
-                sizes.append(len(unit))
-            yield pa.record_batch([*batch.columns[:3], pa.array(packed, pa.binary()), pa.array(sizes, pa.int32()),
-                                   pa.array(cells, pa.list_(pa.int64()))],
-                                  names=["vec_id", "label", "n", "vector", "size", "cells"])
-
-    turns: dict[int, np.ndarray] = {}
-
-    def rotated(unit: np.ndarray) -> np.ndarray:
-        if len(unit) not in turns:
-            turns[len(unit)] = rotation(len(unit))
-        return unit @ turns[len(unit)]
-
-    return locate
-
-
 def _links(least: float):
-    """Exact links among the vectors of one cell, each pair counted in the subspace where it is closest.
+    """Exact links between two tiles of a label, each pair counted in the subspace where it is closest.
 
     The closest of k subspaces holds at most a k-th of a pair's squared
-    distance, so every link is found in exactly one subspace.
+    distance, so every link is found in exactly one subspace.  There, vectors
+    are sorted by the first axis, and each meets those within that distance on it.
     """
     def link(table: pa.Table) -> pa.Table:
-        ids, n = table["vec_id"].to_numpy(), table["n"].to_numpy()
-        home, tile = table["home"].to_numpy(), table["tile"].to_numpy()
-        subspace, i, j = (table[c][0].as_py() for c in ("subspace", "i", "j"))
-        unit = np.frombuffer(b"".join(table["vector"].to_pylist()), np.float64).reshape(len(ids), -1)
+        table = table.sort_by("vec_id")
+        ids, n, tile = (table[c].to_numpy() for c in ("vec_id", "n", "tile"))
+        i, j = table["i"][0].as_py(), table["j"][0].as_py()
+        unit = table["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1).astype(np.float64)
+        unit /= np.linalg.norm(unit, axis=1)[:, None]
         turned = unit @ rotation(unit.shape[1])
-        bounds = _bounds(unit.shape[1])
-        part = turned[:, bounds[subspace]:bounds[subspace + 1]]
-        square = (part**2).sum(1)
-        budget = _budget(unit.shape[1], least)
-        links, left, right = np.zeros(len(ids), np.int64), [], []
-        one = np.flatnonzero(tile == i)
-        two = one if i == j else np.flatnonzero(tile == j)
-        for start in range(0, len(one), 256):
-            rows = one[start:start + 256]
-            near = square[rows][:, None] + square[two][None, :] - 2 * part[rows] @ part[two].T <= budget
-            near &= home[rows][:, None] | home[two][None, :]
-            if i == j:
-                near &= rows[:, None] < two[None, :]
-            a, b = np.nonzero(near)
-            for at in range(0, len(a), 1 << 16):
-                x, y = rows[a[at:at + (1 << 16)]], two[b[at:at + (1 << 16)]]
-                close = np.einsum("ij,ij->i", unit[x], unit[y]) >= least
-                x, y = x[close], y[close]
-                nearest = np.add.reduceat((turned[x] - turned[y])**2, bounds[:-1], axis=1).argmin(axis=1)
-                x, y = x[nearest == subspace], y[nearest == subspace]
-                np.add.at(links, x, n[y])
-                np.add.at(links, y, n[x])
-                left.append(x)
-                right.append(y)
-        order = np.argsort(ids)
-        rank = np.argsort(order)
-        ends = [rank[np.concatenate(e)] if e else np.zeros(0, np.int64) for e in (left, right)]
-        label = local_components(len(ids), *ends)
-        used = np.flatnonzero(links)
-        return pa.table({"vec_id": ids[used], "links": links[used], "low": ids[order][label[rank[used]]]})
+        bounds, budget = _bounds(unit.shape[1]), _budget(unit.shape[1], least)
+        links, low, left, right = np.zeros(len(ids), np.int64), np.arange(len(ids)), [], []
+
+        def merge() -> np.ndarray:
+            ends = [np.concatenate([own, *more]) for own, more in ((np.arange(len(ids)), left), (low, right))]
+            left.clear()
+            right.clear()
+            return local_components(len(ids), *ends)
+
+        for subspace in range(len(bounds) - 1):
+            part = turned[:, bounds[subspace]:bounds[subspace + 1]]
+            one, two = (own[np.argsort(part[own, 0], kind="stable")] for own in (np.flatnonzero(tile == t) for t in (i, j)))
+            axis, square = part[two, 0], (part**2).sum(1)[:, None]
+            # The product of these rows is the squared distance; single precision only selects what is then checked.
+            here = np.hstack([-2 * part, square, np.ones_like(square)])[one].astype(np.float32)
+            there = np.hstack([part, np.ones_like(square), square])[two].astype(np.float32)
+            for start in range(0, len(one), ROWS):
+                ends = part[one[start:start + ROWS][[0, -1]], 0] + np.array([-1, 1]) * budget**0.5
+                first, last = np.searchsorted(axis, ends)
+                for at in range(start if i == j else first, last, OTHERS):
+                    a, b = np.nonzero(here[start:start + ROWS] @ there[at:min(at + OTHERS, last)].T <= budget + 1e-5)
+                    a, b = a + start, b + at
+                    if i == j:
+                        a, b = a[a < b], b[a < b]
+                    for some in range(0, len(a), 1 << 16):
+                        x, y = one[a[some:some + (1 << 16)]], two[b[some:some + (1 << 16)]]
+                        close = np.einsum("ij,ij->i", unit[x], unit[y]) >= least
+                        x, y = x[close], y[close]
+                        nearest = np.add.reduceat((turned[x] - turned[y])**2, bounds[:-1], axis=1).argmin(axis=1)
+                        x, y = x[nearest == subspace], y[nearest == subspace]
+                        np.add.at(links, x, n[y])
+                        np.add.at(links, y, n[x])
+                        left.append(x)
+                        right.append(y)
+                    if sum(map(len, left)) > LINKS:
+                        low = merge()
+        low, used = merge(), np.flatnonzero(links)
+        return pa.table({"vec_id": ids[used], "links": links[used], "low": ids[low[used]]})
     return link
 
 
+def tile_pairs(vectors: DataFrame) -> DataFrame:
+    """The vectors (vec_id, label, size, ...) once for each tile that theirs is compared with: tiles ``i`` and ``j`` meet."""
+    count = F.count("*")
+    tiles = vectors.groupBy("label", "size").agg(F.greatest(F.ceil(count / MOST_IN_TILE), F.least(
+        F.ceil(count / LEAST_IN_TILE), F.lit(TILES))).cast("int").alias("tiles"))
+    spread = vectors.join(tiles, ["label", "size"]).withColumn("tile", F.pmod(F.xxhash64("vec_id"), F.col("tiles")).cast("int"))
+    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return spread.withColumns({"i": F.least("tile", "other"), "j": F.greatest("tile", "other")}).drop("tiles", "other")
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     """Links between vectors (vec_id, embedding, label) of equal label with a cosine of at least ``least``.
 
@@ -114,12 +110,14 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     vectors of different length never link.
 
     Equal vectors of a label are compared once and counted as often as they
-    occur.  Unit vectors are rotated and cut into subspaces; two that are
-    close must be close in one of them.  Each subspace is a range join: a
-    vector meets those of its own cell and of the next one.  Full cells are
-    split into tiles, so a task holds a bounded number of vectors.
+    occur.  A task compares two tiles of a label's vectors, so it holds a
+    bounded number, and each vector is sent to a few tasks only.  Unit vectors
+    are rotated and cut into subspaces; two that are close must be close in one
+    of them, and each subspace is a range join.
     """
-    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>"), F.col("label").cast("long"))
+    if vectors.schema["embedding"].dataType != ArrayType(FloatType()):  # single precision is sent as it is, in half the bytes
+        vectors = vectors.withColumn("embedding", F.col("embedding").cast("array<double>"))
+    vectors = vectors.select("vec_id", "embedding", F.col("label").cast("long"))
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.col("label").isNotNull() & F.forall("embedding", number) & F.exists("embedding", lambda x: x != 0)
     same = ["label", "hash1", "hash2"]
@@ -128,20 +126,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         "hash1": F.xxhash64("embedding"), "hash2": F.xxhash64(F.lit(1), "embedding")})
     classes = materialise(rows.where("usable").groupBy(*same).agg(
         F.min("vec_id").alias("first"), F.count("*").alias("n")), "vectors")
-    heads = rows.where("usable").join(classes.withColumnRenamed("first", "vec_id"), [*same, "vec_id"]).dropDuplicates(
-        [*same, "vec_id"]).select("vec_id", "label", "n", "embedding")
-    placed = materialise(heads.mapInArrow(_locate(least), _CELLS), "vectors")
-
-    visits = placed.select("*", F.posexplode("cells").alias("subspace", "own")).select(
-        "*", F.explode(F.array(F.lit(0), F.lit(1))).alias("step")).select(
-        "vec_id", "n", "label", "size", "subspace", (F.col("own") + F.col("step")).alias("cell"), (F.col("step") == 0).alias("home"))
-    cell = ["label", "size", "subspace", "cell"]
-    tiles = visits.groupBy(*cell).agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    spread = visits.join(tiles, cell).withColumn("tile", F.pmod(F.xxhash64("vec_id"), F.col("tiles")).cast("int"))
-    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    spread = spread.withColumns({"i": F.least("tile", "other"), "j": F.greatest("tile", "other")})
-    found = materialise(spread.join(placed.select("vec_id", "label", "size", "vector"), ["vec_id", "label", "size"]).groupBy(
-        *cell, "i", "j").applyInArrow(_links(least), "vec_id long, links long, low long"), "vectors")
+    heads = materialise(rows.where("usable").join(classes.withColumnRenamed("first", "vec_id"), [*same, "vec_id"]).dropDuplicates(
+        [*same, "vec_id"]).select("vec_id", "label", "n", F.size("embedding").alias("size"), "embedding"), "vectors")
+    found = materialise(tile_pairs(heads).groupBy("label", "size", "i", "j").applyInArrow(_links(least), "vec_id long, links long, low long"), "vectors")
 
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = connected_components(found, "vec_id", "low").withColumnRenamed("node", "vec_id")

@@ -134,6 +134,19 @@ def test_short_vectors_lose_no_link(spark, size):
     assert [got[i] for i in range(400)] == ((unit @ unit.T >= 0.93).sum(1) - 1).tolist()
 
 
+def test_vectors_are_sent_to_few_tasks(spark):
+    """However many vectors a label has, each is copied a few times only; and links within and across tiles are all found."""
+    many = spark.range(100_000).select(F.col("id").alias("vec_id"), F.lit(1).alias("label"), F.lit(2).alias("size"))
+    assert vectors.tile_pairs(many).count() <= 4 * 100_000
+    rng = np.random.default_rng(3)
+    unit = np.repeat(rng.standard_normal((500, 8)), 6, axis=0) + 0.15 * rng.standard_normal((3000, 8))
+    unit = unit.astype(np.float32).astype(float)
+    docs = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(unit)], "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: r.n_links for r in vectors.near_vectors(docs).collect()}
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    assert [got[i] for i in range(3000)] == ((unit @ unit.T >= 0.93).sum(1) - 1).tolist()
+
+
 def test_short_credentials_are_scored(spark):
     """Credentials made up for the test: ten characters, learnt from assignments and found without one."""
     rng = random.Random(14)
