@@ -19,7 +19,7 @@ from pyspark.sql.streaming.query import StreamingQuery
 from churnwise.operators.monitor import PREDICT_PATH, REQUEST_EVENTS, is_error
 from churnwise.session import run_dir
 from churnwise.sources.sinks import write_partitions
-from churnwise.sources.tables import read_if_present
+from churnwise.sources.tables import read_if_present, stream_table
 
 METRIC_COLUMNS = ["window_start", "window_end", "requests", "errors", "error_rate", "predict_requests", "p95_ms"]
 
@@ -67,11 +67,7 @@ def read_closed_windows(spark: SparkSession, closed: str) -> DataFrame:
 def run_ops_stream(spark: SparkSession, source_path: str, checkpoint: str, sink: str, delay: str = "1 day",
                    closed: str | None = None) -> None:
     """Process all lines available and stop (restartable); then write the windows that have closed to ``closed``."""
-    schema = spark.read.parquet(source_path).schema
-    folder, _, name = source_path.rstrip("/").rpartition("/")
-    # A file stream watches a folder; the name filter selects the table's files in it.
-    lines = spark.readStream.schema(schema).option("pathGlobFilter", name).parquet(folder)
-    metrics = hourly_metrics(lines, delay)
+    metrics = hourly_metrics(stream_table(spark, source_path), delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")

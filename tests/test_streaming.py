@@ -112,3 +112,17 @@ def test_outcomes_as_predictions_and_cancellations_arrive(spark, tmp_path):
     assert run([(4, "c", 60)], [("b", 25, 74), ("a", 51, 75), ("a", 49, 76)]) == {1: 1, 2: 1, 3: 1}
     assert run([(5, "c", 300)], [("c", 91, 300)]) == {1: 1, 2: 1, 3: 1, 4: 0}
     assert run([], []) == {1: 1, 2: 1, 3: 1, 4: 0}
+
+
+def in_folders(spark, source: str, target, *tables: str) -> str:
+    """Copies of tables that each are a folder of several files."""
+    for table in tables:
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{target}/{table}.parquet")
+    return str(target)
+
+
+def test_log_lines_stream_from_a_folder_of_files(spark, sf001, tmp_path):
+    folder = in_folders(spark, sf001, tmp_path / "in", "request_log")
+    lines = spark.read.parquet(f"{sf001}/request_log.parquet").where("event in ('request_finished', 'request_failed')")
+    got = ops.stream_ops_metrics(spark, folder, work_dir=str(tmp_path / "work"))
+    assert got.agg(F.sum("requests")).first()[0] == lines.select("log_id").distinct().count()
