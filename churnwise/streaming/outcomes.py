@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.numbers import wall_clock
 from churnwise.operators.retention import cancellation_days
 from churnwise.session import run_dir
-from churnwise.sources.tables import read_if_present
+from churnwise.sources.tables import read_if_present, stream_table
 from churnwise.streaming.ops import final_watermark
 
 HORIZON_DAYS = 30
@@ -46,18 +46,12 @@ def matched_outcomes(log: DataFrame, cancellations: DataFrame, delay: str = DELA
         "left_outer").select(*_PREDICTION, "cancelled_at")
 
 
-def _stream(spark: SparkSession, path: str) -> DataFrame:
-    # A file stream watches a folder; the name filter selects the table's files in it.
-    folder, _, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(spark.read.parquet(path).schema).option("pathGlobFilter", name).parquet(folder)
-
-
 def run_outcome_stream(spark: SparkSession, log_path: str, cancellations_path: str, work: str, delay: str = DELAY) -> None:
     """Match everything that has arrived and stop (restartable); results go to tables under ``work``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{work}/matched/batch_id={batch_id}")
 
-    query = (matched_outcomes(_stream(spark, log_path), _stream(spark, cancellations_path), delay).writeStream.foreachBatch(write)
+    query = (matched_outcomes(stream_table(spark, log_path), stream_table(spark, cancellations_path), delay).writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     watermark = final_watermark(query)

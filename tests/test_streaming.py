@@ -126,3 +126,9 @@ def test_log_lines_stream_from_a_folder_of_files(spark, sf001, tmp_path):
     lines = spark.read.parquet(f"{sf001}/request_log.parquet").where("event in ('request_finished', 'request_failed')")
     got = ops.stream_ops_metrics(spark, folder, work_dir=str(tmp_path / "work"))
     assert got.agg(F.sum("requests")).first()[0] == lines.select("log_id").distinct().count()
+
+
+def test_outcomes_stream_from_folders_of_files(spark, sf001, tmp_path):
+    folder = in_folders(spark, sf001, tmp_path / "in", "inference_log", "cancellations")
+    got = outcomes.stream_prediction_outcomes(spark, folder, str(tmp_path / "folders"))
+    assert_same_rows(got, outcomes.stream_prediction_outcomes(spark, sf001, str(tmp_path / "files")), ["prediction_id"])
