@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from churnwise.operators.requests import score_requests
 from churnwise.session import run_dir
 from churnwise.sources.requests import parse_request_bodies
+from churnwise.sources.tables import stream_table
 
 ANSWER_COLUMNS = ["request_id", "accepted", "error_field", "error", "predictions"]
 
@@ -34,13 +35,8 @@ def answer_batch(sink: str):
 def run_request_stream(spark: SparkSession, source_path: str, checkpoint: str, sink: str,
                        files_per_trigger: int | None = None) -> None:
     """Process every request available under ``source_path`` and stop (restartable)."""
-    schema = spark.read.parquet(source_path).schema
-    folder, _, name = source_path.rstrip("/").rpartition("/")
-    # A file stream watches a folder; the name filter selects the table's files in it.
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(folder).withColumn("received_at", F.col("received_at").cast("timestamp"))
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
+    stream = stream_table(spark, source_path, **limit).withColumn("received_at", F.col("received_at").cast("timestamp"))
     query = (stream.writeStream.foreachBatch(answer_batch(sink))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

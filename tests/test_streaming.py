@@ -132,3 +132,9 @@ def test_outcomes_stream_from_folders_of_files(spark, sf001, tmp_path):
     folder = in_folders(spark, sf001, tmp_path / "in", "inference_log", "cancellations")
     got = outcomes.stream_prediction_outcomes(spark, folder, str(tmp_path / "folders"))
     assert_same_rows(got, outcomes.stream_prediction_outcomes(spark, sf001, str(tmp_path / "files")), ["prediction_id"])
+
+
+def test_requests_stream_from_a_folder_of_files(spark, sf001, tmp_path):
+    folder = in_folders(spark, sf001, tmp_path / "in", "predict_requests")
+    got = requests.stream_request_scoring(spark, folder, work_dir=str(tmp_path / "work"))
+    assert_same_rows(got, request_batch_scoring(spark, sf001), ["request_id"])
