@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.words import ALPHANUMERIC, hash_words, slices, small_batches
-from churnwise.session import materialise
+from churnwise.session import materialise, settings
 from churnwise.sources.tables import read_table
 
 TOP = 10
@@ -30,6 +30,9 @@ SEGMENT_DOCS, SEGMENT_BYTES = 1 << 10, 1 << 22
 STAGES = [0.005, 0.05, 0.25]
 # Words of queries that are searched for at a time, where each query counts as at least this many.
 BLOCK_WORDS, LEAST_WORDS = 1 << 18, 1 << 6
+# A row holds megabytes, so rows are written, read and sent to Python few at a time; by default tasks gather hundreds.
+LARGE_ROWS = {"parquet.block.size": 1 << 25, "parquet.page.size.row.check.min": 1}
+FEW_READ, ONE_SENT = {"spark_sql_parquet_columnarReaderBatchSize": 1}, {"spark_sql_execution_arrow_maxRecordsPerBatch": 1}
 # More than any term contributes to a score for each unit of its weight.
 MOST_IMPACT = 1_000_000
 
@@ -88,7 +91,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     """
     small_batches(docs.sparkSession, SEGMENT_DOCS)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    return materialise(rows.mapInArrow(_index, _SEGMENT), "search_index")
+    return materialise(rows.mapInArrow(_index, _SEGMENT), "search_index", **LARGE_ROWS)
 
 
 class Corpus(NamedTuple):
@@ -213,8 +216,9 @@ def ranked_documents(index: DataFrame, queries: DataFrame, top: int = TOP, block
         hashes, ends = hash_words(rows["text"].combine_chunks(), ALPHANUMERIC)
         words = np.split(hashes, ends[:-1]) if len(ends) else []
         vocabulary = spark.createDataFrame(pa.table({"term": np.unique(hashes).view(np.int64)}))
-        held = index.select(F.explode(F.arrays_zip("terms", "sizes")).alias("t")).select("t.terms", "t.sizes").join(
-            F.broadcast(vocabulary), F.col("terms") == F.col("term")).groupBy("term").agg(F.sum("sizes").alias("n")).toArrow()
+        with settings(spark, **FEW_READ):
+            held = index.select(F.explode(F.arrays_zip("terms", "sizes")).alias("t")).select("t.terms", "t.sizes").join(
+                F.broadcast(vocabulary), F.col("terms") == F.col("term")).groupBy("term").agg(F.sum("sizes").alias("n")).toArrow()
         terms, holding = held["term"].to_numpy().view(np.uint64), held["n"].to_numpy()
         order = np.argsort(terms)
         owners, later = _owners(words, terms[order], holding[order], corpus)
@@ -226,9 +230,10 @@ def ranked_documents(index: DataFrame, queries: DataFrame, top: int = TOP, block
             shared = context.broadcast(owner)
             postings = index.select("segment", "terms", "sizes", "docs", "counts", "lengths").mapInArrow(
                 _postings(shared, corpus), _POSTINGS)
-            bundles = materialise(bundles.groupBy("segment").cogroup(postings.groupBy("segment")).applyInArrow(
-                _add(shared, later[stage], least), _BUNDLE), "search")
-            best = bundles.mapInArrow(_best(top), "query long, doc_id long, score long")
+            with settings(spark, **FEW_READ, **ONE_SENT):
+                bundles = materialise(bundles.groupBy("segment").cogroup(postings.groupBy("segment")).applyInArrow(
+                    _add(shared, later[stage], least), _BUNDLE), "search", **LARGE_ROWS)
+                best = materialise(bundles.mapInArrow(_best(top), "query long, doc_id long, score long"), "search")
             if stage < len(owners) - 1:  # the last of a full list so far is the least that counts from now on
                 full = best.groupBy("query").agg(F.sort_array(F.collect_list("score"), False).alias("s")).where(
                     F.size("s") >= top).select("query", F.col("s")[top - 1].alias("least")).toArrow()

@@ -66,3 +66,25 @@ def test_empty_tables(spark, tables):
     items = spark.createDataFrame(tables[1], "item_id int, text string")
     assert ranking.ranked_documents(ranking.build_index(docs.limit(0)), items).count() == 0
     assert ranking.ranked_documents(ranking.build_index(docs), items.limit(0)).count() == 0
+
+
+def test_segments_are_sent_one_at_a_time(spark, monkeypatch):
+    """A segment may take megabytes, so no task gathers several, whatever the session's batch size; which stays as it was."""
+    monkeypatch.setattr(ranking, "SEGMENT_DOCS", 10)
+    docs = spark.createDataFrame([(i, f"w{i % 7} w{i}") for i in range(200)], "doc_id long, text string").coalesce(1)
+    index, size = ranking.build_index(docs), spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    postings = ranking._postings
+
+    def watched(*args):
+        select = postings(*args)
+
+        def check(batches):
+            for batch in batches:
+                assert batch.num_rows == 1
+                yield from select([batch])
+        return check
+
+    monkeypatch.setattr(ranking, "_postings", watched)
+    found = ranking.ranked_documents(index, spark.createDataFrame([(1, "w3 w10")], "item_id int, text string"), top=1)
+    assert [r.doc_id for r in found.collect()] == [10]
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == size
