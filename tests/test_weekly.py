@@ -88,3 +88,18 @@ def test_empty_tables(spark, sf001, tmp_path):
     assert J.prediction_export(spark, str(tmp_path)).count() == 0
     with pytest.raises(ValueError, match="weekly_snapshots is empty"):
         J.weekly_churn_scoring(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("job", [J.label_window_join, J.monthly_performance_review])
+def test_cancellations_are_not_broadcast(spark, sf001, job, monkeypatch):
+    """The driver and each task would hold all of them, which small compressed files don't show."""
+    plans, within = [], J.R.cancelled_within
+
+    def watched(*args):
+        plans.append(within(*args))
+        return plans[-1]
+
+    monkeypatch.setattr(J.R, "cancelled_within", watched)
+    job(spark, sf001)
+    plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
