@@ -38,6 +38,8 @@ def known_outcomes(reports: DataFrame, cancellations: DataFrame) -> DataFrame:
     days = cancellations.where("cancelled_at is not null").select(
         trim_space(F.col(spec.KEY)).alias(spec.KEY), "recorded_at", F.explode(F.sequence(first, last)).alias("report_week"))
     known = days.groupBy(spec.KEY, "report_week").agg(F.min("recorded_at").alias("known_at"))
+    # The spread rows are many times their file's size, by which Spark would gather them on the driver to broadcast them.
+    known = known.hint("merge")
     return reports.withColumn(spec.KEY, trim_space(F.col(spec.KEY))).join(known, [spec.KEY, "report_week"], "left")
 
 

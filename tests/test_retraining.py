@@ -71,3 +71,10 @@ def test_outcomes_at_the_edges_of_the_window(spark):
                                  "customerID string, cancelled_at timestamp_ntz, recorded_at timestamp_ntz")
     assert {r.customerID: r.known_at for r in R.known_outcomes(reports, gone).collect()} == {
         "a": None, "b": day(40), "c": day(40), "d": None, "e": day(20)}
+
+
+def test_outcomes_are_not_broadcast(spark, sf001):
+    """The driver would hold every cancellation once for each day it can belong to."""
+    reports, gone = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("weekly_snapshots", "cancellations"))
+    plan = R.known_outcomes(reports, gone)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
