@@ -47,7 +47,7 @@ def split_customers(rows: DataFrame, fractions: list[float]) -> DataFrame:
     """Add ``split`` so that all rows of a customer share one, stratified by whether any of them has label 1."""
     customers = rows.groupBy(spec.KEY).agg(F.max("label").alias("label"))
     split = S.stratified_split(customers, spec.KEY, fractions, ["test", "validation", "train"])
-    return rows.join(split.select(spec.KEY, "split"), spec.KEY)
+    return rows.join(split.select(spec.KEY, "split").hint("merge"), spec.KEY)
 
 
 def monthly_retraining(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, model_dir: str | None = None) -> DataFrame:
