@@ -94,6 +94,9 @@ def parse_request_bodies(requests: DataFrame) -> DataFrame:
     ``fields`` maps each key to its value text in the order written; an
     element that is not an object has null ``fields``.
     """
+    # Bodies take kilobytes each, and their records several times that: Spark's 10,000 rows a batch fill a worker's memory.
+    # The setting holds from now on in this session, as the rows are decoded when they are used.
+    requests.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
     # Not deterministic to the optimiser, which would else decode again for the filter below.
     decoded = requests.select("request_id", decode_bodies.asNondeterministic()(F.col("body")).alias("d")).select(
         "request_id", "d.body_error", F.from_json(F.col("d.decoded"), DECODED_SCHEMA).alias("p"))
