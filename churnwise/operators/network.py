@@ -20,6 +20,7 @@ from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -269,7 +270,9 @@ def _weighted_state(row) -> dict:
 
 
 def _matrix(features: pd.Series) -> np.ndarray:
-    return np.vstack([np.asarray(f, dtype=np.float64) for f in features]) if len(features) else np.zeros((0, 0))
+    if not len(features):
+        return np.zeros((0, 0))
+    return np.concatenate(features.to_numpy()).reshape(len(features), -1).astype(np.float64, copy=False)
 
 
 def sharded(df: DataFrame, key: str, spec: NetworkSpec) -> DataFrame:
@@ -360,13 +363,13 @@ def full_batch_gradient(rows: DataFrame, state: NetworkState) -> tuple[dict[str,
     spark = rows.sparkSession
     blob = spark.sparkContext.broadcast(state.to_bytes())
 
-    def run(it):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = NetworkState.from_bytes(blob.value)
-        for pdf in it:
-            if len(pdf) == 0:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            val = pdf["__is_val"].to_numpy(dtype=bool)
-            x, y = _matrix(pdf["features"]), pdf["label"].to_numpy(dtype=np.float64)
+            features, y, val = (c.to_numpy(zero_copy_only=False) for c in (batch.column(0).flatten(), *batch.columns[1:]))
+            x, y = features.reshape(len(y), -1).astype(np.float64), y.astype(np.float64)
             out = {"n_train": int((~val).sum()), "n_val": int(val.sum()), "train_sum": 0.0, "val_sum": 0.0, "grad": b""}
             if (~val).any():
                 xt, yt = x[~val], y[~val]
@@ -379,7 +382,7 @@ def full_batch_gradient(rows: DataFrame, state: NetworkState) -> tuple[dict[str,
             if val.any():
                 o, _ = forward(local, x[val])
                 out["val_sum"] = float(loss_terms(local.spec, o, y[val], local.pos_weight).sum())
-            yield pd.DataFrame({k: [v] for k, v in out.items()})
+            yield pa.record_batch([pa.array([v]) for v in out.values()], names=list(out))
 
     def decode(row) -> dict:
         out = {"__n_train": float(row["n_train"]), "__n_val": float(row["n_val"]),
@@ -389,7 +392,7 @@ def full_batch_gradient(rows: DataFrame, state: NetworkState) -> tuple[dict[str,
             out.update({k: z[k] for k in z.files})
         return out
 
-    parts = rows.select("features", "label", "__is_val").mapInPandas(
+    parts = rows.select("features", "label", "__is_val").mapInArrow(
         run, "n_train long, n_val long, train_sum double, val_sum double, grad binary")
     total = tree_sum(parts, decode)
     blob.unpersist()
