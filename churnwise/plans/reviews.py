@@ -30,7 +30,8 @@ def risk_list_outcomes(spark: SparkSession, data_dir: str, fraction: float = 0.1
     gone = materialise(R.cancelled_within(scores, F.col(spec.KEY), "scored_at", dates, horizon_days).select(
         "run_id", spec.KEY, F.lit(1).alias("gone")), "risk_list_cancelled")
     runs = scores.groupBy("run_id").agg(F.count(F.lit(1)).alias("scored"), F.max("scored_at").alias("last"))
-    lists = R.top_fraction(scores, "run_id", fraction).join(gone, ["run_id", spec.KEY], "left").groupBy("run_id").agg(
+    # One row per cancelling customer and run, in few bytes of a file: sorted on both sides, no task holds them all.
+    lists = R.top_fraction(scores, "run_id", fraction).join(gone.hint("merge"), ["run_id", spec.KEY], "left").groupBy("run_id").agg(
         F.count(F.lit(1)).alias("listed"), F.count("gone").alias("hits"))
     cancelled = gone.groupBy("run_id").agg(F.count(F.lit(1)).alias("cancelled"))
     rows = runs.where(F.col("last") + F.expr(f"INTERVAL {horizon_days} DAYS") <= known_until).join(lists, "run_id").join(

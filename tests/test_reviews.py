@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from churnwise.plans import reviews
@@ -20,3 +22,10 @@ def test_matches_sql(spark, sf001, duck, job, sql, key):
 
 def test_odd_rows(spark, odd_dir, duck_odd):
     assert_same_rows(reviews.risk_list_outcomes(spark, odd_dir), duck_odd.sql(reviews.RISK_LIST_OUTCOMES_SQL), ["run_id"])
+
+
+def test_cancelling_customers_are_not_broadcast(spark, sf001):
+    """The driver and each task would hold all of them, which small compressed files don't show."""
+    plan = reviews.risk_list_outcomes(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    joins = re.findall(r"(\w+Join) \[run_id#\d+, customerID#\d+\]", plan)
+    assert joins and set(joins) == {"SortMergeJoin"}
