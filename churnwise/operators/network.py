@@ -128,23 +128,27 @@ def forward(state: NetworkState, x: np.ndarray, train: bool = False, rng: np.ran
     cache = []
     n_hidden = len(spec.hidden)
     for i in range(n_hidden):
-        z = a @ p[f"W{i}"] + p[f"b{i}"]
+        z = a @ p[f"W{i}"]
+        z += p[f"b{i}"]
         layer = {"a_in": a}
         if spec.batchnorm:
+            mu = z.mean(0) if train else p[f"rm{i}"]
+            z -= mu
             if train:
-                mu, var = z.mean(0), z.var(0)
+                var = (z * z).mean(0)
                 layer.update(mu=mu, var=var)
             else:
-                mu, var = p[f"rm{i}"], p[f"rv{i}"]
+                var = p[f"rv{i}"]
             inv = 1.0 / np.sqrt(var + BN_EPS)
-            zhat = (z - mu) * inv
-            layer.update(zhat=zhat, inv=inv)
-            z = p[f"g{i}"] * zhat + p[f"be{i}"]
-        h = np.maximum(z, 0.0)
+            z *= inv
+            layer.update(zhat=z, inv=inv)
+            z = z * p[f"g{i}"]
+            z += p[f"be{i}"]
         layer["relu"] = z > 0
+        h = np.maximum(z, 0.0, out=z)
         if train and spec.dropout > 0:
-            mask = (rng.random(h.shape) >= spec.dropout) / (1.0 - spec.dropout)
-            h = h * mask
+            mask = (rng.random(h.shape) >= spec.dropout) * (1.0 / (1.0 - spec.dropout))
+            h *= mask
             layer["mask"] = mask
         cache.append(layer)
         a = h
@@ -189,24 +193,31 @@ def gradients(state: NetworkState, x: np.ndarray, y: np.ndarray, rng: np.random.
     for i in reversed(range(n_hidden)):
         layer = cache[i]
         if "mask" in layer:
-            da = da * layer["mask"]
+            da *= layer["mask"]
         dz = da * layer["relu"]
         if spec.batchnorm:
             zhat, inv = layer["zhat"], layer["inv"]
             grads[f"g{i}"] = (dz * zhat).sum(0)
             grads[f"be{i}"] = dz.sum(0)
-            dzhat = dz * p[f"g{i}"]
+            # inv / m * (m * dzhat - sum(dzhat) - zhat * sum(dzhat * zhat)), with dz as dzhat
+            dz *= p[f"g{i}"]
             m = len(zhat)
-            dz = inv / m * (m * dzhat - dzhat.sum(0) - zhat * (dzhat * zhat).sum(0))
+            along, total = dz * zhat, dz.sum(0)
+            np.multiply(zhat, along.sum(0), out=along)
+            dz *= m
+            dz -= total
+            dz -= along
+            dz *= inv / m
             stats[i] = (layer["mu"], layer["var"], m)
         grads[f"W{i}"] = layer["a_in"].T @ dz
         grads[f"b{i}"] = dz.sum(0)
-        da = dz @ p[f"W{i}"].T
+        if i:
+            da = dz @ p[f"W{i}"].T
     return loss, grads, stats
 
 
 def adam_update(state: NetworkState, grads: dict[str, np.ndarray]) -> None:
-    """Clip the global gradient norm, add weight decay, and take one Adam step."""
+    """Clip the global gradient norm, add weight decay, and take one Adam step, which changes the state's arrays in place."""
     spec = state.spec
     if spec.clip_norm is not None:
         norm = math.sqrt(sum(float((g ** 2).sum()) for g in grads.values()))
@@ -216,13 +227,25 @@ def adam_update(state: NetworkState, grads: dict[str, np.ndarray]) -> None:
     state.step += 1
     b1, b2 = ADAM_BETAS
     for k, g in grads.items():
+        p, m, v = state.params[k], state.adam_m[k], state.adam_v[k]
         if spec.weight_decay:
-            g = g + spec.weight_decay * state.params[k]
-        state.adam_m[k] = b1 * state.adam_m[k] + (1 - b1) * g
-        state.adam_v[k] = b2 * state.adam_v[k] + (1 - b2) * g * g
-        mhat = state.adam_m[k] / (1 - b1 ** state.step)
-        vhat = state.adam_v[k] / (1 - b2 ** state.step)
-        state.params[k] = state.params[k] - spec.lr * mhat / (np.sqrt(vhat) + ADAM_EPS)
+            decay = spec.weight_decay * p
+            decay += g
+            g = decay
+        part = (1 - b1) * g
+        m *= b1
+        m += part
+        np.multiply(g, 1 - b2, out=part)
+        part *= g
+        v *= b2
+        v += part
+        scale = np.divide(v, 1 - b2 ** state.step, out=part)
+        np.sqrt(scale, out=scale)
+        scale += ADAM_EPS
+        move = m / (1 - b1 ** state.step)
+        move *= spec.lr
+        move /= scale
+        p -= move
 
 
 def batches(frames: Iterable[pd.DataFrame], size: int, least: int = 1) -> Iterator[pd.DataFrame]:
